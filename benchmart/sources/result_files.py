@@ -212,3 +212,11 @@ def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+
+
+# Reference SQL (DuckDB dialect): provenance of each result file from its path.
+INGEST_PROVENANCE_SQL = """
+SELECT path AS file_source, string_split(path, '/')[-3] AS engine_version,
+       string_split(path, '/')[-2] AS submitter
+FROM result_files WHERE ends_with(path, '.csv')
+"""
