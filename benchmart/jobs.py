@@ -329,3 +329,45 @@ def workload_small_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return workloads.workload_small_quantity(
         tables.read_table(spark, folder, "lineitem"), tables.read_table(spark, folder, "part"), BRAND
     )
+
+
+# Arriving data
+
+
+def leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming leaderboard over every record available now; return its state."""
+    from benchmart.streaming import leaderboard
+
+    source = tables.table_path(folder, "proof_records")
+    state = state_folder(spark, "leaderboard_stream", source)
+    schema = tables.proof_records(spark, folder).schema
+    records = leaderboard.record_stream(spark, folder, "proof_records", schema)
+    leaderboard.start_leaderboard_stream(spark, records, state).awaitTermination()
+    return leaderboard.current_leaderboard(spark, state)
+
+
+def misestimate_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming estimation-error counts over every node available now."""
+    from benchmart.streaming import leaderboard, misestimates
+
+    source = tables.table_path(folder, "plan_nodes")
+    state = state_folder(spark, "misestimate_stream", source)
+    schema = tables.plan_nodes(spark, folder).schema
+    nodes = leaderboard.record_stream(spark, folder, "plan_nodes", schema)
+    misestimates.start_misestimate_stream(spark, nodes, state).awaitTermination()
+    return misestimates.current_histograms(spark, state)
+
+
+def results_incremental_load(spark: SparkSession, folder: str, period: str = "quarter") -> DataFrame:
+    """Load result files in arrival batches (one per ``period`` of file time); return the ranked fact."""
+    from pyspark.sql import functions as F
+
+    from benchmart.streaming import incremental
+
+    files = tables.result_files(spark, folder)
+    root = state_folder(spark, "results_incremental_load", tables.table_path(folder, "result_files"))
+    arrival = F.date_trunc(period, "modified_at")
+    periods = [r["p"] for r in files.select(arrival.alias("p")).distinct().orderBy("p").collect()]
+    for start in periods:
+        incremental.load_batch(spark, files.filter(arrival == F.lit(start)), root)
+    return incremental.ranked_fact(spark, root)

@@ -34,7 +34,11 @@ def build_session(
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
