@@ -201,11 +201,7 @@ def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
     parser sees quoted line breaks intact.  Paths come back decoded (``+`` and
     spaces as written); callers keep only ``.csv`` files.
     """
-    raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-    )
+    raw = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     encoded = F.col("_metadata.file_path")
     return raw.select(
         F.url_decode(F.regexp_replace(encoded, r"\+", "%2B")).alias("path"),
