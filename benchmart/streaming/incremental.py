@@ -112,5 +112,11 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
     ranks = carried.unionByName(reranked.select(*RANK_KEYS, "bucket", "rank"))
     ranks.write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
 
-    spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
+    commit(spark, root, batch)
     return batch
+
+
+def commit(spark: SparkSession, root: str, batch: int) -> None:
+    """Append a batch id to the commit log, publishing the batch."""
+    entry = spark.createDataFrame([(batch,)], "batch long")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
