@@ -88,12 +88,14 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def results_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Whole load from the result files: stage, model, rank, audit, publish."""
-    files = tables.result_files(spark, folder)
-    staged = sources.ingest_results(files, keep_file_time=True)
-    wh = _warehouse(spark, folder, staged)
     dest = state_folder(spark, "results_warehouse_load", folder)
-    quarantine = sources.validate_result_files(files)
-    return warehouse.refresh_warehouse(spark, wh, dest, extra={"quarantine": quarantine})
+    return warehouse.load_results(
+        spark,
+        tables.result_files(spark, folder),
+        tables.engine_roster(spark, folder),
+        tables.articles(spark, folder),
+        dest,
+    )
 
 
 # Model

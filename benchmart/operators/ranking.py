@@ -29,21 +29,32 @@ def _bucket(value, rounding: str):
     raise ValueError(f"unknown rounding {rounding!r}; use 'nearest' or 'floor'")
 
 
-def ranked_values(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
-    """Distinct (test, engine version, metric, bucketed value) with its dense rank.
-
-    Within each (theorem, proof) the bucketed value ranks ascending from 1;
-    equal buckets share a rank and a NULL bucket ranks after every value.
-    """
-    buckets = (
+def value_buckets(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
+    """Distinct (test, engine version, metric, bucketed value) of planner ``Rows`` facts."""
+    return (
         plan_rows(fact)
         .select(*RANK_KEYS, _bucket(F.col("value"), rounding).alias("bucket"))
         .distinct()
     )
+
+
+def rank_buckets(buckets: DataFrame) -> DataFrame:
+    """Dense rank of each distinct bucket within its (theorem, proof), ascending, NULL last."""
     order = Window.partitionBy("theorem", "proof").orderBy(F.col("bucket").asc_nulls_last())
     return buckets.withColumn("rank", F.dense_rank().over(order).cast("bigint"))
 
 
+def ranked_values(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
+    """Distinct (test, engine version, metric, bucketed value) with its dense rank.
+
+    Within each (theorem, proof) the bucketed value ranks ascending from 1;
+    equal buckets share a rank and a NULL bucket ranks after every value.
+    Ranks depend only on this distinct set, which is also what an incremental
+    load keeps between batches.
+    """
+    return rank_buckets(value_buckets(fact, rounding))
+
+
 def rank_bucketed(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
     """Rank of each engine version per test and operation, on values rounded to tens.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benchmart.operators.layout import spread
+
 ESTIMATE_WIDTH = 20
 
 # Token classes of plan node texts (case-sensitive), as the plan highlighter
@@ -55,7 +57,9 @@ def plan_lines(staging: DataFrame) -> DataFrame:
     no estimates, body trimmed of surrounding white space.  Other lines split
     after character 20 into estimates and body.
     """
-    plans = staging.filter((F.col("proof_unit") == "Plan") & F.col("proof_value").isNotNull())
+    plans = spread(
+        staging.filter((F.col("proof_unit") == "Plan") & F.col("proof_value").isNotNull()), "file_source"
+    )
     exploded = plans.select(
         "file_source",
         "engine",

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchmart.operators.layout import spread
+
 # CSV header names of a result file and the staging column each one fills.
 RESULT_COLUMNS = {
     "engine": "engine",
@@ -85,7 +87,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     records = F.filter(
         F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1)), lambda r: r != ""
     )
-    split = files.filter(is_result_path(F.col("path"))).select(
+    split = spread(files.filter(is_result_path(F.col("path"))), "path").select(
         "path", *extra, records.alias("records")
     )
     with_header = split.select(

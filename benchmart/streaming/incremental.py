@@ -11,7 +11,10 @@ A batch writes its three folders and then appends its id to the log; readers
 only see committed batches.  A run that stops before the append leaves
 folders nobody reads, and the next run loads those files again under a new
 id, so nothing is lost or counted twice.  Only the (test, metric) ranking
-partitions touched by new facts are re-ranked; the rest are carried over.
+partitions touched by new facts are re-ranked, from the stored distinct values
+of those partitions plus the batch's own, so a batch never rereads older
+records; untouched partitions are carried over.  Staged records are
+partitioned by unit, so numeric reads skip plan texts.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchmart.operators.model import fact_rows, normalize_staging
-from benchmart.operators.ranking import RANK_KEYS, plan_rows, ranked_values, rank_writeback
+from benchmart.operators.ranking import RANK_KEYS, rank_buckets, rank_writeback, value_buckets
 from benchmart.sources.result_files import ingest_results
-from benchmart.warehouse import _hadoop_path
+from benchmart import storage
 
 COMMITS = "_commits"
 STAGED_SCHEMA = (
@@ -37,22 +40,17 @@ RANKS_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
-    return fs.exists(hpath)
-
-
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Committed batch ids, oldest first (a bounded log: one row per batch)."""
     log = f"{root}/{COMMITS}"
-    if not _exists(spark, log):
+    if not storage.exists(spark, log):
         return []
     return sorted(r["batch"] for r in spark.read.parquet(log).select("batch").distinct().collect())
 
 
 def _committed(spark: SparkSession, root: str, name: str, schema: str, batches: list[int]) -> DataFrame:
     path = f"{root}/{name}"
-    if not batches or not _exists(spark, path):
+    if not batches or not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).filter(F.col("batch").isin(batches)).drop("batch")
 
@@ -98,19 +96,18 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
         return batches[-1] if batches else -1
 
     staged_path = f"{root}/staged/batch={batch}"
-    ingest_results(new_files, keep_file_time=True).write.mode("overwrite").parquet(staged_path)
+    staged = ingest_results(new_files, keep_file_time=True)
+    staged.write.mode("overwrite").partitionBy("proof_unit").parquet(staged_path)
     new_files.select("path").write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
 
     new_records = spark.read.parquet(staged_path)
-    touched = (
-        plan_rows(fact_rows(normalize_staging(new_records))).select("theorem", "proof").distinct()
-    )
-    all_records = staged_records(spark, root).unionByName(new_records)
-    affected_facts = _on_keys(fact_rows(normalize_staging(all_records)), touched, "left_semi")
-    carried = _on_keys(current_ranks(spark, root), touched, "left_anti")
-    reranked = ranked_values(affected_facts)
-    ranks = carried.unionByName(reranked.select(*RANK_KEYS, "bucket", "rank"))
-    ranks.write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
+    new_buckets = value_buckets(fact_rows(normalize_staging(new_records)))
+    touched = new_buckets.select("theorem", "proof").distinct()
+    previous = current_ranks(spark, root)
+    carried = _on_keys(previous, touched, "left_anti")
+    kept = _on_keys(previous, touched, "left_semi").select(*RANK_KEYS, "bucket")
+    reranked = rank_buckets(kept.unionByName(new_buckets).distinct())
+    carried.unionByName(reranked).write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
 
     commit(spark, root, batch)
     return batch

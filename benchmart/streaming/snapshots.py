@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from benchmart.warehouse import _hadoop_path
+from benchmart import storage
 
 # State stores holding every key on local disk (with checkpoints to the shared
 # folder) rather than in executor memory.
@@ -37,15 +37,11 @@ def snapshot_sink(path: str):
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete snapshot, or None before the first batch."""
-    hpath, fs = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    batches = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        done = status.getPath().toString() + "/_SUCCESS"
-        if name.startswith("batch=") and fs.exists(_hadoop_path(spark, done)[0]):
-            batches.append(int(name.split("=", 1)[1]))
+    batches = [
+        int(name.split("=", 1)[1])
+        for name in storage.child_names(spark, path)
+        if name.startswith("batch=") and storage.exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")
+    ]
     if not batches:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/batch={max(batches)}")
