@@ -250,6 +250,26 @@ def scorecards_all_tags(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.scorecards_all_tags(tag_summary_all(spark, folder))
 
 
+def tag_test_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """A workload page's scorecard per engine and test (from ``tag_detail``)."""
+    return reshape.pivot_scorecard(tag_detail(spark, folder), ["engine", "theorem"])
+
+
+def theorem_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """A test page's scorecard per engine (from ``theorem_detail``)."""
+    return reshape.pivot_scorecard(reshape.numeric_values(theorem_detail(spark, folder)), ["engine"])
+
+
+def engine_tag_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """An engine's workload page: scorecard per test (from ``engine_tag_detail``)."""
+    return reshape.pivot_scorecard(reshape.numeric_values(engine_tag_detail(spark, folder)), ["theorem"])
+
+
+def engine_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """An engine page's scorecard per workload tag (from ``engine_summary``)."""
+    return reshape.pivot_scorecard(engine_summary(spark, folder), ["tag"])
+
+
 def medal_stars(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.medal_stars(tag_detail(spark, folder))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmart.functions import long_label, short_label, slug
+from benchmart.functions import integer_value, long_label, short_label, slug
 
 # Plan operations shown on scorecards and podiums, as column names, with the
 # metric name each one reads.
@@ -110,27 +110,38 @@ def leaderboard_podium(spark: SparkSession, board: DataFrame) -> DataFrame:
     ).orderBy("place")
 
 
-def _scorecard(summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Long summary rows to one wide row per engine slug (plus ``keys``)."""
-    rows = summary.withColumn("_slug", slug("engine")).withColumn("_op", F.lower("proof"))
-    order = F.struct(
-        F.col("engine_version").isNotNull(),
-        F.col("engine_version"),
-        F.col("value").isNotNull(),
-        F.col("value"),
-        F.col("rank").isNotNull(),
-        F.col("rank"),
-    )
+def pivot_scorecard(rows: DataFrame, by: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Long report rows to one wide row per key, with value and rank per operation.
+
+    ``by`` names the key columns; each becomes its slug (lower case), so case
+    variants and versions merge.  ``keep`` columns are grouped on as they are.
+    Per operation, the value comes from the row with the greatest (version if
+    present, value, rank), NULLs smallest; the rank likewise, among ``Rows``
+    rows only.  Report rows are already aggregated, so groups are small.
+    """
+    keep = keep or []
+    has_version = "engine_version" in rows.columns
+    parts = []
+    if has_version:
+        parts += [F.col("engine_version").isNotNull(), F.col("engine_version")]
+    parts += [F.col("value").isNotNull(), F.col("value"), F.col("rank").isNotNull(), F.col("rank")]
+    order = F.struct(*parts)
+    op = F.lower(F.col("proof"))
     aggregates = []
-    for op in OPERATIONS:
-        is_op = F.col("_op") == op
-        aggregates.append(F.max_by(F.when(is_op, F.col("value")), F.when(is_op, order)).alias(f"{op}_value"))
+    for name in OPERATIONS:
+        is_op = op == name
+        aggregates.append(F.max_by(F.when(is_op, F.col("value")), F.when(is_op, order)).alias(f"{name}_value"))
         is_rows = is_op & (F.col("unit") == "Rows")
         aggregates.append(
-            F.max_by(F.when(is_rows, F.col("rank")), F.when(is_rows, order)).cast("bigint").alias(f"{op}_rank")
+            F.max_by(F.when(is_rows, F.col("rank")), F.when(is_rows, order)).cast("bigint").alias(f"{name}_rank")
         )
-    wide = rows.groupBy(*keys, F.col("_slug").alias("engine")).agg(*aggregates)
-    return wide.orderBy(*keys, F.col("engine").asc_nulls_last())
+    keys = [F.col(k) for k in keep] + [slug(k).alias(k) for k in by]
+    wide = rows.groupBy(*keys).agg(*aggregates)
+    return wide.orderBy(*[F.col(k).asc_nulls_last() for k in keep + by])
+
+
+def _scorecard(summary: DataFrame, keys: list[str]) -> DataFrame:
+    return pivot_scorecard(summary, ["engine"], keep=keys)
 
 
 def scorecard(summary: DataFrame) -> DataFrame:
@@ -148,6 +159,11 @@ def scorecards_all_tags(summaries: DataFrame) -> DataFrame:
     return _scorecard(summaries, ["tag_slug"])
 
 
+def numeric_values(rows: DataFrame) -> DataFrame:
+    """Report rows whose value column is text, with the value read as an integer."""
+    return rows.withColumn("value", integer_value("value"))
+
+
 def medal_stars(rows: DataFrame) -> DataFrame:
     """Stars from rank: 3 for first, 2 for second, 1 for third, else 0."""
     rank = F.col("rank")

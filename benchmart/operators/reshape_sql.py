@@ -1,7 +1,16 @@
 """Reference SQL (DuckDB dialect) for the reshaping jobs."""
 
 from benchmart.operators.model_sql import DIM_ENGINE, DIM_THEOREM
-from benchmart.operators.reports_sql import PLAN_LEADERBOARD, TAG_DETAIL, TAG_SUMMARY, TAG_SUMMARY_ALL
+from benchmart.operators.model_sql import INTEGER_VALUE
+from benchmart.operators.reports_sql import (
+    ENGINE_SUMMARY,
+    ENGINE_TAG_DETAIL,
+    PLAN_LEADERBOARD,
+    TAG_DETAIL,
+    TAG_SUMMARY,
+    TAG_SUMMARY_ALL,
+    THEOREM_DETAIL,
+)
 
 _OPS = ["join", "aggregate", "sort", "hash", "scan"]
 
@@ -18,28 +27,42 @@ GROUP BY p.place ORDER BY p.place
 """
 
 
-def _scorecard(source: str, keys: list[str]) -> str:
-    order = (
-        "(engine_version IS NOT NULL, coalesce(engine_version, ''), value IS NOT NULL, "
-        "coalesce(value, 0), rank IS NOT NULL, coalesce(rank, 0))"
-    )
+def _pivot(source: str, by: list[str], keep: list[str], versioned: bool = True) -> str:
+    version = "engine_version IS NOT NULL, coalesce(engine_version, ''), " if versioned else ""
+    order = f"({version}value IS NOT NULL, coalesce(value, 0), rank IS NOT NULL, coalesce(rank, 0))"
     cells = []
     for op in _OPS:
-        cells.append(f"arg_max(value, {order}) FILTER (WHERE lower(proof) = '{op}') AS {op}_value")
+        cells.append(f"arg_max_null(value, {order}) FILTER (WHERE lower(proof) = '{op}') AS {op}_value")
         cells.append(
-            f"CAST(arg_max(rank, {order}) FILTER (WHERE lower(proof) = '{op}' AND unit = 'Rows') AS BIGINT) AS {op}_rank"
+            f"CAST(arg_max_null(rank, {order}) FILTER (WHERE lower(proof) = '{op}' AND unit = 'Rows') AS BIGINT) AS {op}_rank"
         )
-    key_list = "".join(f"{k}, " for k in keys)
+    keys = keep + [f"lower({k}) AS {k}" for k in by]
+    groups = keep + [f"lower({k})" for k in by]
+    orders = [f"{k} NULLS LAST" for k in keep + by]
     return (
-        f"SELECT {key_list}lower(engine) AS engine,\n       "
+        f"SELECT {', '.join(keys)},\n       "
         + ",\n       ".join(cells)
-        + f"\nFROM ({source}) GROUP BY {key_list}lower(engine) ORDER BY {key_list}lower(engine) NULLS LAST"
+        + f"\nFROM ({source}) GROUP BY {', '.join(groups)} ORDER BY {', '.join(orders)}"
     )
 
 
+def _scorecard(source: str, keys: list[str]) -> str:
+    return _pivot(source, ["engine"], keys)
+
+
 SCORECARD = _scorecard(TAG_SUMMARY, [])
 SCORECARDS_ALL_TAGS = _scorecard(TAG_SUMMARY_ALL, ["tag_slug"])
 
+
+def _numeric(source: str) -> str:
+    return f"SELECT * REPLACE ({INTEGER_VALUE.format(col='value')} AS value) FROM ({source})"
+
+
+TAG_TEST_SCORECARD = _pivot(TAG_DETAIL, ["engine", "theorem"], [])
+THEOREM_SCORECARD = _pivot(_numeric(THEOREM_DETAIL), ["engine"], [])
+ENGINE_TAG_SCORECARD = _pivot(_numeric(ENGINE_TAG_DETAIL), ["theorem"], [], versioned=False)
+ENGINE_SCORECARD = _pivot(ENGINE_SUMMARY, ["tag"], [], versioned=False)
+
 MEDAL_STARS = f"""
 SELECT *, CAST(CASE WHEN rank BETWEEN 1 AND 3 THEN 4 - rank ELSE 0 END AS INTEGER) AS stars
 FROM ({TAG_DETAIL})

@@ -54,6 +54,10 @@ CASES = {
     "scorecard": (jobs.scorecard, reshape_sql.SCORECARD),
     "scorecards_all_tags": (jobs.scorecards_all_tags, reshape_sql.SCORECARDS_ALL_TAGS),
     "medal_stars": (jobs.medal_stars, reshape_sql.MEDAL_STARS),
+    "tag_test_scorecard": (jobs.tag_test_scorecard, reshape_sql.TAG_TEST_SCORECARD),
+    "theorem_scorecard": (jobs.theorem_scorecard, reshape_sql.THEOREM_SCORECARD),
+    "engine_tag_scorecard": (jobs.engine_tag_scorecard, reshape_sql.ENGINE_TAG_SCORECARD),
+    "engine_scorecard": (jobs.engine_scorecard, reshape_sql.ENGINE_SCORECARD),
     "report_labels": (jobs.report_labels, reshape_sql.REPORT_LABELS),
     "misestimate_decode": (jobs.misestimate_decode, estimates_sql.MISESTIMATE_DECODE),
     "misestimate_histogram": (jobs.misestimate_histogram, estimates_sql.MISESTIMATE_HISTOGRAM),
