@@ -380,7 +380,7 @@ def misestimate_stream(spark: SparkSession, folder: str) -> DataFrame:
     return misestimates.current_histograms(spark, state)
 
 
-def results_incremental_load(spark: SparkSession, folder: str, period: str = "quarter") -> DataFrame:
+def results_incremental_load(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
     """Load result files in arrival batches (one per ``period`` of file time); return the ranked fact."""
     from pyspark.sql import functions as F
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from benchmart.operators.model import fact_rows, normalize_staging
@@ -60,8 +61,9 @@ def staged_records(spark: SparkSession, root: str) -> DataFrame:
     return _committed(spark, root, "staged", STAGED_SCHEMA, committed_batches(spark, root))
 
 
-def current_ranks(spark: SparkSession, root: str) -> DataFrame:
-    batches = committed_batches(spark, root)
+def current_ranks(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """The ranked-values table of the newest committed batch."""
+    batches = committed_batches(spark, root) if batches is None else batches
     if not batches:
         return spark.createDataFrame([], RANKS_SCHEMA)
     return _committed(spark, root, "ranks", RANKS_SCHEMA, [batches[-1]])
@@ -91,10 +93,20 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
     batch = max([time.time_ns() // 1000] + [b + 1 for b in batches])
     ledger = _committed(spark, root, "ledger", "path string", batches)
     offered = files.dropDuplicates(["path"])
-    new_files = offered.join(ledger, "path", "left_anti")
-    if new_files.isEmpty():
-        return batches[-1] if batches else -1
+    # Used three times below; kept in memory (recomputed if an executor is lost).
+    new_files = offered.join(ledger, "path", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new_files.isEmpty():
+            return batches[-1] if batches else -1
+        _stage_batch(spark, new_files, root, batch, batches)
+    finally:
+        new_files.unpersist()
+    commit(spark, root, batch)
+    return batch
+
 
+def _stage_batch(spark: SparkSession, new_files: DataFrame, root: str, batch: int, batches: list[int]) -> None:
+    """Write one batch's staged records, ledger entries and ranks (not yet committed)."""
     staged_path = f"{root}/staged/batch={batch}"
     staged = ingest_results(new_files, keep_file_time=True)
     staged.write.mode("overwrite").partitionBy("proof_unit").parquet(staged_path)
@@ -103,15 +115,12 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
     new_records = spark.read.parquet(staged_path)
     new_buckets = value_buckets(fact_rows(normalize_staging(new_records)))
     touched = new_buckets.select("theorem", "proof").distinct()
-    previous = current_ranks(spark, root)
+    previous = current_ranks(spark, root, batches)
     carried = _on_keys(previous, touched, "left_anti")
     kept = _on_keys(previous, touched, "left_semi").select(*RANK_KEYS, "bucket")
     reranked = rank_buckets(kept.unionByName(new_buckets).distinct())
     carried.unionByName(reranked).write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
 
-    commit(spark, root, batch)
-    return batch
-
 
 def commit(spark: SparkSession, root: str, batch: int) -> None:
     """Append a batch id to the commit log, publishing the batch."""
