@@ -148,9 +148,9 @@ def test_enrichment_fails_on_unknown_names(spark):
     engines = spark.createDataFrame([(1, "Alder", "1", "alder")], "engine_id long, engine string, version string, slug string")
     theorems = spark.createDataFrame([(1, "Q", "d", "q", 0)], "theorem_id long, theorem string, description string, slug string, ordering int")
     rows = spark.createDataFrame([("ALDER", "2", "q"), ("", "1", None)], "engine string, engine_version string, theorem string")
-    got = reshape.enrich_entities(rows, engines, theorems).collect()
-    assert got[0]["engine"]["version"] == "1" and got[0]["theorem"]["theorem"] == "Q"
-    assert got[1]["engine"] is None and got[1]["theorem"] is None
+    got = {r["engine_version"]: r for r in reshape.enrich_entities(rows, engines, theorems).collect()}
+    assert got["2"]["engine"]["version"] == "1" and got["2"]["theorem"]["theorem"] == "Q"
+    assert got["1"]["engine"] is None and got["1"]["theorem"] is None
     bad = spark.createDataFrame([("Birch", "1", "q")], "engine string, engine_version string, theorem string")
     with pytest.raises(Exception):
         reshape.enrich_entities(bad, engines, theorems).collect()
