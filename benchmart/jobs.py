@@ -71,14 +71,16 @@ def result_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return sources.validate_result_files(tables.result_files(spark, folder))
 
 
-def _warehouse(spark: SparkSession, folder: str, staged: DataFrame) -> warehouse.Warehouse:
+def _warehouse(spark: SparkSession, folder: str, staged: DataFrame, with_ranks: bool = True) -> warehouse.Warehouse:
     return warehouse.build_warehouse(
-        spark, staged, tables.engine_roster(spark, folder), tables.articles(spark, folder)
+        spark, staged, tables.engine_roster(spark, folder), tables.articles(spark, folder), with_ranks=with_ranks
     )
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.integrity_audit(_warehouse(spark, folder, tables.proof_records(spark, folder)))
+    """Violations of the warehouse rules for the tables the staged records would build."""
+    staged = tables.proof_records(spark, folder)
+    return warehouse.integrity_audit(_warehouse(spark, folder, staged, with_ranks=False))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,8 +70,13 @@ def split_list(text: str):
 
 
 def tag_dimension(staging: DataFrame) -> DataFrame:
-    """One row per distinct tag piece of all records, ``CONFIG`` included."""
-    tags = staging.select(F.explode(split_list("tags")).alias("tag")).distinct()
+    """One row per distinct tag piece of all records, ``CONFIG`` included.
+
+    Tag lists repeat across records, so the distinct list texts are found
+    first (combined map-side) and only those are split.
+    """
+    lists = staging.select("tags").distinct()
+    tags = lists.select(F.explode(split_list("tags")).alias("tag")).distinct()
     return tags.select(surrogate_key("tag").alias("tag_id"), "tag", slug("tag").alias("slug"))
 
 
