@@ -46,6 +46,15 @@ def ranked_fact(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_writeback(f, ranking.rank_bucketed(f))
 
 
+def unranked_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with a NULL rank, for jobs that never read the rank.
+
+    The write-back keeps every fact row, so these are the same rows without
+    the ranking and its join (an outer join the optimizer cannot remove).
+    """
+    return fact(spark, folder).withColumn("rank", F.lit(None).cast("bigint"))
+
+
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """Durable per-source state of a job, below the cluster's shared folder."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
@@ -294,11 +303,13 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misestimate_decode(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.misestimate_decode(tag_detail(spark, folder))
+    rows = reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG)
+    return estimates.misestimate_decode(rows)
 
 
 def misestimate_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.misestimate_histogram(misestimate_decode(spark, folder))
+    rows = reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG)
+    return estimates.histogram_of(rows)
 
 
 def misestimate_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +317,7 @@ def misestimate_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimation_histograms_all(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.estimation_histograms_all(ranked_fact(spark, folder))
+    return estimates.estimation_histograms_all(unranked_fact(spark, folder))
 
 
 def misestimate_classify(spark: SparkSession, folder: str) -> DataFrame:
