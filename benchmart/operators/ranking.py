@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchmart.functions import integer_value, rounded_tens
+from benchmart.operators.layout import broadcast_if_small
 
 RANK_KEYS = ["theorem", "engine", "engine_version", "proof"]
 
@@ -64,15 +65,22 @@ def rank_bucketed(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
     return ranked_values(fact, rounding).select(*RANK_KEYS, "rank").distinct()
 
 
-def rank_writeback(fact: DataFrame, ranks: DataFrame) -> DataFrame:
+# Rank tables up to this many keys are broadcast to the fact (about 100 bytes a row).
+BROADCAST_RANK_ROWS = 1_000_000
+
+
+def rank_writeback(fact: DataFrame, ranks: DataFrame, broadcast_rows: int = BROADCAST_RANK_ROWS) -> DataFrame:
     """Every fact row with the best rank its (test, engine version, metric) earned.
 
     The rank lands on every row of that key whatever its tag, component or
     unit; NULL where none was earned.  Ranks are reduced to one row per key
-    before the join, so the fact keeps its row count.
+    before the join, so the fact keeps its row count.  The reduced table is
+    materialised and counted: up to ``broadcast_rows`` keys it is broadcast,
+    so the fact is never shuffled; beyond that both sides shuffle on the key.
     """
     best = ranks.groupBy(*RANK_KEYS).agg(F.min("rank").alias("rank"))
     best = best.select(*[F.col(k).alias(f"r_{k}") for k in RANK_KEYS], "rank")
+    best = broadcast_if_small(best, broadcast_rows)
     condition = None
     for key in RANK_KEYS:
         clause = fact[key].eqNullSafe(best[f"r_{key}"])
