@@ -22,66 +22,61 @@ TIERS = ["S", "A", "B", "C", "D", "F"]
 PODIUM_PLACES = 3
 
 
-def enrich_entities(rows: DataFrame, engines: DataFrame, theorems: DataFrame) -> DataFrame:
-    """Replace engine and test names by their full dimension records.
+# Entity columns that enrichment resolves, with the dimension fields each record carries.
+ENTITY_FIELDS = {
+    "engine": ["engine", "version"],
+    "theorem": ["theorem", "description"],
+    "tag": ["tag"],
+    "component": ["component", "description"],
+}
+
+
+def _entity_lookup(entity: str, dimension: DataFrame) -> DataFrame:
+    """One record per slug: the smallest dimension row by its fields."""
+    fields = ENTITY_FIELDS[entity]
+    best = dimension.groupBy(F.col("slug").alias(f"_{entity}_slug")).agg(
+        F.min(F.struct(*fields)).alias("_best")
+    )
+    record = F.struct(
+        *[F.col(f"_best.{f}").alias(f) for f in fields], F.col(f"_{entity}_slug").alias("slug")
+    )
+    return best.select(f"_{entity}_slug", record.alias(f"_{entity}_record"))
+
+
+def enrich_entities(
+    rows: DataFrame,
+    engines: DataFrame,
+    theorems: DataFrame,
+    tags: DataFrame | None = None,
+    components: DataFrame | None = None,
+) -> DataFrame:
+    """Replace engine, test, tag and component names by their full dimension records.
 
     A name resolves through its lower-case slug; where several dimension rows
-    share a slug the smallest (engine, version) or theorem wins.  NULL or empty
-    names stay NULL; a name with no dimension row fails the job.
+    share a slug the smallest one (by its fields, e.g. (engine, version)) wins.
+    NULL or empty names stay NULL; a name with no dimension row fails the job.
+    Only columns present in ``rows`` (and dimensions given) are resolved; the
+    lookups hold one row per slug, so they stay small.
     """
-    engine_lookup = engines.groupBy(F.col("slug").alias("e_slug")).agg(
-        F.min(F.struct("engine", "version")).alias("e")
-    ).select(
-        "e_slug",
-        F.struct(
-            F.col("e.engine").alias("engine"),
-            F.col("e.version").alias("version"),
-            F.col("e_slug").alias("slug"),
-        ).alias("engine_record"),
-    )
-    theorem_lookup = theorems.groupBy(F.col("slug").alias("t_slug")).agg(
-        F.min(F.struct("theorem", "description")).alias("t")
-    ).select(
-        "t_slug",
-        F.struct(
-            F.col("t.theorem").alias("theorem"),
-            F.col("t.description").alias("description"),
-            F.col("t_slug").alias("slug"),
-        ).alias("theorem_record"),
-    )
-    named_engine = F.col("engine").isNotNull() & (F.col("engine") != "")
-    named_theorem = F.col("theorem").isNotNull() & (F.col("theorem") != "")
-    keyed = rows.withColumn("_eslug", F.when(named_engine, slug("engine"))).withColumn(
-        "_tslug", F.when(named_theorem, slug("theorem"))
-    )
-    joined = keyed.join(engine_lookup, keyed["_eslug"] == engine_lookup["e_slug"], "left").join(
-        theorem_lookup, keyed["_tslug"] == theorem_lookup["t_slug"], "left"
-    )
-    engine_record = (
-        F.when(F.col("_eslug").isNull(), F.lit(None))
-        .when(
-            F.col("engine_record").isNull(),
-            F.raise_error(F.concat(F.lit("unknown engine: "), F.col("engine"))),
+    dimensions = {"engine": engines, "theorem": theorems, "tag": tags, "component": components}
+    resolved = {}
+    joined = rows
+    for entity, dimension in dimensions.items():
+        if dimension is None or entity not in rows.columns:
+            continue
+        named = F.col(entity).isNotNull() & (F.col(entity) != "")
+        joined = joined.withColumn(f"_{entity}_key", F.when(named, slug(entity)))
+        lookup = _entity_lookup(entity, dimension)
+        joined = joined.join(lookup, joined[f"_{entity}_key"] == lookup[f"_{entity}_slug"], "left")
+        resolved[entity] = (
+            F.when(F.col(f"_{entity}_key").isNull(), F.lit(None))
+            .when(
+                F.col(f"_{entity}_record").isNull(),
+                F.raise_error(F.concat(F.lit(f"unknown {entity}: "), F.col(entity))),
+            )
+            .otherwise(F.col(f"_{entity}_record"))
         )
-        .otherwise(F.col("engine_record"))
-    )
-    theorem_record = (
-        F.when(F.col("_tslug").isNull(), F.lit(None))
-        .when(
-            F.col("theorem_record").isNull(),
-            F.raise_error(F.concat(F.lit("unknown theorem: "), F.col("theorem"))),
-        )
-        .otherwise(F.col("theorem_record"))
-    )
-    columns = []
-    for name in rows.columns:
-        if name == "engine":
-            columns.append(engine_record.alias("engine"))
-        elif name == "theorem":
-            columns.append(theorem_record.alias("theorem"))
-        else:
-            columns.append(F.col(name))
-    return joined.select(*columns)
+    return joined.select(*[resolved[c].alias(c) if c in resolved else F.col(c) for c in rows.columns])
 
 
 def leaderboard_podium(spark: SparkSession, board: DataFrame) -> DataFrame:

@@ -154,3 +154,24 @@ def test_enrichment_fails_on_unknown_names(spark):
     bad = spark.createDataFrame([("Birch", "1", "q")], "engine string, engine_version string, theorem string")
     with pytest.raises(Exception):
         reshape.enrich_entities(bad, engines, theorems).collect()
+
+
+def test_enrichment_of_tags_and_components(spark):
+    from benchmart.operators.model import component_dimension
+
+    tags = spark.createDataFrame([(1, "OLAP", "olap"), (2, "Olap", "olap")], "tag_id long, tag string, slug string")
+    engines = spark.createDataFrame([(1, "A", "1", "a")], "engine_id long, engine string, version string, slug string")
+    theorems = spark.createDataFrame(
+        [(1, "Q", "d", "q", 0)], "theorem_id long, theorem string, description string, slug string, ordering int"
+    )
+    rows = spark.createDataFrame(
+        [("a", "q", "olap", "PLAN"), ("A", "Q", None, "ee")], "engine string, theorem string, tag string, component string"
+    )
+    out = reshape.enrich_entities(rows, engines, theorems, tags, component_dimension(spark)).collect()
+    tagged = [r for r in out if r["tag"] is not None]
+    untagged = [r for r in out if r["tag"] is None]
+    assert len(tagged) == 1 and len(untagged) == 1
+    assert tuple(tagged[0]["tag"]) == ("OLAP", "olap")
+    assert tuple(tagged[0]["component"]) == ("PLAN", "Planner", "plan")
+    assert tuple(untagged[0]["component"]) == ("EE", "Execution Engine", "ee")
+    assert tuple(untagged[0]["engine"]) == ("A", "1", "a")
