@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from benchmart.functions import integer_value, long_label, magnitude_of, rounded_tens, short_label, surrogate_key
 from benchmart.operators import model, ranking, reports, reshape
