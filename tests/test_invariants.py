@@ -108,3 +108,27 @@ def test_no_window_runs_over_a_single_partition(spark):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Window [" in plan, name
         assert not re.search(r"Window \[.*\], \[\], \[", plan), name
+
+
+@pytest.mark.parametrize("sample_name", ["sf0.01", "odd"])
+def test_sliced_ranking_of_hot_groups_equals_the_window(spark, sample_name):
+    fact = model.fact_rows(model.normalize_staging(tables.proof_records(spark, sample(sample_name))))
+    window = Counter(tuple(r) for r in ranking.rank_bucketed(fact).collect())
+    sliced = Counter(tuple(r) for r in ranking.rank_bucketed(fact, hot_group_buckets=0).collect())
+    assert sliced == window
+
+
+def test_sliced_ranking_splits_one_hot_group(spark):
+    # Made-up results: one test and metric measured by 3000 engine versions.
+    rows = [(f"e{i}", "1", "u", "/x", "PLAN", "T", "Q", "d", "Join", str((i % 1500) * 10), "Rows") for i in range(3000)]
+    rows.append(("z", "1", "u", "/x", "PLAN", "T", "Q", "d", "Join", "n/a", "Rows"))
+    staged = spark.createDataFrame(rows, [
+        "engine", "engine_version", "submitter", "file_source", "components", "tags", "theorem",
+        "theorem_description", "proof", "proof_value", "proof_unit"])
+    fact = model.fact_rows(model.normalize_staging(staged))
+    got = {r["engine"]: r["rank"] for r in ranking.rank_bucketed(fact, hot_group_buckets=10).collect()}
+    assert got["z"] == 1501
+    assert all(got[f"e{i}"] == (i % 1500) + 1 for i in range(3000))
+    slices = ranking.value_buckets(fact).select("bucket").distinct().repartitionByRange(
+        32, "bucket").select(F.spark_partition_id()).distinct().count()
+    assert slices > 1
