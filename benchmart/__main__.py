@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files benchmart.zip -m benchmart plan_leaderboard /data/bench /out/leaderboard
+    spark-submit --py-files benchmart.zip benchmart/__main__.py plan_leaderboard /data/bench /out/leaderboard
 
 or, locally, ``python -m benchmart plan_leaderboard /data/bench /out/leaderboard``.
 The output path must not exist yet; nothing is overwritten.
