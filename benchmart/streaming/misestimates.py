@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from benchmart.functions import MAGNITUDES, magnitude_of
 from benchmart.operators.estimates import NODE_GROUP, bucket_counts_to_rows
-from benchmart.streaming.snapshots import latest_snapshot, prefer_disk_state, snapshot_sink
+from benchmart.streaming.snapshots import latest_values, prefer_disk_state, snapshot_sink
 
 
 def bucket_counts(nodes: DataFrame) -> DataFrame:
@@ -29,12 +29,17 @@ def bucket_counts(nodes: DataFrame) -> DataFrame:
 def start_misestimate_stream(
     spark: SparkSession, nodes: DataFrame, state_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the counts stream; each batch writes only the groups it changed.
+
+    The state holds one row per (group, bucket), which grows with the number
+    of tests, so update mode keeps each batch's output to what changed.
+    """
     prefer_disk_state(spark)
     writer = (
         bucket_counts(nodes)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(snapshot_sink(f"{state_dir}/snapshots"))
+        .foreachBatch(snapshot_sink(f"{state_dir}/deltas"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -52,7 +57,8 @@ def histograms_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def current_histograms(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = latest_snapshot(spark, f"{state_dir}/snapshots")
+    """Nine rows per group with its current counts, zeros included."""
+    counts = latest_values(spark, f"{state_dir}/deltas", NODE_GROUP + ["magnitude"])
     if counts is None:
         counts = spark.createDataFrame(
             [], "engine string, engine_version string, theorem string, operation string, magnitude string, count bigint"

@@ -1,7 +1,8 @@
-"""Durable snapshots of a streaming aggregate.
+"""Durable outputs of streaming aggregates: whole snapshots or per-batch deltas.
 
-A complete-mode aggregate is small (one row per group), so each micro-batch
-writes the whole table to ``<path>/batch=<id>``.  A replayed batch rewrites the
+A small complete-mode aggregate (one row per group) writes the whole table
+each micro-batch to ``<path>/batch=<id>``; a large one runs in update mode and
+writes only the groups the batch changed, read back by newest batch per group.  A replayed batch rewrites the
 same folder with the same rows, so the sink is idempotent; together with the
 query's checkpoint this makes every input row count exactly once across stops
 and restarts.  Readers take the newest batch folder.
@@ -10,6 +11,7 @@ and restarts.  Readers take the newest batch folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from benchmart import storage
 
@@ -35,13 +37,34 @@ def snapshot_sink(path: str):
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot, or None before the first batch."""
-    batches = [
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids whose folder was fully written."""
+    return sorted(
         int(name.split("=", 1)[1])
         for name in storage.child_names(spark, path)
         if name.startswith("batch=") and storage.exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")
-    ]
+    )
+
+
+def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """Current value of every group from per-batch deltas (update-mode output).
+
+    Each batch folder holds only the groups that batch changed, with their new
+    totals; a group's current row is the one from the newest batch holding it.
+    """
+    batches = complete_batches(spark, path)
+    if not batches:
+        return None
+    base = path.rstrip("/")
+    deltas = spark.read.option("basePath", base).parquet(*[f"{base}/batch={b}" for b in batches])
+    values = [c for c in deltas.columns if c not in keys and c != "batch"]
+    newest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot, or None before the first batch."""
+    batches = complete_batches(spark, path)
     if not batches:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/batch={max(batches)}")
