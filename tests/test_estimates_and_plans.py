@@ -100,6 +100,7 @@ def test_plan_token_profile_matches_a_plain_scan(spark, sample_name):
 def test_token_boundaries(spark):
     assert set(TOKEN_CLASSES) == {"keyword", "operator", "function", "lines"}
     assert _scan("a >= 1 AND b<2", OPERATORS) == [">=", "AND"]
+    # A made-up plan line.
     df = spark.createDataFrame(
         [("e", "x", "1", "p", 1, False, "", "a >= 1 AND b<2 └─SUM(x) IS DISTINCT FROM y")],
         "engine string, file_source string, engine_version string, theorem string, line_no int, "

@@ -114,6 +114,7 @@ def test_quoting_line_breaks_bom_and_crlf(spark):
 
 
 def test_provenance_keeps_path_segments(spark):
+    # Made-up paths.
     files = spark.createDataFrame(
         [("/a/2+0/lab one/x.csv", ""), ("/a/3.1/lab/archive/y.csv", ""), ("/a/3.1/lab/z.CSV", "")],
         "path string, content string",

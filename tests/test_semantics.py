@@ -1,4 +1,7 @@
-"""Small hand-checked cases for the subtle rules: pairing, casting, rounding, ranking, labels."""
+"""Small hand-checked cases for the subtle rules: pairing, casting, rounding, ranking, labels.
+
+All engines, tests, ratings and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 
