@@ -79,15 +79,15 @@ def enrich_entities(
     return joined.select(*[resolved[c].alias(c) if c in resolved else F.col(c) for c in rows.columns])
 
 
-def leaderboard_podium(spark: SparkSession, board: DataFrame) -> DataFrame:
-    """Places 1-3 with the engines holding each place, per plan operation.
+def leaderboard_podium(spark: SparkSession, board: DataFrame, places: int = PODIUM_PLACES) -> DataFrame:
+    """Places 1 to ``places`` with the engines holding each place, per plan operation.
 
     Every place is present; a place emptied by a tie (ranks 1, 1, 3) holds an
     empty list.  Engine lists are sorted.
     """
     proofs = list(OPERATION_PROOFS.values())
     podium = board.filter(
-        F.col("rank").between(1, PODIUM_PLACES)
+        F.col("rank").between(1, places)
         & F.col("operation").isin(proofs)
         & F.col("engine").isNotNull()
     )
@@ -96,9 +96,9 @@ def leaderboard_podium(spark: SparkSession, board: DataFrame) -> DataFrame:
         .pivot("operation", proofs)
         .agg(F.sort_array(F.collect_list("engine")))
     )
-    places = spark.range(1, PODIUM_PLACES + 1).select(F.col("id").cast("int").alias("place"))
+    numbers = spark.range(1, places + 1).select(F.col("id").cast("int").alias("place"))
     empty = F.array().cast("array<string>")
-    joined = places.join(pivoted, "place", "left")
+    joined = numbers.join(pivoted, "place", "left")
     return joined.select(
         "place",
         *[F.coalesce(F.col(OPERATION_PROOFS[op]), empty).alias(op) for op in OPERATIONS],
