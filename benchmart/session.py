@@ -7,6 +7,8 @@ split skewed ones.  Nothing here is required for correctness.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # SQL settings applied at runtime to any session (they are session-scoped).
@@ -60,15 +62,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Durable job state (loaded-file ledgers, streaming checkpoints, published
     warehouse versions) lives below it.  The cluster names the folder; jobs
-    never invent a machine-local one.
+    never invent one on a cluster.  A local session (one machine) without the
+    setting gets a fresh scratch folder as its checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return folder.rstrip("/")
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
+    if folder:
+        return folder.rstrip("/")
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir().rstrip("/")
