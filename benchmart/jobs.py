@@ -55,10 +55,14 @@ def unranked_fact(spark: SparkSession, folder: str) -> DataFrame:
     return fact(spark, folder).withColumn("rank", F.lit(None).cast("bigint"))
 
 
+# Version of the on-disk state layout; a new layout starts from fresh state.
+STATE_FORMAT = 1
+
+
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """Durable per-source state of a job, below the cluster's shared folder."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/benchmart/{job}/{digest}"
+    return f"{shared_folder(spark)}/benchmart/state-v{STATE_FORMAT}/{job}/{digest}"
 
 
 # Ingest and storage
