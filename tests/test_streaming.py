@@ -33,8 +33,9 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_leaderboard_stream_survives_restart_and_counts_late_rows(spark, scratch_dir):
-    folder = sample("sf0.01")
+@pytest.mark.parametrize("sample_name", ["sf0.01", "odd"])
+def test_leaderboard_stream_survives_restart_and_counts_late_rows(spark, scratch_dir, sample_name):
+    folder = sample(sample_name)
     records = tables.proof_records(spark, folder).orderBy(F.col("submitted_at").desc())
     source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
     _split(records, source, "proof_records", 4, [0, 1])
