@@ -4,8 +4,9 @@ State below one root folder:
 
 * ``staged/batch=<b>``: staged records of the files loaded in batch ``b``;
 * ``ledger/batch=<b>``: the paths offered in batch ``b`` (each path loads once);
-* ``ranks/batch=<b>``: the full ranked-values table as of batch ``b``;
-* ``_commits``: an append-only log of committed batch ids.
+* ``ranks/batch=<b>``: the ranked values of the (test, metric) groups batch
+  ``b`` re-ranked, or, every ``FULL_EVERY`` batches, of all groups;
+* ``_commits``: an append-only log of committed batch ids, marking full ones.
 
 A batch writes its three folders and then appends its id to the log; readers
 only see committed batches.  A run that stops before the append leaves
@@ -13,24 +14,29 @@ folders nobody reads, and the next run loads those files again under a new
 id, so nothing is lost or counted twice.  Only the (test, metric) ranking
 partitions touched by new facts are re-ranked, from the stored distinct values
 of those partitions plus the batch's own, so a batch never rereads older
-records; untouched partitions are carried over.  Staged records are
-partitioned by unit, so numeric reads skip plan texts.
+records.  A group's current ranks come from the newest batch that holds the
+group, reading back no further than the last full batch, so both writes and
+reads per batch stay bounded.  Staged records are partitioned by unit, so
+numeric reads skip plan texts.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchmart import storage
 from benchmart.operators.model import fact_rows, normalize_staging
 from benchmart.operators.ranking import RANK_KEYS, rank_buckets, rank_writeback, value_buckets
 from benchmart.sources.result_files import ingest_results
-from benchmart import storage
 
 COMMITS = "_commits"
+# Every this many batches the rank table is written whole, bounding how many
+# delta folders a reader combines.
+FULL_EVERY = 16
 STAGED_SCHEMA = (
     "engine string, engine_version string, submitter string, file_source string, components string, "
     "tags string, theorem string, theorem_description string, proof string, proof_value string, "
@@ -39,14 +45,21 @@ STAGED_SCHEMA = (
 RANKS_SCHEMA = (
     "theorem string, engine string, engine_version string, proof string, bucket decimal(21,0), rank bigint"
 )
+RANKS_SCHEMA_COLUMNS = [*RANK_KEYS, "bucket", "rank"]
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Committed batch ids, oldest first (a bounded log: one row per batch)."""
+def commit_log(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """Committed (batch id, full rank table) pairs, oldest first; one row per batch."""
     log = f"{root}/{COMMITS}"
     if not storage.exists(spark, log):
         return []
-    return sorted(r["batch"] for r in spark.read.parquet(log).select("batch").distinct().collect())
+    rows = spark.read.parquet(log).select("batch", "full").distinct().collect()
+    return sorted((r["batch"], bool(r["full"])) for r in rows)
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Committed batch ids, oldest first."""
+    return [batch for batch, _ in commit_log(spark, root)]
 
 
 def _committed(spark: SparkSession, root: str, name: str, schema: str, batches: list[int]) -> DataFrame:
@@ -61,12 +74,25 @@ def staged_records(spark: SparkSession, root: str) -> DataFrame:
     return _committed(spark, root, "staged", STAGED_SCHEMA, committed_batches(spark, root))
 
 
-def current_ranks(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
-    """The ranked-values table of the newest committed batch."""
-    batches = committed_batches(spark, root) if batches is None else batches
-    if not batches:
+def current_ranks(spark: SparkSession, root: str, log: list[tuple[int, bool]] | None = None) -> DataFrame:
+    """The current ranked values: each group from the newest batch holding it."""
+    log = commit_log(spark, root) if log is None else log
+    if not log:
         return spark.createDataFrame([], RANKS_SCHEMA)
-    return _committed(spark, root, "ranks", RANKS_SCHEMA, [batches[-1]])
+    fulls = [batch for batch, full in log if full]
+    start = fulls[-1] if fulls else log[0][0]
+    base = f"{root}/ranks"
+    paths = [f"{base}/batch={batch}" for batch, _ in log if batch >= start]
+    deltas = spark.read.option("basePath", base).parquet(*paths)
+    newest = deltas.groupBy(
+        F.col("theorem").alias("n_theorem"), F.col("proof").alias("n_proof")
+    ).agg(F.max("batch").alias("n_batch"))
+    condition = (
+        deltas["theorem"].eqNullSafe(newest["n_theorem"])
+        & deltas["proof"].eqNullSafe(newest["n_proof"])
+        & (deltas["batch"] == newest["n_batch"])
+    )
+    return deltas.join(newest, condition, "left_semi").select(*RANKS_SCHEMA_COLUMNS)
 
 
 def ranked_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +115,11 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
     ``files`` has ``path, content, modified_at``.  Paths already in the ledger
     (or offered twice in the batch) are skipped.
     """
-    batches = committed_batches(spark, root)
+    log = commit_log(spark, root)
+    batches = [b for b, _ in log]
     batch = max([time.time_ns() // 1000] + [b + 1 for b in batches])
+    since_full = len(batches) - max([i + 1 for i, (_, full) in enumerate(log) if full] or [0])
+    full = not log or since_full + 1 >= FULL_EVERY
     ledger = _committed(spark, root, "ledger", "path string", batches)
     offered = files.dropDuplicates(["path"])
     # Used three times below; kept in memory (recomputed if an executor is lost).
@@ -98,14 +127,16 @@ def load_batch(spark: SparkSession, files: DataFrame, root: str) -> int:
     try:
         if new_files.isEmpty():
             return batches[-1] if batches else -1
-        _stage_batch(spark, new_files, root, batch, batches)
+        _stage_batch(spark, new_files, root, batch, log, full)
     finally:
         new_files.unpersist()
-    commit(spark, root, batch)
+    commit(spark, root, batch, full)
     return batch
 
 
-def _stage_batch(spark: SparkSession, new_files: DataFrame, root: str, batch: int, batches: list[int]) -> None:
+def _stage_batch(
+    spark: SparkSession, new_files: DataFrame, root: str, batch: int, log: list[tuple[int, bool]], full: bool
+) -> None:
     """Write one batch's staged records, ledger entries and ranks (not yet committed)."""
     staged_path = f"{root}/staged/batch={batch}"
     staged = ingest_results(new_files, keep_file_time=True)
@@ -115,14 +146,15 @@ def _stage_batch(spark: SparkSession, new_files: DataFrame, root: str, batch: in
     new_records = spark.read.parquet(staged_path)
     new_buckets = value_buckets(fact_rows(normalize_staging(new_records)))
     touched = new_buckets.select("theorem", "proof").distinct()
-    previous = current_ranks(spark, root, batches)
-    carried = _on_keys(previous, touched, "left_anti")
+    previous = current_ranks(spark, root, log)
     kept = _on_keys(previous, touched, "left_semi").select(*RANK_KEYS, "bucket")
-    reranked = rank_buckets(kept.unionByName(new_buckets).distinct())
-    carried.unionByName(reranked).write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
+    reranked = rank_buckets(kept.unionByName(new_buckets).distinct()).select(*RANKS_SCHEMA_COLUMNS)
+    if full:
+        reranked = _on_keys(previous, touched, "left_anti").unionByName(reranked)
+    reranked.write.mode("overwrite").parquet(f"{root}/ranks/batch={batch}")
 
 
-def commit(spark: SparkSession, root: str, batch: int) -> None:
+def commit(spark: SparkSession, root: str, batch: int, full: bool) -> None:
     """Append a batch id to the commit log, publishing the batch."""
-    entry = spark.createDataFrame([(batch,)], "batch long")
+    entry = spark.createDataFrame([(batch, full)], "batch long, full boolean")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")

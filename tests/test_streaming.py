@@ -68,7 +68,9 @@ def test_misestimate_stream_drops_repeated_nodes_across_batches(spark, scratch_d
     assert _rows(got) == _rows(estimates.misestimate_classify(nodes))
 
 
-def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("full_every", [16, 3])
+def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scratch_dir, monkeypatch, full_every):
+    monkeypatch.setattr(incremental, "FULL_EVERY", full_every)
     folder = sample("sf0.01")
     files = tables.result_files(spark, folder)
     root = f"{scratch_dir}/inc"
@@ -85,6 +87,7 @@ def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scra
     with pytest.raises(RuntimeError):
         incremental.load_batch(spark, files.filter(month == F.lit(rest[0])), root)
     monkeypatch.undo()
+    monkeypatch.setattr(incremental, "FULL_EVERY", full_every)
 
     for start in rest:
         incremental.load_batch(spark, files.filter(month == F.lit(start)), root)
@@ -92,3 +95,5 @@ def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scra
     fact = model.fact_rows(model.normalize_staging(ingest_results(files)))
     expected = ranking.rank_writeback(fact, ranking.rank_bucketed(fact))
     assert _rows(incremental.ranked_fact(spark, root)) == _rows(expected)
+    log = incremental.commit_log(spark, root)
+    assert log[0][1] and (full_every > len(log) or any(full for _, full in log[1:]))
