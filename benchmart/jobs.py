@@ -38,10 +38,12 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows built from the staged records."""
     return model.fact_rows(staging(spark, folder))
 
 
 def ranked_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with ranks written back."""
     f = fact(spark, folder)
     return ranking.rank_writeback(f, ranking.rank_bucketed(f))
 
@@ -69,18 +71,22 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def results_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records of every result CSV file, columns bound by header name, with path provenance."""
     return sources.ingest_results(tables.result_files(spark, folder))
 
 
 def ingest_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Engine version, submitter and source path of each result file, from its location."""
     return sources.ingest_provenance(tables.result_files(spark, folder))
 
 
 def normalize_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records with test names upper-cased; nothing else changes."""
     return staging(spark, folder)
 
 
 def result_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed files and records of the result tree, to fix or quarantine before loading."""
     return sources.validate_result_files(tables.result_files(spark, folder))
 
 
@@ -119,26 +125,32 @@ def results_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Deterministic 64-bit keys of each record's test, engine version and metric."""
     return model.surrogate_keys(staging(spark, folder))
 
 
 def dim_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """The workload dimension: every tag piece of the comma-separated tag lists."""
     return model.tag_dimension(staging(spark, folder))
 
 
 def dim_theorem(spark: SparkSession, folder: str) -> DataFrame:
+    """The test dimension: one row per upper-cased test with its greatest description."""
     return model.theorem_dimension(staging(spark, folder))
 
 
 def dim_proof(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric dimension: the distinct metric names."""
     return model.proof_dimension(staging(spark, folder))
 
 
 def dim_engine(spark: SparkSession, folder: str) -> DataFrame:
+    """The engine dimension: roster engine versions plus every observed pair."""
     return model.engine_dimension(staging(spark, folder), tables.engine_roster(spark, folder))
 
 
 def fact_proof(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact: one row per record and position of its paired tag and component lists."""
     return fact(spark, folder)
 
 
@@ -146,22 +158,27 @@ def fact_proof(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of engine versions per test and operation on rows rounded to tens."""
     return ranking.rank_bucketed(fact(spark, folder))
 
 
 def rank_writeback(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with the best rank its test, engine version and metric earned."""
     return ranked_fact(spark, folder)
 
 
 def points_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Engine versions ranked per operation by points won for ranks 1 to 5."""
     return ranking.points_leaderboard(fact(spark, folder))
 
 
 def submission_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Engine versions whose repeated submissions disagree on a row count."""
     return ranking.submission_conflicts(staging(spark, folder))
 
 
 def engine_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per engine version, the planner tests it has results for and the ones it lacks."""
     return ranking.engine_coverage(fact(spark, folder))
 
 
@@ -169,82 +186,102 @@ def engine_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagship: engines ranked per plan operation by total rows processed, lower is better."""
     return reports.plan_leaderboard(fact(spark, folder))
 
 
 def tag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per engine version totals within the OLAP workload, densely ranked per metric."""
     return reports.tag_summary(fact(spark, folder), COMPONENT, TAG)
 
 
 def tag_summary_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The workload summary of every workload slug at once."""
     return reports.tag_summary_all(fact(spark, folder), COMPONENT)
 
 
 def engine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One engine's totals per workload and metric, ranked against all engines."""
     return reports.engine_summary(fact(spark, folder), COMPONENT, ENGINE)
 
 
 def engine_summary_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The engine summary of every engine slug at once."""
     return reports.engine_summary_all(fact(spark, folder), COMPONENT)
 
 
 def tag_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure of the OLAP workload on the planner, with its written-back rank."""
     return reports.tag_detail(ranked_fact(spark, folder), COMPONENT, TAG)
 
 
 def engine_tag_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure of one engine (all versions) in one workload, with test descriptions."""
     return reports.engine_tag_detail(ranked_fact(spark, folder), dim_theorem(spark, folder), ENGINE, TAG)
 
 
 def theorem_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure of one test across engines and versions, with its description."""
     return reports.theorem_detail(ranked_fact(spark, folder), dim_theorem(spark, folder), THEOREM)
 
 
 def theorem_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan texts engines submitted for one test."""
     return reports.theorem_plans(fact(spark, folder), THEOREM, COMPONENT)
 
 
 def theorem_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The workloads one test belongs to within the planner component."""
     return reports.theorem_tags(fact(spark, folder), COMPONENT, THEOREM)
 
 
 def theorems_per_component(spark: SparkSession, folder: str) -> DataFrame:
+    """The tests measured for the planner component, sorted."""
     return reports.theorems_per_component(fact(spark, folder), COMPONENT)
 
 
 def reportable_theorems(spark: SparkSession, folder: str) -> DataFrame:
+    """Slugs of planner tests that get a page, configuration tests left out."""
     return reports.reportable_theorems(fact(spark, folder), COMPONENT)
 
 
 def tags_per_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct tests per workload tag of the planner component."""
     return reports.tags_per_component(fact(spark, folder), COMPONENT)
 
 
 def approx_theorem_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct tests per workload tag (HyperLogLog++), for very large facts."""
     return reports.approx_theorem_counts(fact(spark, folder), COMPONENT)
 
 
 def list_engines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every engine version by name and slug."""
     return reports.list_engines(dim_engine(spark, folder))
 
 
 def list_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workload tag with its slug, the metadata tag included."""
     return reports.list_tags(dim_tag(spark, folder))
 
 
 def list_theorems(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test with its slug."""
     return reports.list_theorems(dim_theorem(spark, folder))
 
 
 def article_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles newest first with ISO publish dates."""
     return reports.article_index(tables.articles(spark, folder))
 
 
 def article_title(spark: SparkSession, folder: str) -> DataFrame:
+    """The title of the article with one slug."""
     return reports.article_title(tables.articles(spark, folder), ARTICLE)
 
 
 def tier_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-written engine tier ratings resolved against the engine dimension."""
     return reports.tier_ratings(tables.engine_ratings(spark, folder), dim_engine(spark, folder))
 
 
@@ -252,18 +289,22 @@ def tier_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload detail rows with engine and test names replaced by their dimension records."""
     return reshape.enrich_entities(tag_detail(spark, folder), dim_engine(spark, folder), dim_theorem(spark, folder))
 
 
 def leaderboard_podium(spark: SparkSession, folder: str) -> DataFrame:
+    """Podium places 1 to 3 of the plan leaderboard, engines per operation."""
     return reshape.leaderboard_podium(spark, plan_leaderboard(spark, folder))
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The OLAP workload page's scorecard: one row per engine, value and rank per operation."""
     return reshape.scorecard(tag_summary(spark, folder))
 
 
 def scorecards_all_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard of every workload page at once."""
     return reshape.scorecards_all_tags(tag_summary_all(spark, folder))
 
 
@@ -288,18 +329,22 @@ def engine_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medal_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload detail rows with medal stars from their rank."""
     return reshape.medal_stars(tag_detail(spark, folder))
 
 
 def report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload summary rows with long and compact row-count labels for export."""
     return reshape.report_labels(tag_summary(spark, folder))
 
 
 def tier_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated engines grouped under tiers S, A, B, C, D, F, empty tiers kept."""
     return reshape.tier_board(spark, tables.engine_ratings(spark, folder))
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested capability list flattened to one row per feature and engine."""
     return reshape.feature_matrix(tables.engine_features(spark, folder))
 
 
@@ -307,32 +352,39 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misestimate_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimation-error metric names of the OLAP workload decoded into operation and bucket."""
     rows = reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG)
     return estimates.misestimate_decode(rows)
 
 
 def misestimate_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimation-error histograms of the OLAP workload, scaled to their tallest bucket."""
     rows = reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG)
     return estimates.histogram_of(rows)
 
 
 def misestimate_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each estimation-error histogram's non-empty buckets, worst over-estimate first."""
     return estimates.misestimate_digest(misestimate_histogram(spark, folder))
 
 
 def estimation_histograms_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimation-error histograms of every engine and test over all planner facts."""
     return estimates.estimation_histograms_all(unranked_fact(spark, folder))
 
 
 def misestimate_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured plan nodes binned by how far the estimate missed, zeros included."""
     return estimates.misestimate_classify(tables.plan_nodes(spark, folder))
 
 
 def misestimate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of log2 estimation error per engine and operation."""
     return estimates.misestimate_quantiles(tables.plan_nodes(spark, folder))
 
 
 def node_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured plan nodes turned into result records (rows and bucket counts)."""
     return estimates.node_measurements(tables.plan_nodes(spark, folder))
 
 
@@ -340,10 +392,12 @@ def node_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submitted plan text split into lines with estimates and node text apart."""
     return plan_text.plan_lines(staging(spark, folder))
 
 
 def plan_token_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword, operator, function and box-drawing counts of all plan texts, per engine."""
     return plan_text.plan_token_profile(plan_lines(spark, folder))
 
 
@@ -359,14 +413,17 @@ def _orders(spark: SparkSession, folder: str):
 
 
 def workload_top_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue unshipped orders of one market segment."""
     return workloads.workload_top_revenue(*_orders(spark, folder), SEGMENT, DAY)
 
 
 def fragment_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """True row counts of the top-revenue query's scan, join and group-by fragments."""
     return workloads.fragment_cardinality(*_orders(spark, folder), SEGMENT, DAY)
 
 
 def workload_small_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue lost if small-quantity lines of one brand were dropped."""
     return workloads.workload_small_quantity(
         tables.read_table(spark, folder, "lineitem"), tables.read_table(spark, folder, "part"), BRAND
     )
