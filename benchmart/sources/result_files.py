@@ -145,7 +145,12 @@ def ingest_results(files: DataFrame, keep_file_time: bool = False) -> DataFrame:
     change happen here.  With ``keep_file_time`` the file's ``modified_at`` is
     kept as ``submitted_at``.
     """
-    parsed = parse_records(files).filter(F.size("fields") == F.size("header"))
+    return stage_records(parse_records(files), keep_file_time)
+
+
+def stage_records(records: DataFrame, keep_file_time: bool = False) -> DataFrame:
+    """Staged rows from ``parse_records`` output (well-formed records only)."""
+    parsed = records.filter(F.size("fields") == F.size("header"))
     bound = {
         staged: _bind(F.col("header"), F.col("fields"), header)
         for header, staged in RESULT_COLUMNS.items()
@@ -158,14 +163,15 @@ def ingest_results(files: DataFrame, keep_file_time: bool = False) -> DataFrame:
     return parsed.select(*columns)
 
 
-def validate_result_files(files: DataFrame) -> DataFrame:
+def validate_result_files(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Findings about malformed files and records: ``path, record_no, reason``.
 
     ``not_csv`` for a path that is not a result file; ``header`` for a result
     file whose header lacks a required column; ``field_count`` for a record
     whose field count differs from the header's; ``unit`` for a well-formed
     record whose unit is not a known one.  File-level findings have a NULL
-    record number.
+    record number.  ``records`` may pass in ``parse_records(files)`` already
+    computed, so a load parses each file once.
     """
     not_csv = files.filter(~is_result_path(F.col("path"))).select(
         "path", F.lit(None).cast("int").alias("record_no"), F.lit("not_csv").alias("reason")
@@ -183,7 +189,8 @@ def validate_result_files(files: DataFrame) -> DataFrame:
         .filter(F.size(F.array_except(required, header_names)) > 0)
         .select("path", F.lit(None).cast("int").alias("record_no"), F.lit("header").alias("reason"))
     )
-    records = parse_records(files.select("path", "content"))
+    if records is None:
+        records = parse_records(files.select("path", "content"))
     complete = F.size(F.array_except(required, F.col("header"))) == 0
     unit = _bind(F.col("header"), F.col("fields"), "proof_unit")
     record_findings = records.filter(complete).select(
