@@ -4,8 +4,9 @@ A folder holds the staged result records (``proof_records``), raw result
 files (``result_files``), measured plan nodes (``plan_nodes``), the side
 inputs (``engine_roster``, ``articles``, ``engine_ratings``,
 ``engine_features``) and the order tables the workload queries read.  Each
-job returns a lazy DataFrame; parameters default to the site's pages (the
-planner component, the OLAP workload, one engine and one test).
+job returns a DataFrame (reports lazily; loading and publishing jobs after
+their writes).  Parameters default to the results site's main pages: the
+planner component, the OLAP workload, one engine and one test.
 """
 
 from __future__ import annotations
