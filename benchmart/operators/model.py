@@ -81,8 +81,17 @@ def tag_dimension(staging: DataFrame) -> DataFrame:
 
 
 def theorem_dimension(staging: DataFrame) -> DataFrame:
-    """One row per (upper-cased) test with its greatest description."""
-    grouped = staging.groupBy("theorem").agg(F.max("theorem_description").alias("description"))
+    """One row per (upper-cased) test with its greatest description.
+
+    ``max`` of a string is a sort-based aggregate, so distinct (test,
+    description) pairs are found first by a hash aggregate, combined map-side;
+    the sort then sees a few rows per test instead of every record.  The
+    maximum reads the pair's record count, which keeps the optimizer from
+    folding the two aggregates back into one.
+    """
+    pairs = staging.groupBy("theorem", "theorem_description").agg(F.count(F.lit(1)).alias("records"))
+    present = F.when(F.col("records") > 0, F.col("theorem_description"))
+    grouped = pairs.groupBy("theorem").agg(F.max(present).alias("description"))
     return grouped.select(
         surrogate_key("theorem").alias("theorem_id"),
         "theorem",
