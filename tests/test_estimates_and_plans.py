@@ -132,3 +132,11 @@ def test_unit_filter_reaches_the_parquet_scan(spark):
     assert "PushedFilters: [IsNotNull(proof_unit), EqualTo(proof_unit,Rows)" in plan
     assert "ReadSchema: struct<engine:string,components:string,tags:string,proof:string,proof_value:string" in plan
     assert "theorem_description" not in plan and "submitter" not in plan
+
+
+def test_leaderboard_sums_map_side_before_shuffling(spark):
+    plan = jobs.plan_leaderboard(spark, sample("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_sum")
+    first_exchange_below = plan.find("Exchange hashpartitioning(engine", 0)
+    assert first_exchange_below != -1 and first_exchange_below < partial
+    assert "Generate explode(arrays_zip" in plan and "SortMergeJoin" not in plan
