@@ -22,7 +22,8 @@ def long_label(value: Column | str) -> Column:
 def _step_of(magnitude: Column) -> Column:
     """How many times a magnitude divides by 1000 while staying at least 1000."""
     expr = F.lit(0)
-    for step in range(_MAX_STEP, 0, -1):
+    # Built from the smallest threshold up, so the largest one is tested first.
+    for step in range(1, _MAX_STEP + 1):
         expr = F.when(magnitude >= F.lit(10 ** (3 * step)), F.lit(step)).otherwise(expr)
     return expr
 

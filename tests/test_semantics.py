@@ -177,3 +177,10 @@ def test_enrichment_of_tags_and_components(spark):
     assert tuple(tagged[0]["component"]) == ("PLAN", "Planner", "plan")
     assert tuple(untagged[0]["component"]) == ("EE", "Execution Engine", "ee")
     assert tuple(untagged[0]["engine"]) == ("A", "1", "a")
+
+
+def test_label_edges(spark):
+    values = [999_950, 9_999, 99_949, 1_500_000_000_000_000, -999, 1_050, 2_500_000_000, 999_999_999_999]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r[0] for r in df.select(short_label("v")).collect()]
+    assert got == ["1M", "10K", "100K", "1.5P", "-999", "1.1K", "2.5G", "1T"]
