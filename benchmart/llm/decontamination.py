@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from benchmart.llm.batches import Words, binary, map_slices
+from benchmart.llm.batches import BREAKS, Words, binary, map_slices
 
 #: Words of a test item that a document must share in a row.
 WINDOW = 10
@@ -31,11 +31,6 @@ SHARD_BYTES = 4 << 20
 #: Every so many positions of a shard the index keeps one.
 SAMPLE = 8
 
-#: Bytes that end a word once A to Z are in lower case: all of ASCII but digits and letters.
-BREAKS = np.ones(256, bool)
-BREAKS[0x30:0x3A] = BREAKS[0x61:0x7B] = BREAKS[0x80:] = False
-
-
 class FmIndex:
     """Backward search and location in a sequence of numbers, where 0 ends a segment.
 

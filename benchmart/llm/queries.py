@@ -9,7 +9,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from benchmart.llm import decontamination, near_duplicates, quality, rank_array_bpe, secret_scan
+from benchmart.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    quality,
+    rank_array_bpe,
+    secret_scan,
+    token_counts,
+    token_files,
+)
 from benchmart.tables import read_table
 
 
@@ -41,3 +51,23 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, by kind and place."""
     return secret_scan.report(read_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences and licence notices in every document."""
+    return licenses.scanned(read_table(spark, folder, "documents"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read back from written token files."""
+    return token_files.read_back(token_files.written(read_table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json")))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts.counted(read_table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model trained on the corpus itself."""
+    return language_model.scored(read_table(spark, folder, "documents"))

@@ -71,7 +71,10 @@ class RankArrayCodec:
         """Ids of one word of the split."""
         data = word.encode("utf-8", "surrogatepass")
         parts = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        parts = [p for p in parts if p is not None]
+        return self.merged([p for p in parts if p is not None])
+
+    def merged(self, parts: list[int]) -> list[int]:
+        """The ids left when no two neighbours among ``parts`` can be joined; changes ``parts``."""
         if len(parts) > LONG_WORD:
             return self._encode_long(parts)
         look_up, none = self.merges.get, (NO_MERGE, 0)
