@@ -81,19 +81,19 @@ def linked(messages: DataFrame) -> DataFrame:
 def _threads(replies: DataFrame) -> DataFrame:
     """First turn and number of replies since, for each reply.
 
-    Each round doubles the distance that a message has looked back, so long threads take few rounds.
+    Each round doubles the distance that a message has looked back, so long threads take few
+    rounds, and only messages that have not reached their first turn take part.
     """
-    place = stored(replies.select("conv_id", "turn", F.col("reply_to").alias("root"), F.lit(1).cast("bigint").alias("depth")), "threads")
-    while True:
+    start = replies.select("conv_id", "turn", F.col("reply_to").alias("root"), F.lit(1).cast("bigint").alias("depth"))
+    place = stored(start.withColumn("open", F.lit(True)), "threads")
+    while not place.where("open").isEmpty():
         above = place.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        joined = place.join(above, ["conv_id", "root"], "left")
-        new = stored(
-            joined.select(
-                "conv_id", "turn", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("higher").isNotNull().alias("moved"),
-            ),
-            "threads",
+        moved = place.where("open").join(above, ["conv_id", "root"], "left").select(
+            "conv_id",
+            "turn",
+            F.coalesce("higher", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("higher").isNotNull().alias("open"),
         )
-        place = new.drop("moved")
-        if new.where("moved").isEmpty():
-            return place
+        place = stored(moved.unionByName(place.where("not open")), "threads")
+    return place.drop("open")
