@@ -20,7 +20,9 @@ def integer_value(text: Column | str) -> Column:
     dirty input from failing the job under ANSI mode.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.trim(col).try_cast("decimal(38,0)").try_cast("bigint")
+    # A cast also ignores tabs and line breaks around a number, which are not allowed here.
+    digits = F.when(~F.trim(col).rlike(r"\s"), F.trim(col))
+    return digits.try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def rounded_tens(value: Column | str) -> Column:

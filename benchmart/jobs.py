@@ -196,6 +196,11 @@ def tag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tag_summary(fact(spark, folder), COMPONENT, TAG)
 
 
+def tag_summary_engine(spark: SparkSession, folder: str) -> DataFrame:
+    """One engine's totals within the OLAP workload, its versions ranked against each other only."""
+    return reports.tag_summary(fact(spark, folder), COMPONENT, TAG, ENGINE)
+
+
 def tag_summary_all(spark: SparkSession, folder: str) -> DataFrame:
     """The workload summary of every workload slug at once."""
     return reports.tag_summary_all(fact(spark, folder), COMPONENT)

@@ -26,6 +26,8 @@ SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY proof ORDER BY value ASC NULLS LA
 FROM totals
 """
 
+TAG_SUMMARY_ENGINE = TAG_SUMMARY.replace("lower(tag) = 'olap'", "lower(tag) = 'olap' AND lower(engine) = 'quillon'")
+
 TAG_SUMMARY_ALL = f"""
 WITH fact AS ({FACT_PROOF}),
 totals AS (

@@ -77,7 +77,7 @@ def plan_lines(staging: DataFrame) -> DataFrame:
         header.alias("is_header"),
         F.when(~header, F.substring("line", 1, ESTIMATE_WIDTH)).alias("estimates"),
         F.when(header, F.regexp_replace("line", r"^\s+|\s+$", "")).otherwise(
-            F.substring("line", ESTIMATE_WIDTH + 1, 1 << 30)
+            F.expr(f"substring(line, {ESTIMATE_WIDTH + 1})")
         ).alias("body"),
     )
 

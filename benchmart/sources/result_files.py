@@ -48,10 +48,11 @@ STAGED_ORDER = [
 
 # One record: unquoted text and quoted fields (which may span lines) up to an
 # unquoted line break.  Written in the unrolled form so that the JVM regex
-# engine loops instead of recursing on long quoted plan texts.
-_RECORD = r'([^"\n]*(?:"[^"]*(?:""[^"]*)*"[^"\n]*)*)(?:\n|$)'
-# One field of a record, quoted or not, with the comma before it.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# engine loops instead of recursing on long quoted plan texts; the possessive
+# quantifiers keep no places to return to, however many quotes a field holds.
+_RECORD = r'([^"\n]*+(?:"[^"]*+(?:""[^"]*+)*+"[^"\n]*+)*+)(?:\n|$)'
+# One field, quoted or not, with the comma before it; the first field gets a comma too.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -63,7 +64,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), F.lit(1)), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def is_result_path(path: Column) -> Column:

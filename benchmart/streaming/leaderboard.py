@@ -16,6 +16,8 @@ from benchmart.functions import integer_value
 from benchmart.operators.model import fact_rows, normalize_staging
 from benchmart.operators.ranking import plan_rows
 from benchmart.streaming.snapshots import latest_snapshot, prefer_disk_state, snapshot_sink
+from benchmart.storage import filesystem
+from benchmart.tables import table_path
 
 
 def leaderboard_totals(records: DataFrame) -> DataFrame:
@@ -68,8 +70,15 @@ def current_leaderboard(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream a table's Parquet files from a folder as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a table of the folder, stored as one Parquet file or as a folder of part files.
+
+    Part files that arrive later join the stream.  Tables with similar names are left alone.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = table_path(folder, table)
+    hpath, fs = filesystem(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

@@ -136,3 +136,14 @@ def test_tree_on_disk_reads_like_the_table(spark, scratch_dir):
     assert Counter(map(tuple, from_tree)) == Counter(map(tuple, from_table))
     sources = {r["file_source"] for r in ingest_results(tree).select("file_source").distinct().collect()}
     assert all(s.endswith(".csv") and "1.0 x" not in s.replace("1.0 x", "") for s in sources)
+
+
+def test_empty_first_fields_and_very_many_quotes_are_parsed(spark):
+    # Made-up file: its first record begins with an empty field, its second holds 100,000 quotes.
+    header = "engine,categories,tags,theorem,theorem_description,proof_name,proof_value,proof_unit\n"
+    long = '"' + '""' * 100_000 + '"'
+    content = header + ",PLAN,OLAP,q1,d,Join,10,Rows\n" + f"e,PLAN,OLAP,q1,{long},Join,10,Rows\n"
+    files = spark.createDataFrame([("t/1.0/me/a.csv", content)], "path string, content string")
+    first, second = sorted(ingest_results(files).collect(), key=lambda r: r.engine or "")
+    assert first.engine is None and first.proof_value == "10"
+    assert second.theorem_description == '"' * 100_000

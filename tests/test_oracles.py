@@ -39,6 +39,7 @@ CASES = {
     "engine_coverage": (jobs.engine_coverage, ranking_sql.ENGINE_COVERAGE),
     "plan_leaderboard": (jobs.plan_leaderboard, reports_sql.PLAN_LEADERBOARD),
     "tag_summary": (jobs.tag_summary, reports_sql.TAG_SUMMARY),
+    "tag_summary_engine": (jobs.tag_summary_engine, reports_sql.TAG_SUMMARY_ENGINE),
     "tag_summary_all": (jobs.tag_summary_all, reports_sql.TAG_SUMMARY_ALL),
     "engine_summary": (jobs.engine_summary, reports_sql.ENGINE_SUMMARY),
     "engine_summary_all": (jobs.engine_summary_all, reports_sql.ENGINE_SUMMARY_ALL),

@@ -23,10 +23,10 @@ def _write_file(df, path):
 
 
 def _split(df, folder, table, parts, order):
-    """Write a table as several single Parquet files, in the given arrival order."""
+    """Write a table as a folder of Parquet files, in the given arrival order."""
     numbered = df.withColumn("_part", (F.abs(F.xxhash64(*df.columns)) % parts).cast("int"))
     for i in order:
-        _write_file(numbered.filter(F.col("_part") == i).drop("_part"), f"{folder}/{table}-{i:03d}.parquet")
+        _write_file(numbered.filter(F.col("_part") == i).drop("_part"), f"{folder}/{table}.parquet/{i:03d}.parquet")
 
 
 def _rows(df):
@@ -58,7 +58,7 @@ def test_misestimate_stream_drops_repeated_nodes_across_batches(spark, scratch_d
     source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
     _split(nodes, source, "plan_nodes", 3, [2, 0])
     # a second report of some nodes, arriving in a later file
-    _write_file(nodes.filter(F.col("node_id") % 7 == 0), f"{source}/plan_nodes-repeat.parquet")
+    _write_file(nodes.filter(F.col("node_id") % 7 == 0), f"{source}/plan_nodes.parquet/repeat.parquet")
     stream = leaderboard.record_stream(spark, source, "plan_nodes", nodes.schema, max_files=1)
     misestimates.start_misestimate_stream(spark, stream, state).awaitTermination()
     _split(nodes, source, "plan_nodes", 3, [1])
@@ -97,3 +97,14 @@ def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scra
     assert _rows(incremental.ranked_fact(spark, root)) == _rows(expected)
     log = incremental.commit_log(spark, root)
     assert log[0][1] and (full_every > len(log) or any(full for _, full in log[1:]))
+
+
+def test_streams_read_tables_of_part_files_and_ignore_similar_names(spark, scratch_dir):
+    records = tables.proof_records(spark, sample("sf0.001"))
+    records.repartition(5).write.parquet(f"{scratch_dir}/in/proof_records.parquet")
+    records.limit(50).write.parquet(f"{scratch_dir}/in/proof_records_old.parquet")
+    stream = leaderboard.record_stream(spark, f"{scratch_dir}/in", "proof_records", records.schema, max_files=2)
+    leaderboard.start_leaderboard_stream(spark, stream, f"{scratch_dir}/state").awaitTermination()
+    found = leaderboard.current_leaderboard(spark, f"{scratch_dir}/state")
+    expected = leaderboard.rank_totals(leaderboard.leaderboard_totals(records))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
