@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchmart import tables, warehouse
+from benchmart.functions import slug
 from benchmart.operators import estimates, model, ranking, reports, reshape, workloads
 from benchmart.plans import text as plan_text
 from benchmart.session import shared_folder
@@ -91,23 +92,26 @@ def result_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return sources.validate_result_files(tables.result_files(spark, folder))
 
 
-def _warehouse(spark: SparkSession, folder: str, staged: DataFrame, with_ranks: bool = True) -> warehouse.Warehouse:
+def _warehouse(spark: SparkSession, folder: str) -> warehouse.Warehouse:
     return warehouse.build_warehouse(
-        spark, staged, tables.engine_roster(spark, folder), tables.articles(spark, folder), with_ranks=with_ranks
+        spark,
+        tables.proof_records(spark, folder),
+        tables.engine_roster(spark, folder),
+        tables.articles(spark, folder),
+        with_ranks=False,
     )
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the warehouse rules for the tables the staged records would build."""
-    staged = tables.proof_records(spark, folder)
-    return warehouse.integrity_audit(_warehouse(spark, folder, staged, with_ranks=False))
+    return warehouse.integrity_audit(_warehouse(spark, folder))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse from staged records and publish it if the audit is clean."""
-    wh = _warehouse(spark, folder, tables.proof_records(spark, folder))
+    wh = _warehouse(spark, folder)
     dest = state_folder(spark, "warehouse_refresh", folder)
-    return warehouse.refresh_warehouse(spark, wh, dest)
+    return warehouse.refresh_warehouse(spark, wh, dest, ranks=ranking.rank_bucketed(wh.fact_proof))
 
 
 def results_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +232,10 @@ def engine_tag_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def theorem_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure of one test across engines and versions, with its description."""
-    return reports.theorem_detail(ranked_fact(spark, folder), dim_theorem(spark, folder), THEOREM)
+    # Ranks compare engines within one test, so only that test is ranked.
+    rows = fact(spark, folder).filter(slug("theorem") == THEOREM)
+    ranked = ranking.rank_writeback(rows, ranking.rank_bucketed(rows))
+    return reports.theorem_detail(ranked, dim_theorem(spark, folder), THEOREM)
 
 
 def theorem_plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,13 +332,17 @@ def theorem_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engine_tag_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """An engine's workload page: scorecard per test (from ``engine_tag_detail``)."""
-    return reshape.pivot_scorecard(reshape.numeric_values(engine_tag_detail(spark, folder)), ["theorem"])
+    """An engine's workload page: scorecard per test, from the engine's newest version."""
+    rows = reports.engine_tag_detail(
+        ranked_fact(spark, folder), dim_theorem(spark, folder), ENGINE, TAG, with_version=True
+    )
+    return reshape.pivot_scorecard(reshape.numeric_values(rows), ["theorem"])
 
 
 def engine_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """An engine page's scorecard per workload tag (from ``engine_summary``)."""
-    return reshape.pivot_scorecard(engine_summary(spark, folder), ["tag"])
+    """An engine page's scorecard per workload tag, from the engine's newest version."""
+    rows = reports.engine_summary(fact(spark, folder), COMPONENT, ENGINE, with_version=True)
+    return reshape.pivot_scorecard(rows, ["tag"])
 
 
 def medal_stars(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,15 +374,18 @@ def misestimate_decode(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.misestimate_decode(rows)
 
 
+def _tag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.histogram_of(reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG))
+
+
 def misestimate_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Estimation-error histograms of the OLAP workload, scaled to their tallest bucket."""
-    rows = reports.tag_detail(unranked_fact(spark, folder), COMPONENT, TAG)
-    return estimates.histogram_of(rows)
+    return estimates.in_bucket_order(_tag_histogram(spark, folder))
 
 
 def misestimate_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each estimation-error histogram's non-empty buckets, worst over-estimate first."""
-    return estimates.misestimate_digest(misestimate_histogram(spark, folder))
+    return estimates.misestimate_digest(_tag_histogram(spark, folder))
 
 
 def estimation_histograms_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,6 +393,11 @@ def estimation_histograms_all(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.estimation_histograms_all(unranked_fact(spark, folder))
 
 
+def page_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimation-error histograms of all workload, test and engine pages at once."""
+    return estimates.page_histograms(fact(spark, folder))
+
+
 def misestimate_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Measured plan nodes binned by how far the estimate missed, zeros included."""
     return estimates.misestimate_classify(tables.plan_nodes(spark, folder))
@@ -459,11 +478,15 @@ def misestimate_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_incremental_load(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
-    """Load result files in arrival batches (one per ``period`` of file time); return the ranked fact."""
+    """Load result files in arrival batches (one per ``period`` of file time); return the ranked fact.
+
+    The warehouse is published after each batch.
+    """
     files = tables.result_files(spark, folder)
     root = state_folder(spark, "results_incremental_load", tables.table_path(folder, "result_files"))
     arrival = F.date_trunc(period, "modified_at")
     periods = [r["p"] for r in files.select(arrival.alias("p")).distinct().orderBy("p").collect()]
     for start in periods:
         incremental.load_batch(spark, files.filter(arrival == F.lit(start)), root)
+        incremental.publish(spark, root, tables.engine_roster(spark, folder), tables.articles(spark, folder))
     return incremental.ranked_fact(spark, root)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the estimation-error jobs."""
 
-from benchmart.operators.model_sql import INTEGER_VALUE
+from benchmart.operators.model_sql import FACT_PROOF, INTEGER_VALUE
 from benchmart.operators.ranking_sql import RANK_WRITEBACK
 from benchmart.operators.reports_sql import TAG_DETAIL
 
@@ -52,6 +52,33 @@ ESTIMATION_HISTOGRAMS_ALL = _histogram(
     )
 )
 
+PAGE_HISTOGRAMS = f"""
+WITH fact AS (
+    SELECT lower(engine) AS engine, lower(tag) AS tag, lower(theorem) AS theorem, proof, component,
+           {INTEGER_VALUE.format(col='value')} AS value, coalesce(tag <> 'CONFIG', false) AS tagged
+    FROM ({FACT_PROOF}) WHERE starts_with(proof, 'Mis-estimate')
+),
+grouped AS (
+    SELECT 'engine_tag' AS grouping_name, engine, tag, NULL AS theorem, proof, value
+    FROM fact WHERE tagged AND component = 'PLAN'
+    UNION ALL
+    SELECT 'engine_theorem', engine, NULL, theorem, proof, value FROM fact
+    UNION ALL
+    SELECT 'engine_tag_theorem', engine, tag, theorem, proof, value FROM fact WHERE tagged
+),
+sums AS (
+    SELECT grouping_name, engine, tag, theorem, lower(string_split(proof, ' ')[2]) AS operation,
+           string_split(proof, ' ')[3] AS magnitude, CAST(sum(value) AS BIGINT) AS count
+    FROM grouped GROUP BY ALL
+)
+SELECT s.grouping_name AS "grouping", s.engine, s.tag, s.theorem, s.operation, s.magnitude,
+       CAST(b.ordinal AS INTEGER) AS ordinal, s.count,
+       s.count * 100.0 / nullif(max(s.count) OVER (
+           PARTITION BY s.grouping_name, s.engine, s.tag, s.theorem, s.operation), 0) AS height_pct
+FROM sums s JOIN {_BUCKETS.replace("AS buckets(", "AS b(")} ON b.magnitude = s.magnitude
+WHERE s.operation IN ('join', 'aggregate', 'sort', 'hash', 'scan')
+"""
+
 _CLASSIFIED = """
 WITH nodes AS (
     SELECT DISTINCT node_id, engine, engine_version, theorem, operation, estimated_rows, actual_rows

@@ -7,11 +7,10 @@ window partition holds one test's metric across engine versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchmart.functions import integer_value, rounded_tens
-from benchmart.operators.layout import broadcast_if_small, materialize
 
 RANK_KEYS = ["theorem", "engine", "engine_version", "proof"]
 
@@ -39,10 +38,9 @@ def value_buckets(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
     )
 
 
-# A (test, metric) group with more distinct buckets than this is ranked in
-# range slices rather than in one window partition.
-HOT_GROUP_BUCKETS = 2_000_000
 GROUP_KEYS = ["theorem", "proof"]
+# Slice of the NULL buckets, after every other.
+LAST_SLICE = 2**31 - 1
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
@@ -53,60 +51,36 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
     return condition
 
 
-def _sliced_dense_rank(distinct: DataFrame) -> DataFrame:
-    """Dense rank of distinct (theorem, proof, bucket) rows without a per-group partition.
+def value_slice(bucket: Column) -> Column:
+    """A number for each stretch of values, in their order: sign, digit count and first three digits."""
+    digits = F.abs(bucket).cast("decimal(21,0)").cast("string")
+    place = F.length(digits) * 1000 + F.rpad(F.substring(digits, 1, 3), 3, "0").cast("int")
+    return F.when(bucket.isNull(), F.lit(LAST_SLICE)).when(bucket < 0, -place).otherwise(place)
 
-    Rows are range-partitioned on (theorem, proof, bucket), so a huge group is
-    cut into ordered slices.  Each slice ranks its own buckets; a slice's
-    offset is the number of buckets of the same group in earlier slices (a
-    small table: groups times slices).  The sliced frame is materialised first
-    so that every use sees the same slices.
+
+def rank_buckets(buckets: DataFrame) -> DataFrame:
+    """Dense rank of each distinct bucket within its (theorem, proof), ascending, NULL last.
+
+    Every group is cut into slices of its values.  A slice ranks its own buckets, and the
+    number of buckets in the group's earlier slices is added, so no task holds a whole hot
+    group.  The slice depends on the value alone: a task that runs again finds the same one.
     """
-    order = F.col("bucket").asc_nulls_last()
-    slices = distinct.sparkSession.sparkContext.defaultParallelism * 4
-    ranged = materialize(
-        distinct.repartitionByRange(slices, *[F.col(k) for k in GROUP_KEYS], order).withColumn(
-            "slice", F.spark_partition_id()
-        )
-    )
-    local = ranged.withColumn(
-        "local_rank", F.dense_rank().over(Window.partitionBy(*GROUP_KEYS, "slice").orderBy(order))
-    )
-    sizes = ranged.groupBy(*GROUP_KEYS, "slice").agg(F.count(F.lit(1)).alias("n"))
+    sliced = buckets.withColumn("slice", value_slice(F.col("bucket")))
+    within = Window.partitionBy(*GROUP_KEYS, "slice").orderBy("bucket")
+    local = sliced.withColumn("place", F.dense_rank().over(within))
+    sizes = local.groupBy(*GROUP_KEYS, "slice").agg(F.max("place").alias("n"))
     earlier = Window.partitionBy(*GROUP_KEYS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *[F.col(k).alias(f"o_{k}") for k in GROUP_KEYS],
-        F.col("slice").alias("o_slice"),
+        *[F.col(k).alias(f"o_{k}") for k in [*GROUP_KEYS, "slice"]],
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
     )
     condition = _null_safe(local, offsets, GROUP_KEYS, "o_") & (local["slice"] == offsets["o_slice"])
     return local.join(offsets, condition).select(
-        *GROUP_KEYS, "bucket", (F.col("local_rank") + F.col("offset")).cast("bigint").alias("rank")
+        *buckets.columns, (F.col("place") + F.col("offset")).cast("bigint").alias("rank")
     )
 
 
-def rank_buckets(buckets: DataFrame, hot_group_buckets: int = HOT_GROUP_BUCKETS) -> DataFrame:
-    """Dense rank of each distinct bucket within its (theorem, proof), ascending, NULL last.
-
-    The largest group's count of distinct buckets is checked first.  Below
-    ``hot_group_buckets`` one window partition per group is cheap; above it the
-    group is ranked in range slices, so no task holds a whole hot group.
-    """
-    distinct = buckets.select(*GROUP_KEYS, "bucket").distinct()
-    largest = distinct.groupBy(*GROUP_KEYS).count().agg(F.max("count")).first()[0] or 0
-    if largest <= hot_group_buckets:
-        order = Window.partitionBy(*GROUP_KEYS).orderBy(F.col("bucket").asc_nulls_last())
-        return buckets.withColumn("rank", F.dense_rank().over(order).cast("bigint"))
-    ranks = _sliced_dense_rank(distinct).select(
-        *[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS], F.col("bucket").alias("g_bucket"), "rank"
-    )
-    condition = _null_safe(buckets, ranks, GROUP_KEYS + ["bucket"], "g_")
-    return buckets.join(ranks, condition).select(*buckets.columns, "rank")
-
-
-def ranked_values(
-    fact: DataFrame, rounding: str = "nearest", hot_group_buckets: int = HOT_GROUP_BUCKETS
-) -> DataFrame:
+def ranked_values(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
     """Distinct (test, engine version, metric, bucketed value) with its dense rank.
 
     Within each (theorem, proof) the bucketed value ranks ascending from 1;
@@ -114,41 +88,29 @@ def ranked_values(
     Ranks depend only on this distinct set, which is also what an incremental
     load keeps between batches.
     """
-    return rank_buckets(value_buckets(fact, rounding), hot_group_buckets)
+    return rank_buckets(value_buckets(fact, rounding))
 
 
-def rank_bucketed(
-    fact: DataFrame, rounding: str = "nearest", hot_group_buckets: int = HOT_GROUP_BUCKETS
-) -> DataFrame:
+def rank_bucketed(fact: DataFrame, rounding: str = "nearest") -> DataFrame:
     """Rank of each engine version per test and operation, on values rounded to tens.
 
     ``rounding='nearest'`` rounds halves to the even ten; ``'floor'`` rounds down.
     A version whose repeated results differ can hold several ranks.  No cut-off.
     """
-    return ranked_values(fact, rounding, hot_group_buckets).select(*RANK_KEYS, "rank").distinct()
-
+    return ranked_values(fact, rounding).select(*RANK_KEYS, "rank").distinct()
 
-# Rank tables up to this many keys are broadcast to the fact (about 100 bytes a row).
-BROADCAST_RANK_ROWS = 1_000_000
 
-
-def rank_writeback(fact: DataFrame, ranks: DataFrame, broadcast_rows: int = BROADCAST_RANK_ROWS) -> DataFrame:
+def rank_writeback(fact: DataFrame, ranks: DataFrame) -> DataFrame:
     """Every fact row with the best rank its (test, engine version, metric) earned.
 
     The rank lands on every row of that key whatever its tag, component or
     unit; NULL where none was earned.  Ranks are reduced to one row per key
-    before the join, so the fact keeps its row count.  The reduced table is
-    materialised and counted: up to ``broadcast_rows`` keys it is broadcast,
-    so the fact is never shuffled; beyond that both sides shuffle on the key.
+    before the join, so the fact keeps its row count.  Spark broadcasts the
+    reduced table where its measured size allows.
     """
     best = ranks.groupBy(*RANK_KEYS).agg(F.min("rank").alias("rank"))
     best = best.select(*[F.col(k).alias(f"r_{k}") for k in RANK_KEYS], "rank")
-    best = broadcast_if_small(best, broadcast_rows)
-    condition = None
-    for key in RANK_KEYS:
-        clause = fact[key].eqNullSafe(best[f"r_{key}"])
-        condition = clause if condition is None else condition & clause
-    return fact.join(best, condition, "left").select(*fact.columns, "rank")
+    return fact.join(best, _null_safe(fact, best, RANK_KEYS, "r_"), "left").select(*fact.columns, "rank")
 
 
 def points_leaderboard(fact: DataFrame, top: int = 5, rounding: str = "nearest") -> DataFrame:

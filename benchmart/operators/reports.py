@@ -94,6 +94,10 @@ def tag_summary_all(fact: DataFrame, component: str = "plan", engine: str = ALL_
     )
 
 
+# Shown where a report tells an engine's versions apart.
+VERSION = ["engine_version"]
+
+
 def _engine_summary_ranked(fact: DataFrame, component: str, descending: bool) -> DataFrame:
     rows = fact.filter(in_component(component))
     totals = _summary_totals(rows, ["engine", "engine_version", "tag", "proof", "unit"])
@@ -104,18 +108,22 @@ def _engine_summary_ranked(fact: DataFrame, component: str, descending: bool) ->
 
 
 def engine_summary(
-    fact: DataFrame, component: str = "plan", engine: str = "quillon", descending: bool = True
+    fact: DataFrame,
+    component: str = "plan",
+    engine: str = "quillon",
+    descending: bool = True,
+    with_version: bool = False,
 ) -> DataFrame:
     """One engine's totals per workload and metric, ranked against all engines.
 
     Ranks are dense over every engine version within (tag, metric), most rows
     first by default (``descending=False`` puts the fewest first).  Only then
     is the engine kept (by slug) and the metadata tag ``CONFIG`` dropped; one
-    row per version, though the version is not shown.
+    row per version, which ``with_version`` shows.
     """
     ranked = _engine_summary_ranked(fact, component, descending)
     return ranked.filter(slug("engine") == F.lit(engine)).select(
-        "tag", "proof", "value", "rank", "unit"
+        "tag", "proof", "value", "rank", "unit", *VERSION[:with_version]
     )
 
 
@@ -146,12 +154,16 @@ def _with_description(rows: DataFrame, theorems: DataFrame) -> DataFrame:
 
 
 def engine_tag_detail(
-    ranked_fact: DataFrame, theorems: DataFrame, engine: str = "quillon", tag: str = "olap"
+    ranked_fact: DataFrame,
+    theorems: DataFrame,
+    engine: str = "quillon",
+    tag: str = "olap",
+    with_version: bool = False,
 ) -> DataFrame:
     """Every measure of one engine (all versions) in one workload, any component."""
     rows = ranked_fact.filter((slug("engine") == F.lit(engine)) & tag_is(tag))
     return _with_description(rows, theorems).select(
-        "value", "unit", "proof", "description", "theorem", "rank"
+        "value", "unit", "proof", "description", "theorem", "rank", *VERSION[:with_version]
     )
 
 

@@ -54,6 +54,8 @@ SELECT tag, proof, value, rank, unit FROM ({_ENGINE_SUMMARY_RANKED})
 WHERE lower(engine) = 'quillon' AND tag IS NOT NULL AND tag <> 'CONFIG'
 """
 
+ENGINE_SUMMARY_VERSIONS = ENGINE_SUMMARY.replace("rank, unit FROM", "rank, unit, engine_version FROM", 1)
+
 ENGINE_SUMMARY_ALL = f"""
 SELECT lower(engine) AS engine_slug, tag, proof, value, rank, unit FROM ({_ENGINE_SUMMARY_RANKED})
 WHERE engine IS NOT NULL AND tag IS NOT NULL AND tag <> 'CONFIG'
@@ -70,6 +72,8 @@ FROM ({RANK_WRITEBACK}) r LEFT JOIN ({DIM_THEOREM}) d ON r.theorem IS NOT DISTIN
 WHERE lower(r.engine) = 'quillon' AND lower(r.tag) = 'olap'
 """
 
+ENGINE_TAG_VERSIONS = ENGINE_TAG_DETAIL.replace("r.rank\nFROM", "r.rank, r.engine_version\nFROM", 1)
+
 THEOREM_DETAIL = f"""
 SELECT r.value, r.unit, r.proof, d.description, r.engine, r.engine_version, r.rank
 FROM ({RANK_WRITEBACK}) r LEFT JOIN ({DIM_THEOREM}) d ON r.theorem IS NOT DISTINCT FROM d.theorem

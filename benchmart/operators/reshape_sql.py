@@ -3,8 +3,8 @@
 from benchmart.operators.model_sql import DIM_ENGINE, DIM_THEOREM
 from benchmart.operators.model_sql import INTEGER_VALUE
 from benchmart.operators.reports_sql import (
-    ENGINE_SUMMARY,
-    ENGINE_TAG_DETAIL,
+    ENGINE_SUMMARY_VERSIONS,
+    ENGINE_TAG_VERSIONS,
     PLAN_LEADERBOARD,
     TAG_DETAIL,
     TAG_SUMMARY,
@@ -27,9 +27,9 @@ GROUP BY p.place ORDER BY p.place
 """
 
 
-def _pivot(source: str, by: list[str], keep: list[str], versioned: bool = True) -> str:
-    version = "engine_version IS NOT NULL, coalesce(engine_version, ''), " if versioned else ""
-    order = f"({version}value IS NOT NULL, coalesce(value, 0), rank IS NOT NULL, coalesce(rank, 0))"
+def _pivot(source: str, by: list[str], keep: list[str]) -> str:
+    version = "engine_version IS NOT NULL, coalesce(engine_version, '')"
+    order = f"({version}, value IS NOT NULL, coalesce(value, 0), rank IS NOT NULL, coalesce(rank, 0))"
     cells = []
     for op in _OPS:
         cells.append(f"arg_max_null(value, {order}) FILTER (WHERE lower(proof) = '{op}') AS {op}_value")
@@ -60,8 +60,8 @@ def _numeric(source: str) -> str:
 
 TAG_TEST_SCORECARD = _pivot(TAG_DETAIL, ["engine", "theorem"], [])
 THEOREM_SCORECARD = _pivot(_numeric(THEOREM_DETAIL), ["engine"], [])
-ENGINE_TAG_SCORECARD = _pivot(_numeric(ENGINE_TAG_DETAIL), ["theorem"], [], versioned=False)
-ENGINE_SCORECARD = _pivot(ENGINE_SUMMARY, ["tag"], [], versioned=False)
+ENGINE_TAG_SCORECARD = _pivot(_numeric(ENGINE_TAG_VERSIONS), ["theorem"], [])
+ENGINE_SCORECARD = _pivot(ENGINE_SUMMARY_VERSIONS, ["tag"], [])
 
 MEDAL_STARS = f"""
 SELECT *, CAST(CASE WHEN rank BETWEEN 1 AND 3 THEN 4 - rank ELSE 0 END AS INTEGER) AS stars

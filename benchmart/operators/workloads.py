@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_ORDERS = 10
@@ -116,17 +116,18 @@ def workload_small_quantity(lineitem: DataFrame, part: DataFrame, brand: str = "
     """Yearly revenue lost if small-quantity lines of one brand's parts were dropped.
 
     A line is small when its quantity is below 20% of its part's mean
-    quantity.  The mean is aggregated per part first (one row per part), then
-    joined back to the part's lines.  Exactly one row; NULL when none qualify.
+    quantity.  Lines are summed per part and quantity first, so that a much
+    sold part is a few rows when its mean is taken.  Exactly one row; NULL
+    when none qualify.
     """
     parts = part.filter(F.col("p_brand") == brand).select("p_partkey")
     lines = lineitem.select("l_partkey", "l_quantity", "l_extendedprice").join(
         parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi"
     )
-    means = lines.groupBy(F.col("l_partkey").alias("m_partkey")).agg(
-        F.avg("l_quantity").alias("avg_q")
+    sums = lines.groupBy("l_partkey", "l_quantity").agg(
+        F.count("l_quantity").alias("n"), F.sum("l_extendedprice").alias("price")
     )
-    small = lines.join(means, lines["l_partkey"] == means["m_partkey"]).filter(
-        F.col("l_quantity") < F.lit(0.2) * F.col("avg_q")
-    )
-    return small.agg((F.sum("l_extendedprice") / 7.0).alias("avg_yearly"))
+    of_part = Window.partitionBy("l_partkey")
+    mean = F.sum(F.col("l_quantity") * F.col("n")).over(of_part) / F.sum("n").over(of_part)
+    small = sums.withColumn("mean", mean).filter(F.col("l_quantity") < F.lit(0.2) * F.col("mean"))
+    return small.agg((F.sum("price") / 7.0).alias("avg_yearly"))

@@ -114,8 +114,9 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 
 def _bind(header: Column, fields: Column, name: str) -> Column:
-    index = F.array_position(header, F.lit(name)).cast("int")
-    return F.when(index > 0, F.element_at(fields, index))
+    # NULL where the header lacks the column or a short record the field: Spark may evaluate
+    # this before short records are filtered out.
+    return F.get(fields, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
 def _provenance(path: Column) -> list[Column]:

@@ -6,7 +6,8 @@ State below one root folder:
 * ``ledger/batch=<b>``: the paths offered in batch ``b`` (each path loads once);
 * ``ranks/batch=<b>``: the ranked values of the (test, metric) groups batch
   ``b`` re-ranked, or, every ``FULL_EVERY`` batches, of all groups;
-* ``_commits``: an append-only log of committed batch ids, marking full ones.
+* ``_commits``: an append-only log of committed batch ids, marking full ones;
+* ``warehouse``: the published warehouse, one version per batch that passes the audit.
 
 A batch writes its three folders and then appends its id to the log; readers
 only see committed batches.  A run that stops before the append leaves
@@ -23,12 +24,13 @@ numeric reads skip plan texts.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmart import storage
+from benchmart import storage, warehouse
 from benchmart.operators.model import fact_rows, normalize_staging
 from benchmart.operators.ranking import RANK_KEYS, rank_buckets, rank_writeback, value_buckets
 from benchmart.sources.result_files import ingest_results
@@ -102,6 +104,31 @@ def ranked_fact(spark: SparkSession, root: str) -> DataFrame:
     return rank_writeback(fact, ranks)
 
 
+def publish(spark: SparkSession, root: str, roster: DataFrame, articles: DataFrame) -> bool:
+    """Publish the warehouse of all committed batches; whether the newest one is published.
+
+    It equals a full load of the same files, but is built from the staged records and the
+    stored ranks.  A batch that breaks a warehouse rule leaves the version before it current.
+    Calling this again, also after a stop between commit and publishing, catches up.
+    """
+    batches = committed_batches(spark, root)
+    if not batches:
+        return False
+    dest = warehouse_folder(root)
+    name = f"{batches[-1]:020d}"
+    if (warehouse.current_version(spark, dest) or "").startswith(name):
+        return True
+    wh = warehouse.build_warehouse(spark, staged_records(spark, root), roster, articles, with_ranks=False)
+    # A version carries its batch's number; the suffix keeps apart what a stopped run left.
+    version = f"{name}-{uuid.uuid4().hex[:8]}"
+    outcome = warehouse.refresh_warehouse(spark, wh, dest, version=version, ranks=current_ranks(spark, root))
+    return outcome.first()["written"]
+
+
+def warehouse_folder(root: str) -> str:
+    return f"{root}/warehouse"
+
+
 def _on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on (theorem, proof), NULL matching NULL."""
     k = keys.select(F.col("theorem").alias("k_theorem"), F.col("proof").alias("k_proof"))

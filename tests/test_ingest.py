@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from benchmart import tables
 from benchmart.sources.result_files import (
@@ -147,3 +148,12 @@ def test_empty_first_fields_and_very_many_quotes_are_parsed(spark):
     first, second = sorted(ingest_results(files).collect(), key=lambda r: r.engine or "")
     assert first.engine is None and first.proof_value == "10"
     assert second.theorem_description == '"' * 100_000
+
+
+def test_filters_on_staged_columns_pass_over_short_records(spark):
+    # Made-up result file with a record of four fields.
+    header = "engine,categories,tags,theorem,theorem_description,proof_name,proof_value,proof_unit\n"
+    text = header + "Alder,PLAN,OLAP,q1\nAlder,PLAN,OLAP,q1,Case one,Join,10,Rows\n"
+    files = spark.createDataFrame([("/r/1.0/u/a.csv", text)], "path string, content string")
+    staged = ingest_results(files)
+    assert staged.filter((F.col("proof_unit") == "Rows") & (F.col("proof_value") > "0")).count() == 1

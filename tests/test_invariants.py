@@ -9,9 +9,11 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from benchmart import jobs, tables
+from benchmart.functions import rounded_tens
 from benchmart.operators import model, model_sql, ranking, reports
 from benchmart.sources.result_files import STAGED_ORDER, ingest_results, read_result_tree
 from tests.compare import assert_matches
@@ -111,11 +113,37 @@ def test_no_window_runs_over_a_single_partition(spark):
 
 
 @pytest.mark.parametrize("sample_name", ["sf0.01", "odd"])
-def test_sliced_ranking_of_hot_groups_equals_the_window(spark, sample_name):
+def test_sliced_ranks_equal_one_window_per_group(spark, sample_name):
     fact = model.fact_rows(model.normalize_staging(tables.proof_records(spark, sample(sample_name))))
-    window = Counter(tuple(r) for r in ranking.rank_bucketed(fact).collect())
-    sliced = Counter(tuple(r) for r in ranking.rank_bucketed(fact, hot_group_buckets=0).collect())
-    assert sliced == window
+    order = Window.partitionBy("theorem", "proof").orderBy(F.col("bucket").asc_nulls_last())
+    window = ranking.value_buckets(fact).withColumn("rank", F.dense_rank().over(order))
+    window = window.select(*ranking.RANK_KEYS, "rank").distinct()
+    assert Counter(map(tuple, ranking.rank_bucketed(fact).collect())) == Counter(map(tuple, window.collect()))
+
+
+def test_value_slices_keep_the_order_of_values(spark):
+    values = [-(2**63), -12350, -12340, -1000, -990, -10, 0, 10, 90, 100, 990, 1000, 10990, 11000, 2**63 - 1]
+    rows = spark.createDataFrame([(v,) for v in values], "v bigint").select(rounded_tens("v").alias("v"))
+    slices = [r[0] for r in rows.orderBy("v").select(ranking.value_slice(F.col("v"))).collect()]
+    assert slices == sorted(slices) and len(set(slices)) > 10
+
+
+def test_ranked_fact_starts_no_job_before_its_rows_are_asked_for(spark):
+    fact = model.fact_rows(model.normalize_staging(tables.proof_records(spark, sample("sf0.001"))))
+    spark.sparkContext.setJobGroup("ranking", "building a ranked fact")
+    ranked = ranking.rank_writeback(fact, ranking.rank_bucketed(fact))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("ranking")
+    ranked.count()
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("ranking")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_one_scan_serves_measurements_and_small_quantities(spark):
+    folder = sample("sf0.001")
+    for job, table in [(jobs.node_measurements, "plan_nodes"), (jobs.workload_small_quantity, "lineitem")]:
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        column = {"plan_nodes": "node_id#", "lineitem": "l_partkey#"}[table]
+        assert sum(column in line for line in plan.splitlines() if "Relation [" in line) == 1, table
 
 
 def test_sliced_ranking_splits_one_hot_group(spark):
@@ -126,9 +154,8 @@ def test_sliced_ranking_splits_one_hot_group(spark):
         "engine", "engine_version", "submitter", "file_source", "components", "tags", "theorem",
         "theorem_description", "proof", "proof_value", "proof_unit"])
     fact = model.fact_rows(model.normalize_staging(staged))
-    got = {r["engine"]: r["rank"] for r in ranking.rank_bucketed(fact, hot_group_buckets=10).collect()}
+    got = {r["engine"]: r["rank"] for r in ranking.rank_bucketed(fact).collect()}
     assert got["z"] == 1501
     assert all(got[f"e{i}"] == (i % 1500) + 1 for i in range(3000))
-    slices = ranking.value_buckets(fact).select("bucket").distinct().repartitionByRange(
-        32, "bucket").select(F.spark_partition_id()).distinct().count()
-    assert slices > 1
+    slices = ranking.value_buckets(fact).select(ranking.value_slice(F.col("bucket"))).distinct().count()
+    assert slices > 100

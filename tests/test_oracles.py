@@ -64,6 +64,7 @@ CASES = {
     "misestimate_histogram": (jobs.misestimate_histogram, estimates_sql.MISESTIMATE_HISTOGRAM),
     "misestimate_digest": (jobs.misestimate_digest, estimates_sql.MISESTIMATE_DIGEST),
     "estimation_histograms_all": (jobs.estimation_histograms_all, estimates_sql.ESTIMATION_HISTOGRAMS_ALL),
+    "page_histograms": (jobs.page_histograms, estimates_sql.PAGE_HISTOGRAMS),
     "misestimate_classify": (jobs.misestimate_classify, estimates_sql.MISESTIMATE_CLASSIFY),
     "node_measurements": (jobs.node_measurements, estimates_sql.NODE_MEASUREMENTS),
     "plan_lines": (jobs.plan_lines, text_sql.PLAN_LINES),

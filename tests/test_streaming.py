@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
 import pytest
 from pyspark.sql import functions as F
 
-from benchmart import tables
+from benchmart import tables, warehouse
 from benchmart.operators import estimates, model, ranking, reports
 from benchmart.sources.result_files import ingest_results
 from benchmart.streaming import incremental, leaderboard, misestimates
@@ -99,6 +100,39 @@ def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scra
     assert log[0][1] and (full_every > len(log) or any(full for _, full in log[1:]))
 
 
+def _published(spark, folder):
+    """Rows of every table of a warehouse, whatever their order."""
+    held = warehouse.read_warehouse(spark, folder).tables()
+    return {name: _rows(df.select(*sorted(df.columns))) for name, df in held.items()}
+
+
+def test_each_clean_batch_publishes_what_a_full_load_builds_and_a_refused_one_nothing(spark, scratch_dir):
+    # Made-up result files; the third lacks an engine name, which no warehouse may hold.
+    header = "engine,categories,tags,theorem,theorem_description,proof_name,proof_value,proof_unit\n"
+    texts = [
+        'Alder,PLAN,"OLAP,Joins",q1,Case one,Join,30,Rows\nAlder,PLAN,OLAP,q2,Case two,Sort,5,Rows\n',
+        "Birch,PLAN,OLAP,q1,Case one,Join,10,Rows\n",
+        ",PLAN,OLAP,q1,Case one,Join,20,Rows\n",
+    ]
+    rows = [(f"/r/1.{i}/u/a.csv", header + text, datetime(2025, 1, i + 1)) for i, text in enumerate(texts)]
+    files = spark.createDataFrame(rows, "path string, content string, modified_at timestamp")
+    roster = spark.createDataFrame([("Cedar", "1.0")], "engine string, version string")
+    articles = spark.createDataFrame([], "publish_date date, title string, slug string")
+    root = f"{scratch_dir}/inc"
+    for n in (1, 2):
+        seen = files.filter(F.col("path") < f"/r/1.{n}")
+        incremental.load_batch(spark, seen, root)
+        assert incremental.publish(spark, root, roster, articles)
+        warehouse.load_results(spark, seen, roster, articles, f"{scratch_dir}/full{n}")
+        assert _published(spark, incremental.warehouse_folder(root)) == _published(spark, f"{scratch_dir}/full{n}")
+    version = warehouse.current_version(spark, incremental.warehouse_folder(root))
+    assert incremental.publish(spark, root, roster, articles)
+    assert warehouse.current_version(spark, incremental.warehouse_folder(root)) == version
+    incremental.load_batch(spark, files, root)
+    assert not incremental.publish(spark, root, roster, articles)
+    assert _published(spark, incremental.warehouse_folder(root)) == _published(spark, f"{scratch_dir}/full2")
+
+
 def test_streams_read_tables_of_part_files_and_ignore_similar_names(spark, scratch_dir):
     records = tables.proof_records(spark, sample("sf0.001"))
     records.repartition(5).write.parquet(f"{scratch_dir}/in/proof_records.parquet")
