@@ -1,18 +1,21 @@
-"""Token ids in a compact binary format, by an adaptive context-mixing coder.
+"""Token ids in a compact binary format, by an adaptive context-mixing range coder.
 
 The ids of neighbouring documents form a frame, and every ``BLOCK`` ids of it a block.  A
 block starts with an empty model and ends with nothing owed, and carries a checksum, so it
 can be read alone.  For each id the model asks what followed the last two ids, the last id,
-and what came last, mixes how often each of these guesses was right lately, and codes
-whether the best guess holds.  Otherwise it codes how many binary digits the id has, and
-stores the digits below the first as they are; frequent tokens have small ids.
+and what came last, and mixes how often each of these guesses was right lately into one
+chance that the best guess holds.  The rest of the coder's range is dealt out by how many
+binary digits recent ids had; the digits themselves are coded evenly.  Frequent tokens have
+small ids.  The model computes in whole numbers, so every machine reads what another wrote.
 
 The blocks of a frame are coded side by side, one array element each.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -32,190 +35,197 @@ BLOCK = 1024
 END = 2
 #: Bytes of text in a frame; a longer document has a frame of its own.
 FRAME_BYTES = 8 << 20
+#: Encoded words that a worker remembers, and their greatest length; only speed depends on these.
+REMEMBERED_WORDS, LONG_WORD = 500_000, 100
 
-SLOTS = 2048  # places for the followers of one or two ids
-DIGITS = 5  # binary decisions that name one of up to 32 lengths
+SLOTS = 1024  # places for the followers of one or two ids
 #: Guesses of a history: after two ids, after one, and the last id again.
 ORDERS = 3
+#: Classes of ids: an id plus one has 1 to 17 binary digits.
+SIZES = 17
+LARGEST = (1 << SIZES) - 2
+
+#: Chances in 16 bits and their log-odds in 1/256, from the logistic function.
+_ODDS = np.arange(-2047, 2048)
+CHANCE = np.clip(np.round(65536 / (1 + np.exp(-_ODDS / 256))), 64, 64512).astype(np.int32)
+_P = (np.arange(4096) + 0.5) / 4096
+LOG_ODDS = np.clip(np.round(256 * np.log(_P / (1 - _P))), -2047, 2047).astype(np.int32)
+#: Shares of 2**15 that the sizes move towards when one occurs; every size keeps at least 64.
+SHARES = np.arange(SIZES + 1) * 64 + (np.arange(SIZES + 1) > np.arange(SIZES)[:, None]) * (32768 - SIZES * 64)
+SHARES = SHARES.astype(np.int32)
 
 
 class _Model:
-    """Adaptive probabilities of many blocks at once; the same steps encode and decode."""
+    """What the ids so far say about the next one, for many blocks at once."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.follower = np.full((2, lanes, SLOTS), -1, np.int32)
-        self.trust = np.full((ORDERS, lanes, 8), -1.0, np.float32)  # log-odds by recent luck
-        self.luck = np.zeros((ORDERS, lanes), np.int64)
-        self.weight = np.full((ORDERS, lanes), 0.6, np.float32)
-        self.length = np.full((lanes, 32, 1 << DIGITS), 2048, np.int32)
-        self.last = np.zeros((2, lanes), np.int64)
-        self.last_length = np.zeros(lanes, np.int64)
+        self.lane = np.arange(lanes, dtype=np.int32)
+        self.followers = np.full((2, lanes * SLOTS), -1, np.int32)
+        self.trust = np.full(ORDERS * lanes * 8, 16384, np.int32)  # by the luck of the last three tries
+        self.try_of = (np.arange(ORDERS * lanes, dtype=np.int32) * 8).reshape(ORDERS, lanes)
+        self.luck = np.zeros((ORDERS, lanes), np.int32)
+        self.weight = np.full((ORDERS, lanes), 40000, np.int32)
+        self.shares = np.tile((np.arange(SIZES + 1) * (32768 // SIZES)).astype(np.int32), (lanes, 1))
+        self.shares[:, -1] = 32768
+        self.one, self.two = np.zeros((2, lanes), np.int32)
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
-        """The id to expect and the chance, of 4096, that it comes."""
-        one, two = self.last
-        self.slot = np.stack([(one * 40503 + two * 30011 + (two >> 3)) % SLOTS, one * 40503 % SLOTS])
-        said = np.stack([self.follower[0, self.lane, self.slot[0]], self.follower[1, self.lane, self.slot[1]], one])
-        best = np.where(said[0] >= 0, said[0], np.where(said[1] >= 0, said[1], said[2]))
-        self.said, self.best = said, best
-        trust = self.trust[np.arange(ORDERS)[:, None], self.lane, self.luck]
-        self.inputs = np.where(said == best, trust, -0.5)
-        self.chance = 1 / (1 + np.exp(-np.clip((self.inputs * self.weight).sum(0), -7, 7)))
-        return best, np.clip((self.chance * 4096).astype(np.int64), 32, 4064)
-
-    def learn(self, ids: np.ndarray, on: np.ndarray) -> None:
-        hit = ids == self.best
-        error = np.where(on, hit - self.chance, 0).astype(np.float32)
-        self.weight += 0.02 * error * self.inputs
+        """The id to expect and the chance, of 65536, that it comes."""
+        base, one = self.lane * SLOTS, self.one
+        self.slots = base + ((one * 40503 + self.two * 30011) >> 3 & SLOTS - 1), base + (one * 40503 >> 3 & SLOTS - 1)
+        said = np.stack([self.followers[0][self.slots[0]], self.followers[1][self.slots[1]], one])
+        self.best = np.where(said[0] >= 0, said[0], np.where(said[1] >= 0, said[1], one))
+        self.said, self.state = said, self.try_of + self.luck
+        self.now = self.trust[self.state]
+        self.inputs = np.where(said == self.best, LOG_ODDS[self.now >> 4], -128)
+        odds = (self.inputs * (self.weight >> 8)).sum(0, dtype=np.int32) >> 8
+        self.chance = CHANCE[np.clip(odds, -2047, 2047) + 2047]
+        return self.best, self.chance
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray, size: np.ndarray) -> None:
+        self.weight += self.inputs * (hit * 65535 - self.chance) >> 14
+        np.clip(self.weight, 0, 1 << 18, out=self.weight)
         right = self.said == ids
-        orders = np.arange(ORDERS)[:, None]
-        trust = self.trust[orders, self.lane, self.luck]
-        self.trust[orders, self.lane, self.luck] = trust + np.where(on, 0.2, 0) * (right - 1 / (1 + np.exp(-trust)))
-        self.luck = np.where(on, (self.luck * 2 + right) & 7, self.luck)
-        lanes = self.lane[on]
-        for k in (0, 1):
-            self.follower[k, lanes, self.slot[k][on]] = ids[on]
-        self.last = np.where(on, np.stack([ids, self.last[0]]), self.last)
-
-
-class _Writer:
-    """A binary range coder for each block."""
-
-    def __init__(self, lanes: int, room: int):
-        self.low, self.high = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFF, np.uint64)
-        self.out, self.size = np.zeros((lanes, room), np.uint8), np.zeros(lanes, np.int64)
-
-    def bit(self, bit: np.ndarray, chance: np.ndarray, on: np.ndarray) -> np.ndarray:
-        middle = self.low + ((self.high - self.low) >> np.uint64(12)) * chance.astype(np.uint64)
-        self.high = np.where(on & bit, middle, self.high)
-        self.low = np.where(on & ~bit, middle + np.uint64(1), self.low)
-        while len(open_lanes := np.flatnonzero((self.low ^ self.high) < 1 << 24)):
-            self.out[open_lanes, self.size[open_lanes]] = self.high[open_lanes] >> np.uint64(24)
-            self.size[open_lanes] += 1
-            self.low[open_lanes] = (self.low[open_lanes] << np.uint64(8)) & np.uint64(0xFFFFFFFF)
-            self.high[open_lanes] = ((self.high[open_lanes] << np.uint64(8)) & np.uint64(0xFFFFFFFF)) | np.uint64(255)
-        return bit
-
-    def finished(self) -> list[bytes]:
-        return [self.out[k, :n].tobytes() + int(self.high[k]).to_bytes(4, "big") for k, n in enumerate(self.size)]
-
-
-class _Reader:
-    """The coder's other half: it finds the bits that were written."""
-
-    def __init__(self, parts: list[bytes]):
-        lanes, width = len(parts), max(map(len, parts)) + 8
-        self.data = np.zeros((lanes, width), np.uint8)
-        for k, part in enumerate(parts):
-            self.data[k, : len(part)] = np.frombuffer(part, np.uint8)
-        self.low, self.high = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFF, np.uint64)
-        self.code = self.data[:, :4].copy().view(">u4").ravel().astype(np.uint64)
-        self.place = np.full(lanes, 4)
-
-    def bit(self, _: np.ndarray | None, chance: np.ndarray, on: np.ndarray) -> np.ndarray:
-        middle = self.low + ((self.high - self.low) >> np.uint64(12)) * chance.astype(np.uint64)
-        bit = self.code <= middle
-        self.high = np.where(on & bit, middle, self.high)
-        self.low = np.where(on & ~bit, middle + np.uint64(1), self.low)
-        while len(open_lanes := np.flatnonzero((self.low ^ self.high) < 1 << 24)):
-            for name, fill in (("low", 0), ("high", 255), ("code", self.data[open_lanes, self.place[open_lanes]])):
-                old = getattr(self, name)
-                old[open_lanes] = ((old[open_lanes] << np.uint64(8)) & np.uint64(0xFFFFFFFF)) | np.asarray(fill, np.uint64)
-            self.place[open_lanes] += 1
-        return bit
-
-
-def _run(coder: _Writer | _Reader, sizes: np.ndarray, ids: np.ndarray | None, lengths: np.ndarray | None, digits: "_Digits | None"):
-    """Code one id of every block at a time; yields the ids with the blocks that still have one."""
-    model = _Model(len(sizes))
-    for k in range(int(sizes.max(initial=0))):
-        on = k < sizes
-        best, chance = model.guess()
-        known = None if ids is None else ids[:, k]
-        hit = coder.bit(None if known is None else known == best, chance, on)
-        miss = on & ~hit
-        node = np.ones(len(sizes), np.int64)
-        if miss.any():
-            for level in reversed(range(DIGITS)):
-                where = (model.lane, model.last_length, node)
-                chance = model.length[where]
-                bit = coder.bit(None if known is None else (lengths[:, k] >> level & 1).astype(bool), chance, miss)
-                model.length[where] = np.where(miss, chance + ((np.where(bit, 4064, 32) - chance) >> 4), chance)
-                node = node * 2 + bit
-            length = node - (1 << DIGITS)
-            model.last_length = np.where(miss, length, model.last_length)
-        if known is None:
-            known = np.where(hit, best, digits.take(length, miss) if miss.any() else 0)
-        model.learn(known, on)
-        yield known, miss
-
-
-class _Digits:
-    """Reads the plain digits of ids: for each block a string of bits, lowest digit first."""
-
-    def __init__(self, parts: list[bytes]):
-        self.data = np.zeros((len(parts), max(map(len, parts)) + 8), np.uint8)
-        for k, part in enumerate(parts):
-            self.data[k, : len(part)] = np.frombuffer(part, np.uint8)
-        self.place, self.lane = np.zeros(len(parts), np.int64), np.arange(len(parts))
-
-    def take(self, length: np.ndarray, on: np.ndarray) -> np.ndarray:
-        count = np.where(on, np.maximum(length - 1, 0), 0)
-        value = np.zeros(len(count), np.int64)
-        for k in range(5):
-            value |= self.data[self.lane, (self.place >> 3) + k].astype(np.int64) << (8 * k)
-        value = (value >> (self.place & 7)) & ((1 << count) - 1)
-        self.place += count
-        return np.where(length > 0, value | (1 << np.maximum(length - 1, 0)), 0)
+        self.trust[self.state] = self.now + ((right * np.int32(65535) - self.now) >> 4)
+        self.luck = (self.luck * 2 + right) & 7
+        self.followers[0][self.slots[0]] = self.followers[1][self.slots[1]] = ids
+        self.shares += (SHARES[size] - self.shares) >> 5
+        self.two, self.one = self.one, ids
+
+
+class _Range:
+    """The stretch of 64-bit numbers that stands for the ids so far, for each block."""
+
+    def __init__(self, lanes: int):
+        self.low, self.span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
+
+    def narrow(self, unit: np.ndarray, start: np.ndarray, width: np.ndarray | int) -> None:
+        self.low += unit * start.astype(np.uint64)
+        self.span = unit * np.asarray(width, np.uint64)
+
+    def settled(self) -> Iterator[np.ndarray]:
+        """Shift out leading 16 bits until every span is wide again; yields the blocks concerned."""
+        while True:
+            fixed = (self.low ^ (self.low + self.span)) < np.uint64(1 << 48)
+            lanes = np.flatnonzero(fixed | (self.span < np.uint64(1 << 32)))
+            if not len(lanes):
+                return
+            low = self.low[lanes]
+            # A narrow span across a border of leading bits ends at that border.
+            span = np.where(fixed[lanes], self.span[lanes], -low & np.uint64(0xFFFFFFFF))
+            yield lanes
+            self.low[lanes], self.span[lanes] = low << np.uint64(16), span << np.uint64(16)
+
+
+def _blocks(total: int) -> tuple[int, int]:
+    """Number of blocks of a frame and the ids that each of them codes; the last is filled up with zeros."""
+    return -(-total // BLOCK), min(total, BLOCK)
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """A frame: the number of ids, then each block's sizes and checksum, then the blocks."""
-    count = -(-len(ids) // BLOCK)
-    if not count:
-        return struct.pack("<I", 0)
-    grid = np.zeros(count * BLOCK, np.int64)
-    grid[: len(ids)] = ids
-    grid = grid.reshape(count, BLOCK)
-    sizes = np.minimum(len(ids) - np.arange(count) * BLOCK, BLOCK)
-    lengths = np.ceil(np.log2(grid + 1)).astype(np.int64)
-    writer = _Writer(count, BLOCK * 5 + 16)
-    missed = np.zeros(grid.shape, bool)
-    for k, (_, miss) in enumerate(_run(writer, sizes, grid, lengths, None)):
-        missed[:, k] = miss
+    """A frame: the number of ids, then each block's size and checksum, then the blocks."""
+    if ids.max(initial=0) > LARGEST:
+        raise ValueError(f"ids above {LARGEST} are not supported")
+    lanes, steps = _blocks(len(ids))
+    grid = np.zeros((lanes, steps), np.int32)
+    grid.ravel()[: len(ids)] = ids
+    columns = np.ascontiguousarray(grid.T)
+    sizes = (np.frexp((columns + 1).astype(np.float64))[1] - 1).astype(np.int32)
+    model, coder = _Model(lanes), _Range(lanes)
+    out, length = np.zeros((lanes, 2 * steps + 8), ">u2"), np.zeros(lanes, np.int64)
+    for known, size in zip(columns, sizes):
+        best, chance = model.guess()
+        hit = known == best
+        rest = 65536 - chance
+        start = chance + (rest * model.shares[model.lane, size].astype(np.int64) >> 15)
+        end = chance + (rest * model.shares[model.lane, size + 1].astype(np.int64) >> 15)
+        coder.narrow(coder.span >> np.uint64(16), np.where(hit, 0, start), np.where(hit, chance, end - start))
+        digits = np.where(hit, 0, size)
+        coder.narrow(coder.span >> digits.astype(np.uint64), np.where(hit, 0, known + 1 - (1 << size)), 1)
+        for some in coder.settled():
+            out[some, length[some]] = coder.low[some] >> np.uint64(48)
+            length[some] += 1
+        model.learn(known, hit, size)
+    last = (coder.low + np.uint64(0xFFFFFFFF)) >> np.uint64(32)
     heads, bodies = [], []
-    weights = np.arange(24)
-    for k, coded in enumerate(writer.finished()):
-        own, size = grid[k][missed[k]], np.maximum(lengths[k][missed[k]] - 1, 0)
-        bits = ((own[:, None] >> weights) & 1).astype(np.uint8)[weights < size[:, None]]
-        plain = np.packbits(bits, bitorder="little").tobytes()
-        check = zlib.crc32(grid[k, : sizes[k]].astype("<u4").tobytes())
-        heads.append(struct.pack("<III", len(coded), len(plain), check))
-        bodies.append(coded + plain)
+    for k in range(lanes):
+        bodies.append(out[k, : length[k]].tobytes() + int(last[k]).to_bytes(4, "big"))
+        heads.append(struct.pack("<II", len(bodies[k]), zlib.crc32(grid[k].astype("<u4").tobytes())))
     return struct.pack("<I", len(ids)) + b"".join(heads) + b"".join(bodies)
 
 
 def decompress(frame: bytes) -> np.ndarray:
     """The ids of a frame; raises ValueError where a block's checksum does not match."""
     (total,) = struct.unpack_from("<I", frame)
-    count = -(-total // BLOCK)
-    if not count:
-        return np.zeros(0, np.int64)
-    heads = [struct.unpack_from("<III", frame, 4 + 12 * k) for k in range(count)]
-    place, coded, plain = 4 + 12 * count, [], []
-    for a, b, _ in heads:
-        coded.append(frame[place : place + a])
-        plain.append(frame[place + a : place + a + b])
-        place += a + b
-    sizes = np.minimum(total - np.arange(count) * BLOCK, BLOCK)
-    grid = np.zeros((count, BLOCK), np.int64)
-    for k, (ids, _) in enumerate(_run(_Reader(coded), sizes, None, None, _Digits(plain))):
-        grid[:, k] = ids
-    for k, (_, _, check) in enumerate(heads):
-        if zlib.crc32(grid[k, : sizes[k]].astype("<u4").tobytes()) != check:
+    lanes, steps = _blocks(total)
+    heads = np.frombuffer(frame, "<u4", 2 * lanes, 4).reshape(lanes, 2).astype(np.int64)
+    ends = 4 + 8 * lanes + np.cumsum(heads[:, 0])
+    data = np.zeros((lanes, 2 * steps + 16), ">u2")
+    for k, (end, size) in enumerate(zip(ends, heads[:, 0])):
+        data[k, : size // 2] = np.frombuffer(frame, ">u2", size // 2, end - size)
+    data = data.astype(np.uint64)
+    model, coder = _Model(lanes), _Range(lanes)
+    code = (data[:, :4] << np.array([48, 32, 16, 0], np.uint64)).sum(1, dtype=np.uint64)
+    place, columns = np.full(lanes, 4), np.zeros((steps, lanes), np.int32)
+    for k in range(steps):
+        best, chance = model.guess()
+        unit = coder.span >> np.uint64(16)
+        value = np.minimum((code - coder.low) // unit, np.uint64(65535)).astype(np.int32)
+        hit = value < chance
+        bounds = chance[:, None] + ((65536 - chance)[:, None] * model.shares.astype(np.int64) >> 15)
+        size = np.clip((bounds <= value[:, None]).sum(1, dtype=np.int32) - 1, 0, SIZES - 1)
+        start, end = bounds[model.lane, size], bounds[model.lane, size + 1]
+        coder.narrow(unit, np.where(hit, 0, start), np.where(hit, chance, end - start))
+        digits = np.where(hit, 0, size)
+        unit = np.maximum(coder.span >> digits.astype(np.uint64), np.uint64(1))
+        rest = np.minimum((code - coder.low) // unit, ((1 << digits) - 1).astype(np.uint64)).astype(np.int32)
+        coder.narrow(unit, rest, 1)
+        for some in coder.settled():
+            code[some] = (code[some] << np.uint64(16)) | data[some, np.minimum(place[some], data.shape[1] - 1)]
+            place[some] += 1
+        ids = np.where(hit, best, (1 << size) - 1 + rest).astype(np.int32)
+        columns[k] = ids
+        model.learn(ids, hit, np.where(hit, np.frexp((ids + 1).astype(np.float64))[1] - 1, size))
+    grid = np.ascontiguousarray(columns.T)
+    for k, check in enumerate(heads[:, 1]):
+        if zlib.crc32(grid[k].astype("<u4").tobytes()) != check:
             raise ValueError(f"block {k} is damaged")
-    return grid.ravel()[:total]
+    return grid.ravel()[:total].astype(np.int64)
+
+
+class WordwiseEncoder:
+    """The tokenizers library, asked once for each different word.
+
+    Byte-level tokenizers always split before a single space between two other characters,
+    so a text's ids are those of its words, each with the space before it.
+    """
+
+    at_space = re.compile(r" (?<=\S )(?=\S)").split
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        before = spec.get("pre_tokenizer") or {}
+        strips = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens") or [])
+        if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec.get("normalizer") or strips:
+            raise ValueError("only byte-level tokenizers without normalisation or added spaces are supported")
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        first, *others = self.at_space(text)
+        words = [first, *[" " + word for word in others]]
+        new = list({word for word in words if word not in self.known})
+        found = self.library.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
+        ids = np.frombuffer(b"".join([self.known[word] for word in words]), "<u4")
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        return ids
 
 
 def written(documents: DataFrame, definition: str) -> DataFrame:
@@ -229,17 +239,12 @@ def written(documents: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
+        encoder = WordwiseEncoder(shared.value)
         part, frame = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text", FRAME_BYTES):
-                ids, sizes = [], []
-                for k in range(0, rows.num_rows, 64):
-                    texts = [t or "" for t in rows.column("text").slice(k, 64).to_pylist()]
-                    for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                        own = np.array([*found.ids, END], np.uint32)
-                        ids.append(own)
-                        sizes.append(len(own))
+                ids = [np.append(encoder.encode(t or ""), np.uint32(END)) for t in rows.column("text").to_pylist()]
+                sizes = [len(own) for own in ids]
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part], pa.int32()),
                     "frame": pa.array([frame], pa.int32()),
