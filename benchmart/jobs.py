@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from benchmart import tables, warehouse
 from benchmart.functions import slug
-from benchmart.operators import estimates, model, ranking, reports, reshape, workloads
+from benchmart.operators import estimates, model, ranking, reports, reshape, submissions, workloads
 from benchmart.plans import text as plan_text
 from benchmart.session import shared_folder
 from benchmart.sources import result_files as sources
@@ -182,6 +182,16 @@ def submission_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.submission_conflicts(staging(spark, folder))
 
 
+def current_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of each engine version's newest submission per test, so repeats don't inflate totals."""
+    return submissions.current_results(staging(spark, folder))
+
+
+def version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows processed per engine version against the version before, to find planner regressions."""
+    return submissions.version_changes(staging(spark, folder))
+
+
 def engine_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per engine version, the planner tests it has results for and the ones it lacks."""
     return ranking.engine_coverage(fact(spark, folder))
@@ -426,6 +436,11 @@ def plan_token_profile(spark: SparkSession, folder: str) -> DataFrame:
     return plan_text.plan_token_profile(plan_lines(spark, folder))
 
 
+def operator_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators and join or grouping methods of all submitted plans, with their row counts."""
+    return plan_text.operator_usage(plan_lines(spark, folder))
+
+
 # Workloads
 
 

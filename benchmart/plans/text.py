@@ -26,6 +26,9 @@ OPERATORS = [
     "=", "!=", "<=", ">=", "<", ">", "*", "-", "+", "AND", "OR", "NOT", "DISTINCT FROM", "CAST",
 ]
 FUNCTIONS = ["SUM", "COUNT", "AVG", "MIN", "MAX", "PARTIALCOUNT", "PARTIALSUM", "EXTRACT"]
+# Operators that a node text starts with; joins are named further inside.
+LEADING_OPERATORS = ["TABLE SCAN", "TABLE SEEK", "SORT", "GROUP BY", "AGGREGATE", "PROJECT", "FILTER"]
+METHODS = ["HASH", "LOOP", "MERGE", "CROSS", "SORT"]
 # Runs of box-drawing characters (U+2500 to U+257F) that draw the plan tree.
 BOX_DRAWING = r"[\u2500-\u257F]+"
 
@@ -103,3 +106,39 @@ def plan_token_profile(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("engine", F.col("t.token_class").alias("token_class"), F.col("t.token").alias("token")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
+
+
+def _row_count(first: int):
+    """Ten characters of the estimate columns as a number, or NULL if they hold anything else."""
+    digits = F.trim(F.substring("estimates", first, ESTIMATE_WIDTH // 2))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits).try_cast("bigint")
+
+
+def operator_usage(lines: DataFrame) -> DataFrame:
+    """Plan nodes per engine version, test, operator and method, with their row counts.
+
+    The node text follows the spaces and tree lines that its line starts with.  Joins and
+    groupings have a method where one is named before the condition (the word ``ON``).
+    """
+    node = F.regexp_replace("body", r"^[ ─-╿]+", "")
+    nodes = lines.filter(~F.col("is_header")).withColumn("node", node).filter(F.col("node") != "")
+    leading = F.regexp_extract("node", f"^{_alternation(LEADING_OPERATORS)}", 0)
+    operator = (
+        F.when(leading != "", leading).when(F.col("node").rlike(_alternation(["JOIN"])), "JOIN").otherwise("OTHER")
+    )
+    before_condition = F.regexp_replace("node", f"(?s){_alternation(['ON'])}.*", "")
+    method = F.nullif(F.regexp_extract(before_condition, _alternation(METHODS), 0), F.lit(""))
+    named = nodes.withColumn("operator", operator).select(
+        "engine",
+        "engine_version",
+        "theorem",
+        "operator",
+        F.when(F.col("operator").isin("JOIN", "GROUP BY"), method).alias("method"),
+        _row_count(1).alias("estimated"),
+        _row_count(1 + ESTIMATE_WIDTH // 2).alias("actual"),
+    )
+    return named.groupBy("engine", "engine_version", "theorem", "operator", "method").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.sum("estimated").alias("estimated_rows"),
+        F.sum("actual").alias("actual_rows"),
+    )

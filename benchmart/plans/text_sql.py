@@ -17,3 +17,29 @@ SELECT file_source, engine, engine_version, theorem, CAST(i - 1 AS INTEGER) AS l
             ELSE substring(lines[i], 21) END AS body
 FROM numbered
 """
+
+OPERATOR_USAGE = rf"""
+WITH lines AS ({PLAN_LINES}),
+nodes AS (
+    SELECT *, regexp_replace(body, '^[ \x{{2500}}-\x{{257F}}]+', '') AS node FROM lines WHERE NOT is_header
+),
+named AS (
+    SELECT *,
+        coalesce(
+            nullif(regexp_extract(node, '^(TABLE SCAN|TABLE SEEK|SORT|GROUP BY|AGGREGATE|PROJECT|FILTER)([^A-Za-z0-9_]|$)', 1), ''),
+            CASE WHEN regexp_matches(node, '(^|[^A-Za-z0-9_])JOIN([^A-Za-z0-9_]|$)') THEN 'JOIN' ELSE 'OTHER' END
+        ) AS operator,
+        regexp_replace(node, '(^|[^A-Za-z0-9_])ON([^A-Za-z0-9_].*|$)', '\1', 's') AS before_condition
+    FROM nodes WHERE node <> ''
+)
+SELECT engine, engine_version, theorem, operator,
+       CASE WHEN operator IN ('JOIN', 'GROUP BY') THEN
+           nullif(regexp_extract(before_condition, '(^|[^A-Za-z0-9_])(HASH|LOOP|MERGE|CROSS|SORT)([^A-Za-z0-9_]|$)', 2), '')
+       END AS method,
+       count(*) AS nodes,
+       CAST(sum(CASE WHEN regexp_full_match(substring(estimates, 1, 10), ' *[0-9]+ *')
+                THEN CAST(trim(substring(estimates, 1, 10)) AS BIGINT) END) AS BIGINT) AS estimated_rows,
+       CAST(sum(CASE WHEN regexp_full_match(substring(estimates, 11, 10), ' *[0-9]+ *')
+                THEN CAST(trim(substring(estimates, 11, 10)) AS BIGINT) END) AS BIGINT) AS actual_rows
+FROM named GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from benchmart import jobs, warehouse_sql
-from benchmart.operators import estimates_sql, model_sql, ranking_sql, reports_sql, reshape_sql, workloads_sql
+from benchmart.operators import estimates_sql, model_sql, ranking_sql, reports_sql, reshape_sql, submissions_sql, workloads_sql
 from benchmart.plans import text_sql
 from benchmart.sources import result_files
 
@@ -36,6 +36,8 @@ CASES = {
     "rank_writeback": (jobs.rank_writeback, ranking_sql.RANK_WRITEBACK),
     "points_leaderboard": (jobs.points_leaderboard, ranking_sql.POINTS_LEADERBOARD),
     "submission_conflicts": (jobs.submission_conflicts, ranking_sql.SUBMISSION_CONFLICTS),
+    "current_results": (jobs.current_results, submissions_sql.CURRENT_RESULTS),
+    "version_changes": (jobs.version_changes, submissions_sql.VERSION_CHANGES),
     "engine_coverage": (jobs.engine_coverage, ranking_sql.ENGINE_COVERAGE),
     "plan_leaderboard": (jobs.plan_leaderboard, reports_sql.PLAN_LEADERBOARD),
     "tag_summary": (jobs.tag_summary, reports_sql.TAG_SUMMARY),
@@ -68,6 +70,7 @@ CASES = {
     "misestimate_classify": (jobs.misestimate_classify, estimates_sql.MISESTIMATE_CLASSIFY),
     "node_measurements": (jobs.node_measurements, estimates_sql.NODE_MEASUREMENTS),
     "plan_lines": (jobs.plan_lines, text_sql.PLAN_LINES),
+    "operator_usage": (jobs.operator_usage, text_sql.OPERATOR_USAGE),
     "fragment_cardinality": (jobs.fragment_cardinality, workloads_sql.FRAGMENT_CARDINALITY),
     "workload_top_revenue": (jobs.workload_top_revenue, workloads_sql.WORKLOAD_TOP_REVENUE),
     "workload_small_quantity": (jobs.workload_small_quantity, workloads_sql.WORKLOAD_SMALL_QUANTITY),
