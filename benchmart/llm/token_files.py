@@ -19,6 +19,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -228,6 +229,10 @@ class WordwiseEncoder:
         return ids
 
 
+#: The encoder of a definition, built once in each worker.
+encoder_for = lru_cache(maxsize=1)(WordwiseEncoder)
+
+
 def written(documents: DataFrame, definition: str) -> DataFrame:
     """Write the ids of all documents, in ascending order of ``doc_id``, as a table of frames.
 
@@ -239,7 +244,7 @@ def written(documents: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordwiseEncoder(shared.value)
+        encoder = encoder_for(shared.value)
         part, frame = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text", FRAME_BYTES):
