@@ -229,8 +229,10 @@ class WordwiseEncoder:
         return ids
 
 
-#: The encoder of a definition, built once in each worker.
-encoder_for = lru_cache(maxsize=1)(WordwiseEncoder)
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> WordwiseEncoder:
+    """The encoder of a definition, built once in each worker."""
+    return WordwiseEncoder(definition)
 
 
 def written(documents: DataFrame, definition: str) -> DataFrame:
