@@ -41,9 +41,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
 )
+#: From a private key's first line to its last.  A key that is cut off goes to the end of its
+#: base64 lines.  Repeats are possessive, so long keys need no deep recursion.
+_KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""(?:[\s>#"']|\\++[rn])++"""
+_KEY_HEADERS = rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+)*+"
+_KEY_SHORT_LINES = r"""(?:(?:\r?\n|\\++n)[ \t>#"']*+[A-Za-z0-9+/=]++(?=[ \t\r]*+(?:[\n\\"']|$))){0,2}"""
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_NAME}(?:(?:(?!-----)[\s\S])*+-----END {_KEY_NAME}"
+    rf"|{_KEY_HEADERS}(?:(?:{_KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)++{_KEY_SHORT_LINES})?)"
+)
 #: Further formats with a fixed beginning.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
