@@ -6,7 +6,9 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
 
 from benchmart.llm import components, language_model, near_duplicates, quotations
 
@@ -49,6 +51,34 @@ def test_near_duplicate_groups_equal_all_comparisons(spark):
     assert {r.doc_id for r in left.collect()} == {None, *expected.values()}
 
 
+def test_near_copies_within_a_family_of_similar_pages(spark):
+    # Made-up pages: one template with an own ending each, which makes most of them a little too different.
+    generator = random.Random(6)
+    template, number = [f"t{k}" for k in range(150)], 2000
+    endings = [[f"e{k}x{j}" for j in range(22)] for k in range(number)]
+    for k in range(1, number, 9):
+        shared = generator.randrange(2, 7)
+        endings[k][:shared] = endings[generator.randrange(k)][:shared]
+    holders = defaultdict(list)
+    for k, ending in enumerate(endings):
+        words = template + ending
+        for shingle in {tuple(words[j : j + 5]) for j in range(len(words) - 4)}:
+            holders[shingle].append(k)
+    everywhere = sum(len(own) == number for own in holders.values())
+    common = np.full((number, number), everywhere)
+    for own in holders.values():
+        if 1 < len(own) < number:
+            common[np.ix_(own, own)] += 1
+    total = len(template) + 22 - 4
+    expected = list(range(number))
+    for a, b in zip(*np.nonzero(np.triu(100 * common >= 80 * (2 * total - common), 1))):
+        low, high = sorted((expected[a], expected[b]))
+        expected = [low if g == high else g for g in expected]
+    assert 100 < number - len(set(expected)) < 300
+    documents = spark.createDataFrame([(k, " ".join(template + e)) for k, e in enumerate(endings)], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.groups(documents).collect()} == dict(enumerate(expected))
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.groups(documents).count() == 0
