@@ -19,6 +19,25 @@ from benchmart.llm.batches import BREAKS, Words, binary, map_slices, windows
 #: Least Dice coefficient of a match, in percent.
 DICE_PERCENT = 80
 
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT '
+    "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL "
+    "THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+    "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_CC_KINDS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
 #: Names and texts of licences and of the usual notices that name one.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -52,10 +71,55 @@ TEMPLATES = (
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
         "version.",
     ),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *[
+        (name, f"This work is licensed under the GNU {kind}General Public License, version {version}.")
+        for name, kind, version in (
+            ("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"),
+        )
+    ],
+    *[
+        (
+            name,
+            f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind}General "
+            f"Public License as published by the Free Software Foundation{comma} either version {version} of the License, or (at your "
+            "option) any later version.",
+        )
+        for name, work, mark, kind, comma, version in (
+            ("GPL-2.0", "program", ";", "", ";", "2"), ("LGPL-2.1", "library", ";", "Lesser ", ";", "2.1"),
+            ("LGPL-3.0", "program", ":", "Lesser ", ",", "3"), ("AGPL-3.0", "program", ":", "Affero ", ",", "3"),
+        )
+    ],
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    (
+        "BSD-3-Clause",
+        f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        f"products derived from this software without specific prior written permission. {_BSD_DISCLAIMER}",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, "
+        "sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[
+        (f"CC-{short}-{version}", text)
+        for short, long in _CC_KINDS
+        for version, area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+        for text in (
+            f"This work is licensed under a Creative Commons {long} {version} {area} License.",
+            f"Licensed under CC {short} {version}.",
+        )
+    ],
+    ("CC0-1.0", "Licensed under CC0 1.0."),
 )
 
 
