@@ -1,6 +1,7 @@
 """Licence scans: parts of texts compared with licence templates by their word pairs.
 
-A text is compared as a whole, by paragraph and by line.  Words are runs of letters and
+A text is compared as a whole, by paragraph, by line, and by runs of a template's length that hold its
+word pairs; where matches overlap, the closest one counts.  Words are runs of letters and
 digits, in lower case for A to Z.  The Dice coefficient of two sets of word pairs cannot
 reach the bound if one set is much larger, so sizes rule out most templates; and only texts
 that hold some template's word pair are looked at closely.
@@ -131,6 +132,7 @@ class Matcher:
         words = Words([text.encode() for _, text in templates], BREAKS, lower=True)
         self.names = [name for name, _ in templates]
         self.pairs = [np.unique(windows(words.hash[a:b], 2)) for a, b in zip(words.first[:-1], words.first[1:])]
+        self.lengths = np.diff(words.first).tolist()
         self.all_pairs = np.unique(np.concatenate(self.pairs))
 
     def best(self, pairs: np.ndarray) -> tuple[float, str] | None:
@@ -153,14 +155,35 @@ class Matcher:
         at = np.searchsorted(self.all_pairs, pairs)
         at[at == len(self.all_pairs)] = 0
         hit = np.flatnonzero(self.all_pairs[at] == pairs)
-        found: list[dict[str, float]] = [{} for _ in texts]
+        matches = list(self._runs(words, pairs, hit))
         for k in np.unique(np.searchsorted(words.first, hit, side="right") - 1):
             for first, end in self._parts(words, int(k), texts[k] or b"", hit):
                 match = self.best(np.unique(pairs[first : end - 1]))
-                if match and match[0] > found[k].get(match[1], 0):
-                    found[k][match[1]] = match[0]
+                if match:
+                    matches.append((*match, first, end))
+        found: list[dict[str, float]] = [{} for _ in texts]
+        taken = np.zeros(len(words.start), bool)
+        for dice, name, first, end in sorted(matches, key=lambda m: (-m[0], m[2] - m[3])):
+            if not taken[first:end].any():
+                taken[first:end] = True
+                own = found[int(np.searchsorted(words.first, first, side="right")) - 1]
+                own[name] = max(dice, own.get(name, 0))
         return found
 
+    def _runs(self, words: Words, pairs: np.ndarray, hit: np.ndarray) -> Iterator[tuple[float, str, int, int]]:
+        """Matches among runs of each template's length: coefficient, name, first word and end."""
+        for name, own, length in zip(self.names, self.pairs, self.lengths):
+            at = np.minimum(np.searchsorted(own, pairs[hit]), len(own) - 1)
+            places = hit[own[at] == pairs[hit]]
+            held = np.searchsorted(places, places + length - 1) - np.arange(len(places))
+            # A run with fewer of the template's pairs cannot reach the bound.
+            for first in places[(200 - self.percent) * held >= self.percent * len(own)].tolist():
+                end = min(first + length, int(words.first[np.searchsorted(words.first, first, side="right")]))
+                run = np.unique(pairs[first : end - 1])
+                common, total = len(np.intersect1d(own, run, assume_unique=True)), len(own) + len(run)
+                if 200 * common >= self.percent * total:
+                    yield 2 * common / total, name, first, end
+
     @staticmethod
     def _parts(words: Words, text: int, data: bytes, hit: np.ndarray) -> Iterator[tuple[int, int]]:
         """First and last word of the whole text, its paragraphs and its lines, where they hold a template's pair."""
