@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from benchmart.llm import (
+    centroid_clusters,
     decontamination,
     language_model,
     licenses,
@@ -19,6 +20,7 @@ from benchmart.llm import (
     secret_scan,
     token_counts,
     token_files,
+    vector_codes,
 )
 from benchmart.tables import read_table
 
@@ -71,3 +73,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model trained on the corpus itself."""
     return language_model.scored(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding."""
+    return centroid_clusters.clustered(read_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed code of every embedding."""
+    return vector_codes.compressed(read_table(spark, folder, "embeddings"))

@@ -9,11 +9,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from benchmart.session import shared_folder
 from benchmart.storage import filesystem
 
 
+#: A stored table up to this size may be sent to every executor.
+BROADCAST_BYTES = 8 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once as Parquet and return a frame that reads them."""
     spark = df.sparkSession
@@ -32,3 +37,8 @@ def stored_bytes(df: DataFrame) -> int:
         hpath, fs = filesystem(spark, file)
         total += fs.getFileStatus(hpath).getLen()
     return total
+
+
+def small(table: DataFrame) -> DataFrame:
+    """A stored table as one side of a join: broadcast if it is small, else left to a shuffle."""
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
