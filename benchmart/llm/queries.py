@@ -15,6 +15,7 @@ from benchmart.llm import (
     language_model,
     licenses,
     near_duplicates,
+    personal_data,
     quality,
     rank_array_bpe,
     secret_scan,
@@ -83,3 +84,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Compressed code of every embedding."""
     return vector_codes.compressed(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    return personal_data.report(read_table(spark, folder, "documents"))
