@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmart import tables, warehouse
+from benchmart import site, tables, warehouse
 from benchmart.functions import slug
 from benchmart.operators import estimates, model, ranking, reports, reshape, submissions, workloads
 from benchmart.plans import text as plan_text
@@ -375,6 +375,20 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.feature_matrix(tables.engine_features(spark, folder))
 
 
+# The site
+
+
+def site_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one document per page of the report site; return how many rows each page shows per dataset."""
+    documents = site.page_documents(
+        tables.proof_records(spark, folder),
+        tables.articles(spark, folder),
+        tables.engine_ratings(spark, folder),
+        tables.engine_features(spark, folder),
+    )
+    return site.dataset_sizes(site.publish_site(spark, documents, state_folder(spark, "site_export", folder)))
+
+
 # Estimation errors
 
 

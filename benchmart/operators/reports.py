@@ -148,7 +148,8 @@ def tag_detail(ranked_fact: DataFrame, component: str = "plan", tag: str = "olap
     )
 
 
-def _with_description(rows: DataFrame, theorems: DataFrame) -> DataFrame:
+def with_description(rows: DataFrame, theorems: DataFrame) -> DataFrame:
+    """Rows with the ``description`` of their test."""
     described = theorems.select(F.col("theorem").alias("d_theorem"), "description")
     return rows.join(described, rows["theorem"].eqNullSafe(described["d_theorem"]), "left")
 
@@ -162,7 +163,7 @@ def engine_tag_detail(
 ) -> DataFrame:
     """Every measure of one engine (all versions) in one workload, any component."""
     rows = ranked_fact.filter((slug("engine") == F.lit(engine)) & tag_is(tag))
-    return _with_description(rows, theorems).select(
+    return with_description(rows, theorems).select(
         "value", "unit", "proof", "description", "theorem", "rank", *VERSION[:with_version]
     )
 
@@ -170,7 +171,7 @@ def engine_tag_detail(
 def theorem_detail(ranked_fact: DataFrame, theorems: DataFrame, theorem: str = "tpch-q03") -> DataFrame:
     """Every measure of one test across engines and versions, with its description."""
     rows = ranked_fact.filter(slug("theorem") == F.lit(theorem))
-    return _with_description(rows, theorems).select(
+    return with_description(rows, theorems).select(
         "value", "unit", "proof", "description", "engine", "engine_version", "rank"
     )
 

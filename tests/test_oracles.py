@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from benchmart import jobs, warehouse_sql
+from benchmart import jobs, site_sql, warehouse_sql
 from benchmart.operators import estimates_sql, model_sql, ranking_sql, reports_sql, reshape_sql, submissions_sql, workloads_sql
 from benchmart.plans import text_sql
 from benchmart.sources import result_files
@@ -29,6 +29,7 @@ CASES = {
     "article_title": (jobs.article_title, reports_sql.ARTICLE_TITLE),
     "tier_ratings": (jobs.tier_ratings, reports_sql.TIER_RATINGS),
     "reportable_theorems": (jobs.reportable_theorems, reports_sql.REPORTABLE_THEOREMS),
+    "site_export": (jobs.site_export, site_sql.SITE_EXPORT),
     "tier_board": (jobs.tier_board, reshape_sql.TIER_BOARD),
     "feature_matrix": (jobs.feature_matrix, reshape_sql.FEATURE_MATRIX),
     "fact_proof": (jobs.fact_proof, model_sql.FACT_PROOF),
