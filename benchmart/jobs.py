@@ -60,7 +60,7 @@ def unranked_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Version of the on-disk state layout; a new layout starts from fresh state.
-STATE_FORMAT = 1
+STATE_FORMAT = 2
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:

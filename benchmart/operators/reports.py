@@ -48,6 +48,16 @@ def plan_leaderboard(fact: DataFrame) -> DataFrame:
     return ranked.orderBy(F.col("operation").asc_nulls_last(), F.col("rank").asc_nulls_last())
 
 
+def fact_totals(fact: DataFrame) -> DataFrame:
+    """The fact with the values of all tests added up, for reports that only add up values.
+
+    ``plan_leaderboard`` and the workload and engine summaries give the same on these few rows as
+    on the fact.  Totals of several loads can simply be appended to each other.
+    """
+    keys = ["tag", "component", "engine", "engine_version", "proof", "unit"]
+    return fact.groupBy(*keys).agg(F.sum(integer_value("value")).cast("string").alias("value"))
+
+
 def _summary_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(integer_value("value")).alias("value"))
 

@@ -6,10 +6,12 @@ State below one root folder:
 * ``ledger/batch=<b>``: the paths offered in batch ``b`` (each path loads once);
 * ``ranks/batch=<b>``: the ranked values of the (test, metric) groups batch
   ``b`` re-ranked, or, every ``FULL_EVERY`` batches, of all groups;
+* ``names/batch=<b>``, ``keys/batch=<b>``, ``totals/batch=<b>``: the batch's dimension names,
+  its fact's key counts and its values added up over tests, all small next to the records;
 * ``_commits``: an append-only log of committed batch ids, marking full ones;
 * ``warehouse``: the published warehouse, one version per batch that passes the audit.
 
-A batch writes its three folders and then appends its id to the log; readers
+A batch writes its folders and then appends its id to the log; readers
 only see committed batches.  A run that stops before the append leaves
 folders nobody reads, and the next run loads those files again under a new
 id, so nothing is lost or counted twice.  Only the (test, metric) ranking
@@ -19,6 +21,10 @@ records.  A group's current ranks come from the newest batch that holds the
 group, reading back no further than the last full batch, so both writes and
 reads per batch stay bounded.  Staged records are partitioned by unit, so
 numeric reads skip plan texts.
+
+Publishing a batch reads the batch's own records, the small tables of all batches, and those
+buckets of the fact whose ranks may have changed; every other bucket is shared with the version
+before.  The audit adds up the key counts of all batches, so it equals one over the whole fact.
 """
 
 from __future__ import annotations
@@ -31,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchmart import storage, warehouse
+from benchmart.operators import model, reports
 from benchmart.operators.model import fact_rows, normalize_staging
 from benchmart.operators.ranking import RANK_KEYS, rank_buckets, rank_writeback, value_buckets
 from benchmart.sources.result_files import ingest_results
@@ -47,6 +54,9 @@ STAGED_SCHEMA = (
 RANKS_SCHEMA = (
     "theorem string, engine string, engine_version string, proof string, bucket decimal(21,0), rank bigint"
 )
+NAMES_SCHEMA = "kind string, name string, detail string"
+KEYS_SCHEMA = "dim string, key bigint, n bigint"
+TOTALS_SCHEMA = "tag string, component string, engine string, engine_version string, proof string, unit string, value string"
 RANKS_SCHEMA_COLUMNS = [*RANK_KEYS, "bucket", "rank"]
 
 
@@ -104,25 +114,76 @@ def ranked_fact(spark: SparkSession, root: str) -> DataFrame:
     return rank_writeback(fact, ranks)
 
 
+def fact_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All committed values added up over tests: the leaderboard and the summaries need only these."""
+    return _committed(spark, root, "totals", TOTALS_SCHEMA, committed_batches(spark, root))
+
+
+def _dimension_names(staged: DataFrame) -> DataFrame:
+    """Everything that the dimensions take from normalised records, without repeats."""
+    none = F.lit(None).cast("string")
+
+    def names(rows: DataFrame, kind: str, name: str, detail: str | None = None) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), (F.col(detail) if detail else none).alias("detail"))
+
+    return (
+        names(model.tag_dimension(staged), "tag", "tag")
+        .unionByName(names(model.theorem_dimension(staged), "theorem", "theorem", "description"))
+        .unionByName(names(model.proof_dimension(staged), "proof", "proof"))
+        .unionByName(names(staged.select("engine", "engine_version").distinct(), "engine", "engine", "engine_version"))
+    )
+
+
+def _warehouse_tables(spark: SparkSession, names: DataFrame, fact: DataFrame, roster: DataFrame, articles: DataFrame) -> warehouse.Warehouse:
+    """The dimensions of all batches, with the given fact rows."""
+
+    def of(kind: str, name: str, detail: str = "detail") -> DataFrame:
+        return names.filter(F.col("kind") == kind).select(F.col("name").alias(name), F.col("detail").alias(detail))
+
+    return warehouse.Warehouse(
+        component=model.component_dimension(spark),
+        tag=model.tag_dimension(of("tag", "tags")),
+        theorem=model.theorem_dimension(of("theorem", "theorem", "theorem_description")),
+        proof=model.proof_dimension(of("proof", "proof")),
+        engine=model.engine_dimension(of("engine", "engine", "engine_version"), roster),
+        fact_proof=fact,
+        fact_blog=articles.select("publish_date", "title", "slug"),
+    )
+
+
+def audit(spark: SparkSession, root: str, roster: DataFrame, articles: DataFrame) -> DataFrame:
+    """The integrity audit of all committed batches, from their names and key counts alone."""
+    batches = committed_batches(spark, root)
+    names = _committed(spark, root, "names", NAMES_SCHEMA, batches)
+    keys = _committed(spark, root, "keys", KEYS_SCHEMA, batches).groupBy("dim", "key").agg(F.sum("n").alias("n"))
+    return warehouse.integrity_audit(_warehouse_tables(spark, names, keys, roster, articles), used=keys)
+
+
 def publish(spark: SparkSession, root: str, roster: DataFrame, articles: DataFrame) -> bool:
     """Publish the warehouse of all committed batches; whether the newest one is published.
 
-    It equals a full load of the same files, but is built from the staged records and the
-    stored ranks.  A batch that breaks a warehouse rule leaves the version before it current.
+    It equals a full load of the same files, but only buckets of the fact that the new batches
+    change are written.  A batch that breaks a warehouse rule leaves the version before it current.
     Calling this again, also after a stop between commit and publishing, catches up.
     """
     batches = committed_batches(spark, root)
     if not batches:
         return False
     dest = warehouse_folder(root)
-    name = f"{batches[-1]:020d}"
-    if (warehouse.current_version(spark, dest) or "").startswith(name):
+    before = warehouse.current_version(spark, dest)
+    new = [batch for batch in batches if before is None or batch > int(before.split("-")[0])]
+    if not new:
         return True
-    wh = warehouse.build_warehouse(spark, staged_records(spark, root), roster, articles, with_ranks=False)
-    # A version carries its batch's number; the suffix keeps apart what a stopped run left.
-    version = f"{name}-{uuid.uuid4().hex[:8]}"
-    outcome = warehouse.refresh_warehouse(spark, wh, dest, version=version, ranks=current_ranks(spark, root))
-    return outcome.first()["written"]
+    if audit(spark, root, roster, articles).agg(F.sum("violations")).first()[0]:
+        return False
+    fact = fact_rows(normalize_staging(_committed(spark, root, "staged", STAGED_SCHEMA, new)))
+    names = _committed(spark, root, "names", NAMES_SCHEMA, batches)
+    wh = _warehouse_tables(spark, names, model.with_keys(fact), roster, articles)
+    touched = value_buckets(fact).select("theorem", "proof").distinct()
+    # A version carries its newest batch's number; the suffix keeps apart what a stopped run left.
+    version = f"{new[-1]:020d}-{uuid.uuid4().hex[:8]}"
+    warehouse.publish_changes(spark, wh, dest, version, current_ranks(spark, root), touched)
+    return True
 
 
 def warehouse_folder(root: str) -> str:
@@ -170,8 +231,12 @@ def _stage_batch(
     staged.write.mode("overwrite").partitionBy("proof_unit").parquet(staged_path)
     new_files.select("path").write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
 
-    new_records = spark.read.parquet(staged_path)
-    new_buckets = value_buckets(fact_rows(normalize_staging(new_records)))
+    new_records = normalize_staging(spark.read.parquet(staged_path))
+    new_fact = fact_rows(new_records)
+    _dimension_names(new_records).write.mode("overwrite").parquet(f"{root}/names/batch={batch}")
+    warehouse.fact_key_counts(model.with_keys(new_fact)).write.mode("overwrite").parquet(f"{root}/keys/batch={batch}")
+    reports.fact_totals(new_fact).write.mode("overwrite").parquet(f"{root}/totals/batch={batch}")
+    new_buckets = value_buckets(new_fact)
     touched = new_buckets.select("theorem", "proof").distinct()
     previous = current_ranks(spark, root, log)
     kept = _on_keys(previous, touched, "left_semi").select(*RANK_KEYS, "bucket")

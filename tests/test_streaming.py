@@ -133,6 +133,36 @@ def test_each_clean_batch_publishes_what_a_full_load_builds_and_a_refused_one_no
     assert _published(spark, incremental.warehouse_folder(root)) == _published(spark, f"{scratch_dir}/full2")
 
 
+def test_a_small_batch_shares_most_of_the_fact_and_reports_read_only_totals(spark, scratch_dir):
+    folder = sample("sf0.01")
+    # Engine names are never null in a clean load, and only known components may occur.
+    files = tables.result_files(spark, folder)
+    staged = ingest_results(files)
+    dirty = staged.filter(
+        F.col("engine").isNull() | F.col("theorem").isNull() | F.col("proof").isNull() | F.col("theorem_description").isNull()
+        | F.exists(F.split("components", ","), lambda c: ~c.isin("PLAN", "EE", "SE"))
+    )
+    clean = files.join(dirty.select(F.col("file_source").alias("path")).distinct(), "path", "left_anti")
+    paths = sorted(row.path for row in clean.select("path").collect())
+    roster, articles = tables.engine_roster(spark, folder), tables.articles(spark, folder)
+    root = f"{scratch_dir}/inc"
+    dest = incremental.warehouse_folder(root)
+    sizes = []
+    for some in (paths[:-2], paths[-2:-1], paths[-1:]):
+        incremental.load_batch(spark, clean.filter(F.col("path").isin(some)), root)
+        assert incremental.publish(spark, root, roster, articles)
+        version = warehouse.current_version(spark, dest)
+        sizes.append(spark.read.parquet(f"{dest}/fact_buckets/loaded={version}").count())
+    warehouse.load_results(spark, clean.filter(F.col("path").isin(paths)), roster, articles, f"{scratch_dir}/full")
+    whole = warehouse.read_warehouse(spark, f"{scratch_dir}/full")
+    assert _published(spark, dest) == _published(spark, f"{scratch_dir}/full")
+    assert max(sizes[1:]) < sizes[0] / 4
+    assert _rows(incremental.audit(spark, root, roster, articles)) == _rows(warehouse.integrity_audit(whole))
+    totals = incremental.fact_totals(spark, root)
+    for report in (reports.plan_leaderboard, reports.tag_summary, reports.tag_summary_all, reports.engine_summary, reports.engine_summary_all):
+        assert _rows(report(totals)) == _rows(report(whole.fact_proof))
+
+
 def test_streams_read_tables_of_part_files_and_ignore_similar_names(spark, scratch_dir):
     records = tables.proof_records(spark, sample("sf0.001"))
     records.repartition(5).write.parquet(f"{scratch_dir}/in/proof_records.parquet")
