@@ -1,35 +1,80 @@
 """Conversations in reply order, from messages that quote each other.
 
-Lines of a message that begin with ``>`` are quotes, one level for each mark.  A quoted line
-belongs to the message of the same conversation that first wrote it, found by a hash of its
-normalised text.  A message replies to the latest message that it quotes directly.  Quotes
-are then left out of the texts.
+Lines of a message that begin with ``>`` are quotes, one level for each mark.  Neighbouring lines
+of one level are a passage, however they are wrapped.  A quoted passage belongs to the latest
+earlier message of the conversation that wrote it, found by a hash of its normalised text; if no
+message wrote it as a whole, its longest sentence or line that one did write decides.  A message
+replies to the latest message that it quotes directly.  Quotes are then left out of the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchmart.llm.storage import stored
 
 MARKS = r"^(?: {0,3}>)+"
+#: Turns per slice of a conversation, so that no task looks through all writers of a frequent line.
+SLICE = 1024
+
+# Characters that no text needs: they hold passages apart, and levels from texts.
+_PASSAGE, _LEVEL = "\x01", "\x02"
 
 
 def _lines() -> Column:
-    """The lines of ``text`` as structs of level, text and hash; blank lines have no hash."""
+    """The lines of ``text`` as structs of level and content."""
 
     def parsed(line: Column) -> Column:
         marks = F.regexp_extract(line, MARKS, 0)
-        content = F.regexp_replace(line, MARKS + " ?", "")
-        plain = F.trim(F.regexp_replace(F.lower(content), r"\s+", " "))
-        return F.struct(
-            F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-            content.alias("content"),
-            F.when(plain != "", F.md5(plain)).alias("hash"),
-        )
+        return F.struct(F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("content"))
+
+    plain = F.translate(F.coalesce("text", F.lit("")), f"{_PASSAGE}{_LEVEL}", "  ")
+    return F.transform(F.split(plain, "\r?\n", -1), parsed)
+
+
+def _normalised(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _pieces(passage: Column) -> Column:
+    """The passage, its lines and its sentences as length and hash, without repeats."""
+    sentences = F.split(F.regexp_replace(passage, r"\s+", " "), r"(?<=[.!?]) ", -1)
+    texts = F.array_distinct(F.transform(F.concat(F.array(passage), F.split(passage, "\n", -1), sentences), _normalised))
+    return F.transform(F.filter(texts, lambda t: t != ""), lambda t: F.struct(F.length(t).alias("size"), F.xxhash64(t).alias("hash")))
+
 
-    return F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), parsed)
+def _passages() -> Column:
+    """Runs of neighbouring ``lines`` of one level, without blank lines: level, hash of the whole, and pieces."""
+
+    def marked(line: Column, k: Column) -> Column:
+        before = F.get("lines", k - 1)
+        goes_on = (before.level == line.level) & (F.trim(before.content) != "")
+        return F.concat(F.when(goes_on, "\n").otherwise(F.concat(F.lit(_PASSAGE), line.level, F.lit(_LEVEL))), line.content)
+
+    runs = F.split(F.array_join(F.transform("lines", marked), ""), _PASSAGE, -1)
+    texts = F.transform(runs, lambda run: F.struct(F.substring_index(run, _LEVEL, 1).alias("level"), F.substring_index(run, _LEVEL, -1).alias("text")))
+    return F.transform(
+        F.filter(texts, lambda p: _normalised(p.text) != ""),
+        lambda p: F.struct(p.level.cast("int").alias("level"), F.xxhash64(_normalised(p.text)).alias("passage"), _pieces(p.text).alias("pieces")),
+    )
+
+
+def _with_writers(quotes: DataFrame, writes: DataFrame) -> DataFrame:
+    """Pieces of quotes with ``written``, the latest earlier turn that wrote the piece.
+
+    Conversations are cut into slices of turns.  A slice finds its own latest writers, and the
+    latest of all earlier slices is added.
+    """
+    known = writes.join(quotes.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi")
+    events = quotes.unionByName(known.withColumn("writer", F.col("turn")), allowMissingColumns=True)
+    events = events.withColumn("slice", F.floor(F.col("turn") / SLICE))
+    piece = ["conv_id", "hash"]
+    within = Window.partitionBy(*piece, "slice").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*piece).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = events.groupBy(*piece, "slice").agg(F.max("writer").alias("last")).withColumn("earlier", F.max("last").over(before))
+    found = events.withColumn("here", F.max("writer").over(within)).where("writer is null")
+    return found.join(last.drop("last"), [*piece, "slice"]).withColumn("written", F.coalesce("here", "earlier")).where("written is not null")
 
 
 def linked(messages: DataFrame) -> DataFrame:
@@ -39,33 +84,31 @@ def linked(messages: DataFrame) -> DataFrame:
     message answers, null if it quotes no earlier message; ``root`` the turn in which that
     thread of replies began, and ``depth`` the number of replies since.  Sorting by
     ``conv_id``, ``root``, ``depth`` and ``turn`` puts each reply after what it answers.
-    ``n_quoted`` counts quoted lines that are not blank, at any level, and ``n_linked`` those
+    ``n_quoted`` counts different quoted passages, at any level, and ``n_linked`` those
     whose message was found.
 
     Null texts are empty.  Messages without a conversation or turn answer nothing.  Repeated
-    messages share their place, and each is returned.
+    messages share their place, and each is returned.  A message never answers one of its own turn.
     """
-    parsed = messages.select("conv_id", "turn", "role", _lines().alias("lines"))
-    lines = parsed.select("conv_id", "turn", F.inline("lines")).where("hash is not null")
-    # The first writer of each line: one row however often a line occurs.
-    writers = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("written"))
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "hash").agg(F.count("hash").alias("times"))
-    earlier = F.col("written") < F.col("turn")
+    parsed = messages.select("conv_id", "turn", "role", _lines().alias("lines")).withColumn("passages", _passages())
+    passages = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.inline("passages"))
+    writes = passages.where("level = 0").select("conv_id", "turn", F.explode("pieces.hash").alias("hash")).distinct()
+    quotes = passages.where("level > 0").select("conv_id", "turn", "level", "passage", F.inline("pieces")).distinct()
+    sources = _with_writers(quotes, writes).groupBy("conv_id", "turn", "level", "passage").agg(F.max(F.struct("size", "written"))["written"].alias("source"))
     answers = stored(
-        quoted.join(writers, ["conv_id", "hash"], "left")
-        .groupBy("conv_id", "turn")
-        .agg(
-            F.max(F.when(earlier & (F.col("level") == 1), F.col("written"))).alias("reply_to"),
-            F.sum(F.when(earlier, F.col("times"))).alias("n_linked"),
-        ),
+        sources.groupBy("conv_id", "turn").agg(F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to"), F.count("source").alias("n_linked")),
         "answers",
     )
     place = _threads(answers.where("reply_to is not null").select("conv_id", "turn", "reply_to"))
     own = F.filter("lines", lambda line: line.level == 0)
     text = F.array_join(F.transform(own, lambda line: line.content), "\n")
-    count = F.size(F.filter("lines", lambda line: (line.level > 0) & line.hash.isNotNull()))
+    quoted = F.transform(F.filter("passages", lambda p: p.level > 0), lambda p: F.struct(p.level, p.passage))
     return (
-        parsed.select("conv_id", "turn", "role", F.trim(F.regexp_replace(text, r"^\s+|\s+$", "")).alias("text"), count.cast("bigint").alias("n_quoted"))
+        parsed.select(
+            "conv_id", "turn", "role",
+            F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"),
+            F.size(F.array_distinct(quoted)).cast("bigint").alias("n_quoted"),
+        )
         .join(answers, ["conv_id", "turn"], "left")
         .join(place, ["conv_id", "turn"], "left")
         .select(

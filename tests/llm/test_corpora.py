@@ -117,10 +117,63 @@ def test_replies_follow_quotes(spark):
     messages = [
         (1, 0, "user", "First line\nsecond  LINE"), (1, 1, "other", "> first line\nAgreed"), (1, 2, "user", "> > First line\n> agreed\n\nGood"),
         (1, 3, "user", "> Second line\nno"), (1, 4, "user", "> never written\nhm"), (2, 0, "user", None), (None, None, None, "> x"),
+        # A line that was written twice belongs to the later message, a wrapped sentence to its writer.
+        (3, 1, "user", "Thanks."), (3, 2, "user", "One sentence that is rather long. Another one."), (3, 4, "user", "Thanks."),
+        (3, 5, "user", "> Thanks.\nWelcome"), (3, 6, "user", "> One sentence that\n> is rather long.\nYes"), (3, 7, "user", "> Thanks.\n> One sentence that is\n> rather long.\nBoth"),
     ]
     rows = quotations.linked(spark.createDataFrame(messages, "conv_id bigint, turn int, role string, text string")).collect()
     assert len(rows) == len(messages)
     assert {(r.conv_id, r.turn): (r.text, r.reply_to, r.root, r.depth, r.n_quoted, r.n_linked) for r in rows} == {
         (1, 0): ("First line\nsecond  LINE", None, 0, 0, 0, 0), (1, 1): ("Agreed", 0, 0, 1, 1, 1), (1, 2): ("Good", 1, 0, 2, 2, 2),
         (1, 3): ("no", 0, 0, 1, 1, 1), (1, 4): ("hm", None, 4, 0, 1, 0), (2, 0): ("", None, 0, 0, 0, 0), (None, None): ("", None, None, 0, 1, 0),
+        (3, 1): ("Thanks.", None, 1, 0, 0, 0), (3, 2): ("One sentence that is rather long. Another one.", None, 2, 0, 0, 0), (3, 4): ("Thanks.", None, 4, 0, 0, 0),
+        (3, 5): ("Welcome", 4, 4, 1, 1, 1), (3, 6): ("Yes", 2, 2, 1, 1, 1), (3, 7): ("Both", 2, 2, 1, 1, 1),
     }
+
+
+def sources_by_hand(texts: list[str]) -> list[tuple[int | None, int]]:
+    """For each message of a conversation the turn that it answers and the number of passages with a source."""
+
+    def plain(text: str) -> str:
+        return " ".join(text.lower().split())
+
+    written: list[set[str]] = []
+    found = []
+    for text in texts:
+        runs: list[tuple[int, list[str]]] = []
+        open_level = None
+        for line in text.split("\n"):
+            content = line.lstrip("> ")
+            level = line[: len(line) - len(content)].count(">")
+            if level != open_level:
+                runs.append((level, []))
+            runs[-1][1].append(content)
+            open_level = level if content else None
+        runs = [(level, [x for x in lines if x]) for level, lines in runs]
+
+        def pieces(lines: list[str]) -> set[str]:
+            whole = plain(" ".join(lines))
+            return {whole, *map(plain, lines), *re.split(r"(?<=[.!?]) ", whole)} - {""}
+
+        own = set().union(*[pieces(lines) for level, lines in runs if level == 0])
+        sources = {}
+        for level, lines in runs:
+            matches = [(len(piece), turn) for turn, wrote in enumerate(written) for piece in pieces(lines) if piece in wrote]
+            if level and matches:
+                sources[level, plain(" ".join(lines))] = max(matches)[1]
+        found.append((max((turn for (level, _), turn in sources.items() if level == 1), default=None), len(sources)))
+        written.append(own)
+    return found
+
+
+def test_sources_of_quotes_equal_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "SLICE", 3)
+    draw = random.Random(12)
+    lines = ["Yes.", "No", "Thanks. Bye.", "A longer remark on it.", "b c", ""]
+    conversations = [["\n".join("> " * draw.choice([0, 0, 1, 1, 2]) + draw.choice(lines) for _ in range(draw.randrange(1, 6))) for _ in range(9)] for _ in range(60)]
+    messages = [(k, turn, "user", text) for k, texts in enumerate(conversations) for turn, text in enumerate(texts)]
+    rows = quotations.linked(spark.createDataFrame(messages, "conv_id bigint, turn int, role string, text string")).collect()
+    found = {(r.conv_id, r.turn): (r.reply_to, r.n_linked) for r in rows}
+    for k, texts in enumerate(conversations):
+        assert [found[k, turn] for turn in range(9)] == sources_by_hand(texts), texts
+
