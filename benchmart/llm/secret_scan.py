@@ -9,20 +9,21 @@ expression implies no piece searches every document.
 from __future__ import annotations
 
 import re._constants as op
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchmart.llm.storage import stored, stored_bytes
+from benchmart.llm.storage import small, stored
 
-#: Candidates up to this size are broadcast; more of them are joined by a shuffle.
-BROADCAST_BYTES = 8 << 20
 #: Alternatives beyond which a part of an expression counts as any text.
 MAX_ALTERNATIVES = 64
 #: Spans per block when places are added up.
 BLOCK = 256
+#: Characters per block when pieces are cut out of a text.
+TEXT_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -131,16 +132,16 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return stored(found, "secret-candidates")
 
 
-def _running_sums(values: Column) -> Column:
-    """Sums of an array up to each entry, block by block, so that long arrays are not copied for each entry."""
+def _running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``step`` of each entry with the result before it, from 0, block by block, so that long arrays are not copied for each entry."""
     empty = F.array().cast("array<bigint>")
 
     def within(total: Column, block: Column) -> Column:
         return F.aggregate(
             block,
-            F.struct(total.alias("total"), empty.alias("sums")),
+            F.struct(total.alias("total"), empty.alias("results")),
             lambda held, v: F.struct(
-                (held.total + v).alias("total"), F.array_append(held.sums, held.total + v).alias("sums")
+                step(held.total, v).alias("total"), F.array_append(held.results, step(held.total, v)).alias("results")
             ),
         )
 
@@ -155,7 +156,7 @@ def _running_sums(values: Column) -> Column:
             lambda held, block: F.transform(
                 F.array(within(held.total, block)),
                 lambda done: F.struct(
-                    done.total.alias("total"), F.array_append(held.parts, done.sums).alias("parts")
+                    done.total.alias("total"), F.array_append(held.parts, done.results).alias("parts")
                 ),
             )[0],
             lambda held: held.parts,
@@ -217,8 +218,7 @@ def with_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     rows = documents.drop("secret_spans").withColumn("__hash", F.xxhash64("text"))
     if indexed:
         found = candidates(documents, indexed)
-        side = found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text"), F.col("kinds").alias("__kinds"))
-        side = F.broadcast(side) if stored_bytes(found) <= BROADCAST_BYTES else side
+        side = small(found).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text"), F.col("kinds").alias("__kinds"))
         rows = rows.join(side, rows.doc_id.eqNullSafe(side["__id"]) & (rows["__hash"] == side["__text"]), "left")
     none = F.array().cast("array<struct<start:bigint,end:bigint,order:int,kind:string>>")
     columns = documents.drop("secret_spans").columns
@@ -227,7 +227,7 @@ def with_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
         rows = rows.withColumns(_found(rule, order, wanted))
     numbers = range(len(rules))
     rows = rows.withColumns({f"__widths{k}": _ends(k) for k in numbers})
-    rows = rows.withColumns({f"__ends{k}": F.when(F.size(f"__widths{k}") > 0, _running_sums(F.col(f"__widths{k}"))) for k in numbers})
+    rows = rows.withColumns({f"__ends{k}": F.when(F.size(f"__widths{k}") > 0, _running(F.col(f"__widths{k}"), lambda total, width: total + width)) for k in numbers})
     spans = F.concat(*[F.coalesce(_spans(rule, k), none) for k, rule in enumerate(rules)])
     return rows.select(*[F.col(f"`{c}`") for c in columns], F.array_sort(spans).alias("secret_spans"))
 
@@ -248,26 +248,33 @@ def report(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secret_spans")).alias("spans"))
 
 
+def _piece(start: Column, end: Column | None = None) -> Column:
+    """The text between two places, put together from ``__blocks``, so that the cost does not grow with the place."""
+    first = F.floor(start / TEXT_BLOCK).cast("int")
+    count = F.size("__blocks") if end is None else F.floor(end / TEXT_BLOCK).cast("int") - first + 1
+    length = F.lit(2**31 - 1) if end is None else (end - start).cast("int")
+    return F.substring(F.array_join(F.slice("__blocks", first + 1, count), ""), (start % TEXT_BLOCK + 1).cast("int"), length)
+
+
 def redacted(documents: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, each secret in ``text`` replaced by ``mark``.
 
-    Overlapping secrets become one mark.  ``n_chars``, if there is such a column, follows the text.
+    Overlapping secrets become one mark.  Texts that are null, empty or without secrets stay as
+    they are, and repeated rows are masked alike.  ``n_chars``, if there is such a column, follows the text.
     """
-    found = with_spans(documents)
-    # Pieces of text before each span and after the last; a span inside an earlier one adds nothing.
-    cut = F.aggregate(
-        "secret_spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at")),
-        lambda held, s: F.struct(
-            F.when(
-                s.start >= held["at"],
-                F.concat(held["text"], F.substring(F.col("text"), (held["at"] + 1).cast("int"), (s.start - held["at"]).cast("int")), F.lit(mark)),
-            ).otherwise(held["text"]).alias("text"),
-            F.greatest(held["at"], s.end).alias("at"),
-        ),
-        lambda held: F.concat(held["text"], F.substring(F.col("text"), (held["at"] + 1).cast("int"), F.lit(2**31 - 1))),
-    )
-    found = found.withColumn("text", F.when(F.size("secret_spans") > 0, cut).otherwise(F.col("text")))
+    own = "__own_secret_spans"
+    found = with_spans(documents.withColumnsRenamed({"secret_spans": own})).withColumn("__any", F.size("secret_spans") > 0)
+    # How far the spans up to each one reach: a span that begins inside an earlier one adds nothing.
+    reached = _running(F.transform("secret_spans", lambda s: s.end), F.greatest)
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+    found = found.withColumns({"__reached": F.when(F.col("__any"), reached), "__blocks": F.when(F.col("__any"), blocks)})
+
+    def masked(s: Column, k: Column) -> Column:
+        before = F.coalesce(F.get("__reached", k - 1), F.lit(0))
+        return F.when(s.start >= before, F.concat(_piece(before, s.start), F.lit(mark))).otherwise("")
+
+    text = F.concat(F.array_join(F.transform("secret_spans", masked), ""), _piece(F.element_at("__reached", -1)))
+    found = found.withColumn("text", F.when(F.col("__any"), text).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        found = found.withColumn("n_chars", F.when(F.size("secret_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return found.select([F.col(f"`{c}`") for c in documents.columns])
+        found = found.withColumn("n_chars", F.when(F.col("__any"), F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
+    return found.withColumnRenamed("secret_spans", "__found").withColumnsRenamed({own: "secret_spans"}).select([F.col(f"`{c}`") for c in documents.columns])
