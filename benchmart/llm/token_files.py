@@ -4,9 +4,9 @@ The ids of neighbouring documents form a frame, and every ``BLOCK`` ids of it a
 block starts with an empty model and ends with nothing owed, and carries a checksum, so it
 can be read alone.  For each id the model asks what followed the last two ids, the last id,
 and what came last, and mixes how often each of these guesses was right lately into one
-chance that the best guess holds.  The rest of the coder's range is dealt out by how many
-binary digits recent ids had; the digits themselves are coded evenly.  Frequent tokens have
-small ids.  The model computes in whole numbers, so every machine reads what another wrote.
+chance that the best guess holds.  The rest of the coder's range is dealt out by how frequent
+each id is in the frame, which the frame's head tells.  The model computes in whole numbers,
+so every machine reads what another wrote.
 
 The blocks of a frame are coded side by side, one array element each.
 """
@@ -38,22 +38,46 @@ END = 2
 FRAME_BYTES = 8 << 20
 #: Encoded words that a worker remembers, and their greatest length; only speed depends on these.
 REMEMBERED_WORDS, LONG_WORD = 500_000, 100
+#: How byte-level vocabularies write a space, and how many new words are encoded as one text.
+SPACE, JOINED_WORDS = "\u0120", 2000
 
 SLOTS = 1024  # places for the followers of one or two ids
 #: Guesses of a history: after two ids, after one, and the last id again.
 ORDERS = 3
-#: Classes of ids: an id plus one has 1 to 17 binary digits.
-SIZES = 17
-LARGEST = (1 << SIZES) - 2
+#: Binary digits of the range that the frequencies of a frame's ids add up to.
+DIGITS = 20
 
 #: Chances in 16 bits and their log-odds in 1/256, from the logistic function.
 _ODDS = np.arange(-2047, 2048)
 CHANCE = np.clip(np.round(65536 / (1 + np.exp(-_ODDS / 256))), 64, 64512).astype(np.int32)
 _P = (np.arange(4096) + 0.5) / 4096
 LOG_ODDS = np.clip(np.round(256 * np.log(_P / (1 - _P))), -2047, 2047).astype(np.int32)
-#: Shares of 2**15 that the sizes move towards when one occurs; every size keeps at least 64.
-SHARES = np.arange(SIZES + 1) * 64 + (np.arange(SIZES + 1) > np.arange(SIZES)[:, None]) * (32768 - SIZES * 64)
-SHARES = SHARES.astype(np.int32)
+
+
+class Frequencies:
+    """How often each id occurs in a frame, scaled to add up to ``2 ** DIGITS``."""
+
+    def __init__(self, ids: np.ndarray, shares: np.ndarray):
+        self.ids, self.shares = ids.astype(np.int32), shares.astype(np.int64)
+        self.starts = np.cumsum(self.shares) - self.shares
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Frequencies:
+        known, counts = np.unique(ids, return_counts=True)
+        if len(known) > 1 << DIGITS - 2:
+            raise ValueError("too many different ids for one frame")
+        shares = 1 + counts * ((1 << DIGITS) - len(known)) // max(1, len(ids))
+        shares[np.argmax(counts)] += (1 << DIGITS) - shares.sum()
+        return cls(known, shares)
+
+    def packed(self) -> bytes:
+        columns = np.stack([np.diff(self.ids, prepend=0), self.shares]).astype("<u4")
+        return zlib.compress(columns.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes(), 6)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Frequencies:
+        columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(2, 4, -1).transpose(0, 2, 1).copy().view("<u4")[..., 0]
+        return cls(np.cumsum(columns[0].astype(np.int64)), columns[1])
 
 
 class _Model:
@@ -66,8 +90,6 @@ class _Model:
         self.try_of = (np.arange(ORDERS * lanes, dtype=np.int32) * 8).reshape(ORDERS, lanes)
         self.luck = np.zeros((ORDERS, lanes), np.int32)
         self.weight = np.full((ORDERS, lanes), 40000, np.int32)
-        self.shares = np.tile((np.arange(SIZES + 1) * (32768 // SIZES)).astype(np.int32), (lanes, 1))
-        self.shares[:, -1] = 32768
         self.one, self.two = np.zeros((2, lanes), np.int32)
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +105,13 @@ class _Model:
         self.chance = CHANCE[np.clip(odds, -2047, 2047) + 2047]
         return self.best, self.chance
 
-    def learn(self, ids: np.ndarray, hit: np.ndarray, size: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         self.weight += self.inputs * (hit * 65535 - self.chance) >> 14
         np.clip(self.weight, 0, 1 << 18, out=self.weight)
         right = self.said == ids
         self.trust[self.state] = self.now + ((right * np.int32(65535) - self.now) >> 4)
         self.luck = (self.luck * 2 + right) & 7
         self.followers[0][self.slots[0]] = self.followers[1][self.slots[1]] = ids
-        self.shares += (SHARES[size] - self.shares) >> 5
         self.two, self.one = self.one, ids
 
 
@@ -104,6 +125,10 @@ class _Range:
         self.low += unit * start.astype(np.uint64)
         self.span = unit * np.asarray(width, np.uint64)
 
+    def narrow_some(self, lanes: np.ndarray, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
+        self.low[lanes] += unit * start.astype(np.uint64)
+        self.span[lanes] = unit * width.astype(np.uint64)
+
     def settled(self) -> Iterator[np.ndarray]:
         """Shift out leading 16 bits until every span is wide again; yields the blocks concerned."""
         while True:
@@ -124,46 +149,51 @@ def _blocks(total: int) -> tuple[int, int]:
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """A frame: the number of ids, then each block's size and checksum, then the blocks."""
-    if ids.max(initial=0) > LARGEST:
-        raise ValueError(f"ids above {LARGEST} are not supported")
+    """A frame: the number of ids, their frequencies, each block's size and checksum, then the blocks."""
+    if not len(ids):
+        return struct.pack("<II", 0, 0)
+    if ids.min() < 0 or ids.max() >= 1 << 31:
+        raise ValueError("ids must fit 31 bits")
+    frequencies = Frequencies.of(ids)
     lanes, steps = _blocks(len(ids))
-    grid = np.zeros((lanes, steps), np.int32)
+    grid = np.full((lanes, steps), ids[0], np.int32)
     grid.ravel()[: len(ids)] = ids
     columns = np.ascontiguousarray(grid.T)
-    sizes = (np.frexp((columns + 1).astype(np.float64))[1] - 1).astype(np.int32)
     model, coder = _Model(lanes), _Range(lanes)
     out, length = np.zeros((lanes, 2 * steps + 8), ">u2"), np.zeros(lanes, np.int64)
-    for known, size in zip(columns, sizes):
+    for known in columns:
         best, chance = model.guess()
         hit = known == best
-        rest = 65536 - chance
-        start = chance + (rest * model.shares[model.lane, size].astype(np.int64) >> 15)
-        end = chance + (rest * model.shares[model.lane, size + 1].astype(np.int64) >> 15)
-        coder.narrow(coder.span >> np.uint64(16), np.where(hit, 0, start), np.where(hit, chance, end - start))
-        digits = np.where(hit, 0, size)
-        coder.narrow(coder.span >> digits.astype(np.uint64), np.where(hit, 0, known + 1 - (1 << size)), 1)
+        coder.narrow(coder.span >> np.uint64(16), np.where(hit, 0, chance), np.where(hit, chance, 65536 - chance))
+        missed = np.flatnonzero(~hit)
+        number = np.searchsorted(frequencies.ids, known[missed])
+        coder.narrow_some(missed, coder.span[missed] >> np.uint64(DIGITS), frequencies.starts[number], frequencies.shares[number])
         for some in coder.settled():
             out[some, length[some]] = coder.low[some] >> np.uint64(48)
             length[some] += 1
-        model.learn(known, hit, size)
+        model.learn(known, hit)
     last = (coder.low + np.uint64(0xFFFFFFFF)) >> np.uint64(32)
     heads, bodies = [], []
     for k in range(lanes):
         bodies.append(out[k, : length[k]].tobytes() + int(last[k]).to_bytes(4, "big"))
         heads.append(struct.pack("<II", len(bodies[k]), zlib.crc32(grid[k].astype("<u4").tobytes())))
-    return struct.pack("<I", len(ids)) + b"".join(heads) + b"".join(bodies)
+    packed = frequencies.packed()
+    return struct.pack("<II", len(ids), len(packed)) + packed + b"".join(heads) + b"".join(bodies)
 
 
 def decompress(frame: bytes) -> np.ndarray:
     """The ids of a frame; raises ValueError where a block's checksum does not match."""
-    (total,) = struct.unpack_from("<I", frame)
+    total, size = struct.unpack_from("<II", frame)
+    if not total:
+        return np.zeros(0, np.int64)
+    frequencies = Frequencies.unpacked(frame[8 : 8 + size])
+    number_at = np.repeat(np.arange(len(frequencies.ids), dtype=np.int32), frequencies.shares)
     lanes, steps = _blocks(total)
-    heads = np.frombuffer(frame, "<u4", 2 * lanes, 4).reshape(lanes, 2).astype(np.int64)
-    ends = 4 + 8 * lanes + np.cumsum(heads[:, 0])
+    heads = np.frombuffer(frame, "<u4", 2 * lanes, 8 + size).reshape(lanes, 2).astype(np.int64)
+    ends = 8 + size + 8 * lanes + np.cumsum(heads[:, 0])
     data = np.zeros((lanes, 2 * steps + 16), ">u2")
-    for k, (end, size) in enumerate(zip(ends, heads[:, 0])):
-        data[k, : size // 2] = np.frombuffer(frame, ">u2", size // 2, end - size)
+    for k, (end, length) in enumerate(zip(ends, heads[:, 0])):
+        data[k, : length // 2] = np.frombuffer(frame, ">u2", length // 2, end - length)
     data = data.astype(np.uint64)
     model, coder = _Model(lanes), _Range(lanes)
     code = (data[:, :4] << np.array([48, 32, 16, 0], np.uint64)).sum(1, dtype=np.uint64)
@@ -171,22 +201,20 @@ def decompress(frame: bytes) -> np.ndarray:
     for k in range(steps):
         best, chance = model.guess()
         unit = coder.span >> np.uint64(16)
-        value = np.minimum((code - coder.low) // unit, np.uint64(65535)).astype(np.int32)
-        hit = value < chance
-        bounds = chance[:, None] + ((65536 - chance)[:, None] * model.shares.astype(np.int64) >> 15)
-        size = np.clip((bounds <= value[:, None]).sum(1, dtype=np.int32) - 1, 0, SIZES - 1)
-        start, end = bounds[model.lane, size], bounds[model.lane, size + 1]
-        coder.narrow(unit, np.where(hit, 0, start), np.where(hit, chance, end - start))
-        digits = np.where(hit, 0, size)
-        unit = np.maximum(coder.span >> digits.astype(np.uint64), np.uint64(1))
-        rest = np.minimum((code - coder.low) // unit, ((1 << digits) - 1).astype(np.uint64)).astype(np.int32)
-        coder.narrow(unit, rest, 1)
+        hit = np.minimum((code - coder.low) // unit, np.uint64(65535)).astype(np.int32) < chance
+        coder.narrow(unit, np.where(hit, 0, chance), np.where(hit, chance, 65536 - chance))
+        missed = np.flatnonzero(~hit)
+        unit = np.maximum(coder.span[missed] >> np.uint64(DIGITS), np.uint64(1))
+        value = np.minimum((code[missed] - coder.low[missed]) // unit, np.uint64((1 << DIGITS) - 1)).astype(np.int64)
+        number = number_at[value]
+        coder.narrow_some(missed, unit, frequencies.starts[number], frequencies.shares[number])
         for some in coder.settled():
             code[some] = (code[some] << np.uint64(16)) | data[some, np.minimum(place[some], data.shape[1] - 1)]
             place[some] += 1
-        ids = np.where(hit, best, (1 << size) - 1 + rest).astype(np.int32)
+        ids = best.astype(np.int32)
+        ids[missed] = frequencies.ids[number]
         columns[k] = ids
-        model.learn(ids, hit, np.where(hit, np.frexp((ids + 1).astype(np.float64))[1] - 1, size))
+        model.learn(ids, hit)
     grid = np.ascontiguousarray(columns.T)
     for k, check in enumerate(heads[:, 1]):
         if zlib.crc32(grid[k].astype("<u4").tobytes()) != check:
@@ -213,13 +241,35 @@ class WordwiseEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _encode_joined(self, words: list[str]) -> list[bytes] | None:
+        """The ids of words that each begin with their only space: one text is faster than many."""
+        joined = ["".join(words[k : k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)]
+        found = [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([*found, np.zeros(0, "<u4")])
+        ends = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), ids.nbytes]
+        if len(ends) != len(words) + 1 or ends[0]:
+            return None
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _encode_new(self, words: list[str]) -> None:
+        plain = [word for word in words if word.rfind(" ") == 0]
+        found = self._encode_joined(plain)
+        if found is not None:
+            self.known.update(zip(plain, found))
+            words = [word for word in words if word.rfind(" ") != 0]
+        encoded = self.library.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update(zip(words, [np.array(e.ids, "<u4").tobytes() for e in encoded]))
 
     def encode(self, text: str) -> np.ndarray:
         first, *others = self.at_space(text)
         words = [first, *[" " + word for word in others]]
         new = list({word for word in words if word not in self.known})
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
+        self._encode_new(new)
         ids = np.frombuffer(b"".join([self.known[word] for word in words]), "<u4")
         for word in new:
             if len(word) > LONG_WORD:
@@ -271,10 +321,9 @@ def written(documents: DataFrame, definition: str) -> DataFrame:
 
 def read_back(frames: DataFrame) -> DataFrame:
     """Per document, from the frames: its first place among all ids, their number and CRC-32."""
-    # Two small running sums: over the partitions, then over the frames of each.
+    # Two small running sums: over the partitions, one row each, then over the frames of each.
     parts = frames.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = parts.alias("a").join(F.broadcast(parts.alias("b")), F.col("b.part") < F.col("a.part"), "left")
-    before = before.groupBy("a.part").agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("earlier"))
+    before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("frame")) - F.col("n_ids")
     starts = frames.select("part", "frame", "n_ids").withColumn("within", within).join(F.broadcast(before), "part")
     starts = starts.select("part", "frame", (F.col("earlier") + F.col("within")).alias("first"))
