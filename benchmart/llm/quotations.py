@@ -38,7 +38,7 @@ def _normalised(text: Column) -> Column:
 
 
 def _pieces(passage: Column) -> Column:
-    """The passage, its lines and its sentences as length and hash, without repeats."""
+    """The passage, then its lines and its sentences, as length and hash, without repeats."""
     sentences = F.split(F.regexp_replace(passage, r"\s+", " "), r"(?<=[.!?]) ", -1)
     texts = F.array_distinct(F.transform(F.concat(F.array(passage), F.split(passage, "\n", -1), sentences), _normalised))
     return F.transform(F.filter(texts, lambda t: t != ""), lambda t: F.struct(F.length(t).alias("size"), F.xxhash64(t).alias("hash")))
@@ -53,11 +53,11 @@ def _passages() -> Column:
         return F.concat(F.when(goes_on, "\n").otherwise(F.concat(F.lit(_PASSAGE), line.level, F.lit(_LEVEL))), line.content)
 
     runs = F.split(F.array_join(F.transform("lines", marked), ""), _PASSAGE, -1)
-    texts = F.transform(runs, lambda run: F.struct(F.substring_index(run, _LEVEL, 1).alias("level"), F.substring_index(run, _LEVEL, -1).alias("text")))
-    return F.transform(
-        F.filter(texts, lambda p: _normalised(p.text) != ""),
-        lambda p: F.struct(p.level.cast("int").alias("level"), F.xxhash64(_normalised(p.text)).alias("passage"), _pieces(p.text).alias("pieces")),
+    found = F.transform(
+        F.filter(runs, lambda run: run.rlike(rf"{_LEVEL}\s*\S")),
+        lambda run: F.struct(F.substring_index(run, _LEVEL, 1).cast("int").alias("level"), _pieces(F.substring_index(run, _LEVEL, -1)).alias("pieces")),
     )
+    return F.transform(found, lambda p: F.struct(p.level, p.pieces[0].hash.alias("passage"), p.pieces))
 
 
 def _with_writers(quotes: DataFrame, writes: DataFrame) -> DataFrame:
@@ -90,7 +90,11 @@ def linked(messages: DataFrame) -> DataFrame:
     Null texts are empty.  Messages without a conversation or turn answer nothing.  Repeated
     messages share their place, and each is returned.  A message never answers one of its own turn.
     """
-    parsed = messages.select("conv_id", "turn", "role", _lines().alias("lines")).withColumn("passages", _passages())
+    lines = messages.select("conv_id", "turn", "role", _lines().alias("lines"))
+    own = F.filter("lines", lambda line: line.level == 0)
+    text = F.regexp_replace(F.array_join(F.transform(own, lambda line: line.content), "\n"), r"^\s+|\s+$", "")
+    # Written once: parsing texts costs more than reading what came of them.
+    parsed = stored(lines.select("conv_id", "turn", "role", text.alias("text"), _passages().alias("passages")), "quotations")
     passages = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.inline("passages"))
     writes = passages.where("level = 0").select("conv_id", "turn", F.explode("pieces.hash").alias("hash")).distinct()
     quotes = passages.where("level > 0").select("conv_id", "turn", "level", "passage", F.inline("pieces")).distinct()
@@ -100,13 +104,11 @@ def linked(messages: DataFrame) -> DataFrame:
         "answers",
     )
     place = _threads(answers.where("reply_to is not null").select("conv_id", "turn", "reply_to"))
-    own = F.filter("lines", lambda line: line.level == 0)
-    text = F.array_join(F.transform(own, lambda line: line.content), "\n")
     quoted = F.transform(F.filter("passages", lambda p: p.level > 0), lambda p: F.struct(p.level, p.passage))
     return (
         parsed.select(
             "conv_id", "turn", "role",
-            F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"),
+            "text",
             F.size(F.array_distinct(quoted)).cast("bigint").alias("n_quoted"),
         )
         .join(answers, ["conv_id", "turn"], "left")
