@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchmart.functions import integer_value, long_label, short_label, slug
+from benchmart.operators.layout import broadcast_if_small
 
 # Plan operations shown on scorecards and podiums, as column names, with the
 # metric name each one reads.
@@ -55,8 +56,9 @@ def enrich_entities(
     A name resolves through its lower-case slug; where several dimension rows
     share a slug the smallest one (by its fields, e.g. (engine, version)) wins.
     NULL or empty names stay NULL; a name with no dimension row fails the job.
-    Only columns present in ``rows`` (and dimensions given) are resolved; the
-    lookups hold one row per slug, so they stay small.
+    Only columns present in ``rows`` (and dimensions given) are resolved.  The
+    lookups hold one row per slug; one that is small is broadcast, so that the rows
+    of a frequent engine need not meet in one task.
     """
     dimensions = {"engine": engines, "theorem": theorems, "tag": tags, "component": components}
     resolved = {}
@@ -66,7 +68,7 @@ def enrich_entities(
             continue
         named = F.col(entity).isNotNull() & (F.col(entity) != "")
         joined = joined.withColumn(f"_{entity}_key", F.when(named, slug(entity)))
-        lookup = _entity_lookup(entity, dimension)
+        lookup = broadcast_if_small(_entity_lookup(entity, dimension))
         joined = joined.join(lookup, joined[f"_{entity}_key"] == lookup[f"_{entity}_slug"], "left")
         resolved[entity] = (
             F.when(F.col(f"_{entity}_key").isNull(), F.lit(None))

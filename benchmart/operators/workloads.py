@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOP_ORDERS = 10
@@ -62,6 +62,29 @@ def workload_top_revenue(
     return top.select("l_orderkey", "revenue", "o_orderdate")
 
 
+class FragmentCounts:
+    """Counts the rows of named parts of any query while the query itself runs once.
+
+    Wrap the parts with ``watch``, build the query from what it returns, run it, then read
+    ``counts``.  A part that the query uses twice is counted twice.
+    """
+
+    def __init__(self) -> None:
+        self._watched: dict[str, Observation] = {}
+
+    def watch(self, fragment: str, rows: DataFrame) -> DataFrame:
+        """The same rows, counted under the given name."""
+        if fragment in self._watched:
+            raise ValueError(f"fragment {fragment!r} is watched already")
+        self._watched[fragment] = Observation()
+        return rows.observe(self._watched[fragment], F.count(F.lit(1)).alias("actual_rows"))
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        """``fragment, actual_rows`` for every watched part; waits until the query has run."""
+        rows = [(fragment, held.get["actual_rows"]) for fragment, held in self._watched.items()]
+        return spark.createDataFrame(rows, "fragment string, actual_rows bigint")
+
+
 def fragment_cardinality(
     lineitem: DataFrame,
     orders: DataFrame,

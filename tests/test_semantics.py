@@ -5,9 +5,10 @@ All engines, tests, ratings and values here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 
 from benchmart.functions import integer_value, long_label, magnitude_of, rounded_tens, short_label, surrogate_key
-from benchmart.operators import model, ranking, reports, reshape
+from benchmart.operators import model, ranking, reports, reshape, workloads
 
 STAGING_SCHEMA = (
     "engine string, engine_version string, submitter string, file_source string, components string, "
@@ -145,8 +146,6 @@ def test_tiers_and_features(spark):
 
 
 def test_enrichment_fails_on_unknown_names(spark):
-    import pytest
-
     engines = spark.createDataFrame([(1, "Alder", "1", "alder")], "engine_id long, engine string, version string, slug string")
     theorems = spark.createDataFrame([(1, "Q", "d", "q", 0)], "theorem_id long, theorem string, description string, slug string, ordering int")
     rows = spark.createDataFrame([("ALDER", "2", "q"), ("", "1", None)], "engine string, engine_version string, theorem string")
@@ -184,3 +183,22 @@ def test_label_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = [r[0] for r in df.select(short_label("v")).collect()]
     assert got == ["1M", "10K", "100K", "1.5P", "-999", "1.1K", "2.5G", "1T"]
+
+
+def test_enrichment_does_not_shuffle_the_rows_of_an_engine(spark):
+    rows = spark.range(100).selectExpr("if(id < 50, 'Alder', 'ALDER') AS engine", "id AS value").repartition(3)
+    engines = spark.createDataFrame([("Alder", "1.0", "alder")], "engine string, version string, slug string")
+    theorems = spark.createDataFrame([], "theorem string, description string, slug string")
+    plan = reshape.enrich_entities(rows, engines, theorems)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(_engine_key" not in plan
+
+
+def test_fragments_are_counted_while_their_query_runs(spark):
+    counter = workloads.FragmentCounts()
+    evens = counter.watch("evens", spark.range(100).filter("id % 2 = 0"))
+    small = counter.watch("small", spark.range(100).filter("id < 10"))
+    joined = counter.watch("joined", evens.join(small, "id"))
+    assert joined.agg({"id": "sum"}).first()[0] == 20
+    assert dict(map(tuple, counter.counts(spark).collect())) == {"evens": 50, "small": 10, "joined": 5}
+    with pytest.raises(ValueError):
+        counter.watch("small", evens)
