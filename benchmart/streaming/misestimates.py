@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from benchmart.functions import MAGNITUDES, magnitude_of
 from benchmart.operators.estimates import NODE_GROUP, bucket_counts_to_rows
-from benchmart.streaming.snapshots import latest_values, prefer_disk_state, snapshot_sink
+from benchmart.streaming.snapshots import delta_sink, latest_values, prefer_disk_state
+
+
+COUNT_KEYS = [*NODE_GROUP, "magnitude"]
 
 
 def bucket_counts(nodes: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def start_misestimate_stream(
         bucket_counts(nodes)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(snapshot_sink(f"{state_dir}/deltas"))
+        .foreachBatch(delta_sink(f"{state_dir}/deltas", COUNT_KEYS))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -58,7 +61,7 @@ def histograms_from_counts(counts: DataFrame) -> DataFrame:
 
 def current_histograms(spark: SparkSession, state_dir: str) -> DataFrame:
     """Nine rows per group with its current counts, zeros included."""
-    counts = latest_values(spark, f"{state_dir}/deltas", NODE_GROUP + ["magnitude"])
+    counts = latest_values(spark, f"{state_dir}/deltas", COUNT_KEYS)
     if counts is None:
         counts = spark.createDataFrame(
             [], "engine string, engine_version string, theorem string, operation string, magnitude string, count bigint"

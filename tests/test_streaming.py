@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from benchmart import tables, warehouse
 from benchmart.operators import estimates, model, ranking, reports
 from benchmart.sources.result_files import ingest_results
-from benchmart.streaming import incremental, leaderboard, misestimates
+from benchmart.streaming import incremental, leaderboard, misestimates, snapshots
 from tests.conftest import sample
 
 
@@ -69,6 +69,23 @@ def test_misestimate_stream_drops_repeated_nodes_across_batches(spark, scratch_d
     assert _rows(got) == _rows(estimates.misestimate_classify(nodes))
 
 
+def test_changed_groups_are_gathered_every_few_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "FULL_EVERY", 3)
+    path = f"{scratch_dir}/deltas"
+    write = snapshots.delta_sink(path, ["name"])
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 1)], [("b", 5)], [("c", 1)], [("a", 9)], [("c", 2)]]
+    current: dict = {}
+    for number, changed in enumerate(batches):
+        rows = spark.createDataFrame(changed, "name string, count bigint").coalesce(1)
+        for _ in range(2):  # a stopped batch runs again
+            write(rows, number)
+        current |= dict(changed)
+        found = snapshots.latest_values(spark, path, ["name"])
+        assert dict(map(tuple, found.collect())) == current
+    read = {file.split(scratch_dir)[1].rsplit("/", 1)[0] for file in found.inputFiles()}
+    assert read == {"/deltas-full/batch=5", "/deltas/batch=6"}
+
+
 @pytest.mark.parametrize("full_every", [16, 3])
 def test_incremental_load_equals_full_load_after_a_crash_and_repeats(spark, scratch_dir, monkeypatch, full_every):
     monkeypatch.setattr(incremental, "FULL_EVERY", full_every)
