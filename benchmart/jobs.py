@@ -427,6 +427,11 @@ def misestimate_classify(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.misestimate_classify(tables.plan_nodes(spark, folder))
 
 
+def misestimate_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations where wrong row estimates begin, apart from those that pass on an error from below."""
+    return estimates.misestimate_origins(tables.plan_nodes(spark, folder))
+
+
 def misestimate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of log2 estimation error per engine and operation."""
     return estimates.misestimate_quantiles(tables.plan_nodes(spark, folder))

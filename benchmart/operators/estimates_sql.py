@@ -103,6 +103,22 @@ counts AS (
 UNPIVOT counts ON {", ".join(f'"{m}"' for m in _MAGNITUDES)} INTO NAME magnitude VALUE count
 """
 
+MISESTIMATE_ORIGINS = """
+WITH nodes AS (
+    SELECT DISTINCT node_id, run_id, depth, engine, engine_version, operation,
+           greatest(estimated_rows, 1) AS e, greatest(actual_rows, 1) AS a
+    FROM plan_nodes WHERE estimated_rows IS NOT NULL AND actual_rows IS NOT NULL
+),
+errors AS (SELECT *, CASE WHEN e > 2 * a THEN 'over' WHEN a > 2 * e THEN 'under' END AS error FROM nodes),
+chained AS (SELECT *, lead(error) OVER (PARTITION BY run_id ORDER BY depth, node_id) AS below FROM errors)
+SELECT engine, engine_version, operation, count(*) AS nodes,
+       count(*) FILTER (WHERE error = 'over' AND below IS DISTINCT FROM 'over') AS over_origins,
+       count(*) FILTER (WHERE error = 'over' AND below = 'over') AS over_inherited,
+       count(*) FILTER (WHERE error = 'under' AND below IS DISTINCT FROM 'under') AS under_origins,
+       count(*) FILTER (WHERE error = 'under' AND below = 'under') AS under_inherited
+FROM chained GROUP BY ALL
+"""
+
 NODE_MEASUREMENTS = f"""
 WITH nodes AS (
     SELECT DISTINCT node_id, engine, engine_version, theorem, operation, actual_rows FROM plan_nodes

@@ -69,6 +69,7 @@ CASES = {
     "estimation_histograms_all": (jobs.estimation_histograms_all, estimates_sql.ESTIMATION_HISTOGRAMS_ALL),
     "page_histograms": (jobs.page_histograms, estimates_sql.PAGE_HISTOGRAMS),
     "misestimate_classify": (jobs.misestimate_classify, estimates_sql.MISESTIMATE_CLASSIFY),
+    "misestimate_origins": (jobs.misestimate_origins, estimates_sql.MISESTIMATE_ORIGINS),
     "node_measurements": (jobs.node_measurements, estimates_sql.NODE_MEASUREMENTS),
     "plan_lines": (jobs.plan_lines, text_sql.PLAN_LINES),
     "operator_usage": (jobs.operator_usage, text_sql.OPERATOR_USAGE),

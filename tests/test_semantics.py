@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from benchmart.functions import integer_value, long_label, magnitude_of, rounded_tens, short_label, surrogate_key
-from benchmart.operators import model, ranking, reports, reshape, workloads
+from benchmart.operators import estimates, model, ranking, reports, reshape, workloads
 
 STAGING_SCHEMA = (
     "engine string, engine_version string, submitter string, file_source string, components string, "
@@ -202,3 +202,12 @@ def test_fragments_are_counted_while_their_query_runs(spark):
     assert dict(map(tuple, counter.counts(spark).collect())) == {"evens": 50, "small": 10, "joined": 5}
     with pytest.raises(ValueError):
         counter.watch("small", evens)
+
+
+def test_errors_passed_up_a_plan_are_told_from_their_origins(spark):
+    # From root to leaf: over, over, right, under, over; the fourth node is reported twice.
+    counts = [(30, 10), (50, 10), (10, 10), (1, 10), (90, 10)]
+    nodes = [(k, 1, k, "e", "1", "t", "Scan", estimated, actual) for k, (estimated, actual) in enumerate(counts)]
+    schema = "node_id bigint, run_id bigint, depth int, engine string, engine_version string, theorem string, operation string, estimated_rows bigint, actual_rows bigint"
+    found = estimates.misestimate_origins(spark.createDataFrame([*nodes, nodes[3]], schema)).collect()
+    assert [tuple(row) for row in found] == [("e", "1", "Scan", 5, 2, 1, 1, 0)]
