@@ -460,6 +460,11 @@ def operator_usage(spark: SparkSession, folder: str) -> DataFrame:
     return plan_text.operator_usage(plan_lines(spark, folder))
 
 
+def plan_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test's submitted plans grouped by shape, with the engines that run it so."""
+    return plan_text.plan_shapes(staging(spark, folder))
+
+
 # Workloads
 
 

@@ -8,7 +8,7 @@ array and regex functions inside the JVM; token counts aggregate map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchmart.operators.layout import spread
@@ -108,37 +108,79 @@ def plan_token_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _row_count(first: int):
+def _row_count(estimates: Column, first: int) -> Column:
     """Ten characters of the estimate columns as a number, or NULL if they hold anything else."""
-    digits = F.trim(F.substring("estimates", first, ESTIMATE_WIDTH // 2))
+    digits = F.trim(F.substring(estimates, first, ESTIMATE_WIDTH // 2))
     return F.when(digits.rlike(r"^[0-9]+\z"), digits).try_cast("bigint")
 
 
+def _node_text(body: Column) -> Column:
+    """What follows the spaces and tree lines that a line starts with."""
+    return F.regexp_replace(body, r"^[ ─-╿]+", "")
+
+
+def _operator(node: Column) -> Column:
+    leading = F.regexp_extract(node, f"^{_alternation(LEADING_OPERATORS)}", 0)
+    return F.when(leading != "", leading).when(node.rlike(_alternation(["JOIN"])), "JOIN").otherwise("OTHER")
+
+
+def _method(node: Column, operator: Column) -> Column:
+    """The method of a join or grouping, where one is named before the condition (the word ``ON``)."""
+    before_condition = F.regexp_replace(node, f"(?s){_alternation(['ON'])}.*", "")
+    method = F.nullif(F.regexp_extract(before_condition, _alternation(METHODS), 0), F.lit(""))
+    return F.when(operator.isin("JOIN", "GROUP BY"), method)
+
+
 def operator_usage(lines: DataFrame) -> DataFrame:
     """Plan nodes per engine version, test, operator and method, with their row counts.
 
-    The node text follows the spaces and tree lines that its line starts with.  Joins and
-    groupings have a method where one is named before the condition (the word ``ON``).
+    Joins and groupings have a method where their node text names one.
     """
-    node = F.regexp_replace("body", r"^[ ─-╿]+", "")
-    nodes = lines.filter(~F.col("is_header")).withColumn("node", node).filter(F.col("node") != "")
-    leading = F.regexp_extract("node", f"^{_alternation(LEADING_OPERATORS)}", 0)
-    operator = (
-        F.when(leading != "", leading).when(F.col("node").rlike(_alternation(["JOIN"])), "JOIN").otherwise("OTHER")
-    )
-    before_condition = F.regexp_replace("node", f"(?s){_alternation(['ON'])}.*", "")
-    method = F.nullif(F.regexp_extract(before_condition, _alternation(METHODS), 0), F.lit(""))
-    named = nodes.withColumn("operator", operator).select(
+    nodes = lines.filter(~F.col("is_header")).withColumn("node", _node_text(F.col("body"))).filter(F.col("node") != "")
+    named = nodes.withColumn("operator", _operator(F.col("node"))).select(
         "engine",
         "engine_version",
         "theorem",
         "operator",
-        F.when(F.col("operator").isin("JOIN", "GROUP BY"), method).alias("method"),
-        _row_count(1).alias("estimated"),
-        _row_count(1 + ESTIMATE_WIDTH // 2).alias("actual"),
+        _method(F.col("node"), F.col("operator")).alias("method"),
+        _row_count(F.col("estimates"), 1).alias("estimated"),
+        _row_count(F.col("estimates"), 1 + ESTIMATE_WIDTH // 2).alias("actual"),
     )
     return named.groupBy("engine", "engine_version", "theorem", "operator", "method").agg(
         F.count(F.lit(1)).alias("nodes"),
         F.sum("estimated").alias("estimated_rows"),
         F.sum("actual").alias("actual_rows"),
     )
+
+
+def plan_shapes(staging: DataFrame) -> DataFrame:
+    """Submitted plans of each test grouped by shape, with who runs it so and its fewest rows.
+
+    A shape lists a plan's nodes by indent, operator, method and scanned table; conditions and row
+    counts don't matter.  Each plan is read in its own row, so only shapes are shuffled.
+    ``least_rows`` is the smallest sum of actual rows among the plans of a shape.
+    """
+    plans = spread(staging.filter((F.col("proof_unit") == "Plan") & F.col("proof_value").isNotNull()), "file_source")
+    lines = F.split("proof_value", "\n", -1)
+
+    def parsed(line: Column) -> Column:
+        body = F.substring(line, ESTIMATE_WIDTH + 1, F.length(line))
+        return F.struct(_node_text(body).alias("node"), F.length(body).alias("width"), _row_count(line, 1 + ESTIMATE_WIDTH // 2).alias("rows"))
+
+    def written(n: Column) -> Column:
+        table = F.regexp_extract(n.node, "^TABLE (?:SCAN|SEEK) +([^ ]+)", 1)
+        operator = _operator(n.node)
+        return F.concat_ws(" ", n.width - F.length(n.node), operator, _method(n.node, operator), F.nullif(table, F.lit("")))
+
+    nodes = F.filter(F.transform(F.slice(lines, 2, F.size(lines)), parsed), lambda n: n.node != "")
+    counted = F.filter(F.transform("nodes", lambda n: n.rows), lambda rows: rows.isNotNull())
+    total = F.aggregate(counted, F.lit(0).cast("bigint"), lambda held, rows: held + rows)
+    shaped = plans.select("theorem", "engine", "engine_version", nodes.alias("nodes")).filter(F.size("nodes") > 0)
+    shaped = shaped.select(
+        "theorem", "engine", "engine_version", F.array_join(F.transform("nodes", written), "\n").alias("shape"), F.when(F.size(counted) > 0, total).alias("rows")
+    )
+    return shaped.groupBy("theorem", "shape").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.sort_array(F.collect_set(F.struct("engine", "engine_version"))).alias("engines"),
+        F.min("rows").alias("least_rows"),
+    )

@@ -18,7 +18,7 @@ SELECT file_source, engine, engine_version, theorem, CAST(i - 1 AS INTEGER) AS l
 FROM numbered
 """
 
-OPERATOR_USAGE = rf"""
+_NAMED_NODES = rf"""
 WITH lines AS ({PLAN_LINES}),
 nodes AS (
     SELECT *, regexp_replace(body, '^[ \x{{2500}}-\x{{257F}}]+', '') AS node FROM lines WHERE NOT is_header
@@ -32,6 +32,10 @@ named AS (
         regexp_replace(node, '(^|[^A-Za-z0-9_])ON([^A-Za-z0-9_].*|$)', '\1', 's') AS before_condition
     FROM nodes WHERE node <> ''
 )
+"""
+
+OPERATOR_USAGE = rf"""
+{_NAMED_NODES}
 SELECT engine, engine_version, theorem, operator,
        CASE WHEN operator IN ('JOIN', 'GROUP BY') THEN
            nullif(regexp_extract(before_condition, '(^|[^A-Za-z0-9_])(HASH|LOOP|MERGE|CROSS|SORT)([^A-Za-z0-9_]|$)', 2), '')
@@ -43,3 +47,35 @@ SELECT engine, engine_version, theorem, operator,
                 THEN CAST(trim(substring(estimates, 11, 10)) AS BIGINT) END) AS BIGINT) AS actual_rows
 FROM named GROUP BY ALL
 """
+
+# The same nodes with a number for each plan, since repeated records are plans of their own.
+_NUMBERED_NODES = _NAMED_NODES.replace("SELECT file_source,", "SELECT plan, file_source,").replace(
+    "SELECT plan,", "SELECT row_number() OVER () AS plan,", 1
+)
+
+PLAN_SHAPES = rf"""
+{_NUMBERED_NODES},
+written AS (
+    SELECT plan, theorem, engine, engine_version, line_no,
+           concat_ws(' ', length(body) - length(node), operator,
+               CASE WHEN operator IN ('JOIN', 'GROUP BY') THEN
+                   nullif(regexp_extract(before_condition, '(^|[^A-Za-z0-9_])(HASH|LOOP|MERGE|CROSS|SORT)([^A-Za-z0-9_]|$)', 2), '')
+               END,
+               nullif(regexp_extract(node, '^TABLE (SCAN|SEEK) +([^ ]+)', 2), '')) AS text,
+           CASE WHEN regexp_full_match(substring(estimates, 11, 10), ' *[0-9]+ *')
+                THEN CAST(trim(substring(estimates, 11, 10)) AS BIGINT) END AS actual
+    FROM named
+),
+plans AS (
+    SELECT theorem, engine, engine_version, string_agg(text, chr(10) ORDER BY line_no) AS shape, sum(actual) AS actual
+    FROM written GROUP BY plan, theorem, engine, engine_version
+),
+totals AS (SELECT theorem, shape, count(*) AS plans, CAST(min(actual) AS BIGINT) AS least_rows FROM plans GROUP BY ALL),
+runners AS (
+    SELECT theorem, shape,
+           list({{'engine': engine, 'engine_version': engine_version}} ORDER BY engine NULLS FIRST, engine_version NULLS FIRST) AS engines
+    FROM (SELECT DISTINCT theorem, shape, engine, engine_version FROM plans) GROUP BY ALL
+)
+SELECT t.theorem, t.shape, t.plans, r.engines, t.least_rows
+FROM totals t JOIN runners r ON t.theorem IS NOT DISTINCT FROM r.theorem AND t.shape = r.shape
+"""

@@ -73,6 +73,7 @@ CASES = {
     "node_measurements": (jobs.node_measurements, estimates_sql.NODE_MEASUREMENTS),
     "plan_lines": (jobs.plan_lines, text_sql.PLAN_LINES),
     "operator_usage": (jobs.operator_usage, text_sql.OPERATOR_USAGE),
+    "plan_shapes": (jobs.plan_shapes, text_sql.PLAN_SHAPES),
     "fragment_cardinality": (jobs.fragment_cardinality, workloads_sql.FRAGMENT_CARDINALITY),
     "workload_top_revenue": (jobs.workload_top_revenue, workloads_sql.WORKLOAD_TOP_REVENUE),
     "workload_small_quantity": (jobs.workload_small_quantity, workloads_sql.WORKLOAD_SMALL_QUANTITY),
