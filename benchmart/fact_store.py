@@ -21,6 +21,10 @@ MOST_FOLDERS = 8
 RANKED_METRICS = ["Join", "Aggregate", "Sort", "Scan", "Hash"]
 
 FILES_SCHEMA = "bucket int, loaded string"
+FACT_SCHEMA = (
+    "theorem_id bigint, tag_id bigint, component_id bigint, engine_id bigint, proof_id bigint, theorem string, tag string, "
+    "component string, engine string, engine_version string, proof string, value string, rank bigint, unit string"
+)
 
 
 def bucket_of(test_groups: int = TEST_GROUPS) -> Column:
@@ -35,7 +39,9 @@ def _folder(dest: str) -> str:
 
 
 def read_buckets(spark: SparkSession, dest: str, files: list[tuple[int, str]]) -> DataFrame:
-    """The rows of the listed (bucket, load) folders; ``files`` must not be empty."""
+    """The rows of the listed (bucket, load) folders."""
+    if not files:
+        return spark.createDataFrame([], FACT_SCHEMA)
     base = _folder(dest)
     paths = [f"{base}/loaded={loaded}/bucket={bucket}" for bucket, loaded in files]
     return spark.read.option("basePath", base).parquet(*paths).drop("loaded", "bucket")

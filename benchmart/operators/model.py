@@ -130,12 +130,13 @@ def engine_dimension(staging: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(staging: DataFrame) -> DataFrame:
+def fact_rows(staging: DataFrame, *also: str) -> DataFrame:
     """One fact row per record and position of its paired tag and component lists.
 
     The i-th tag pairs with the i-th component and the shorter list is padded
     with NULL; a NULL list counts as empty, so a record with neither gives no
-    row.  This is a narrow projection: no shuffle.
+    row.  Columns named in ``also`` are kept beside the fact's own.  This is a narrow
+    projection: no shuffle.
     """
     empty = F.array().cast("array<string>")
     tags = F.coalesce(split_list("tags"), empty)
@@ -148,6 +149,7 @@ def fact_rows(staging: DataFrame) -> DataFrame:
         "proof",
         F.col("proof_value").alias("value"),
         F.col("proof_unit").alias("unit"),
+        *also,
         F.explode(zipped).alias("pair"),
     ).select(
         "theorem",
@@ -158,6 +160,7 @@ def fact_rows(staging: DataFrame) -> DataFrame:
         "proof",
         "value",
         "unit",
+        *also,
     )
 
 

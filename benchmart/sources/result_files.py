@@ -205,6 +205,10 @@ def validate_result_files(files: DataFrame, records: DataFrame | None = None) ->
     return not_csv.unionByName(bad_header).unionByName(record_findings)
 
 
+def _decoded_path() -> Column:
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read a folder tree of result files as ``path, content, modified_at``.
 
@@ -213,14 +217,19 @@ def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
     spaces as written); callers keep only ``.csv`` files.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    encoded = F.col("_metadata.file_path")
     return raw.select(
-        F.url_decode(F.regexp_replace(encoded, r"\+", "%2B")).alias("path"),
+        _decoded_path().alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
 
 
+def list_result_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path, modified_at`` of every file below ``root``, named as ``read_result_tree`` does; opens none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(_decoded_path().alias("path"), F.col("modificationTime").alias("modified_at"))
+
+
 # Reference SQL (DuckDB dialect): provenance of each result file from its path.
 INGEST_PROVENANCE_SQL = """
 SELECT path AS file_source, string_split(path, '/')[-3] AS engine_version,

@@ -134,7 +134,7 @@ def _dimension_names(staged: DataFrame) -> DataFrame:
     )
 
 
-def _warehouse_tables(spark: SparkSession, names: DataFrame, fact: DataFrame, roster: DataFrame, articles: DataFrame) -> warehouse.Warehouse:
+def warehouse_tables(spark: SparkSession, names: DataFrame, fact: DataFrame, roster: DataFrame, articles: DataFrame) -> warehouse.Warehouse:
     """The dimensions of all batches, with the given fact rows."""
 
     def of(kind: str, name: str, detail: str = "detail") -> DataFrame:
@@ -156,7 +156,7 @@ def audit(spark: SparkSession, root: str, roster: DataFrame, articles: DataFrame
     batches = committed_batches(spark, root)
     names = _committed(spark, root, "names", NAMES_SCHEMA, batches)
     keys = _committed(spark, root, "keys", KEYS_SCHEMA, batches).groupBy("dim", "key").agg(F.sum("n").alias("n"))
-    return warehouse.integrity_audit(_warehouse_tables(spark, names, keys, roster, articles), used=keys)
+    return warehouse.integrity_audit(warehouse_tables(spark, names, keys, roster, articles), used=keys)
 
 
 def publish(spark: SparkSession, root: str, roster: DataFrame, articles: DataFrame) -> bool:
@@ -178,7 +178,7 @@ def publish(spark: SparkSession, root: str, roster: DataFrame, articles: DataFra
         return False
     fact = fact_rows(normalize_staging(_committed(spark, root, "staged", STAGED_SCHEMA, new)))
     names = _committed(spark, root, "names", NAMES_SCHEMA, batches)
-    wh = _warehouse_tables(spark, names, model.with_keys(fact), roster, articles)
+    wh = warehouse_tables(spark, names, model.with_keys(fact), roster, articles)
     touched = value_buckets(fact).select("theorem", "proof").distinct()
     # A version carries its newest batch's number; the suffix keeps apart what a stopped run left.
     version = f"{new[-1]:020d}-{uuid.uuid4().hex[:8]}"
