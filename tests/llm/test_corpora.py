@@ -112,6 +112,28 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_prefers_texts_to_their_shuffled_words(spark):
+    # Made-up texts: each word has few successors, and all words are about equally frequent.
+    generator = random.Random(9)
+    follows = {k: generator.sample(range(200), 3) for k in range(200)}
+    out = lambda k: zlib.crc32(str(k).encode()) % 7 == 2
+    texts, shuffled = [], {}
+    for k in range(700):
+        own = [generator.randrange(200)]
+        while len(own) < 50:
+            own.append(generator.choice(follows[own[-1]]))
+        texts.append((k, " ".join(f"w{x}" for x in own)))
+        if out(k):
+            generator.shuffle(own)
+            shuffled[k] = next(i for i in range(1000 * (k + 1), 1000 * (k + 2)) if out(i))
+            texts.append((shuffled[k], " ".join(f"w{x}" for x in own)))
+    # With a small table most words take the join, with a large one none does.
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    joined, looked_up = ({r.doc_id: r.score for r in language_model.scored(documents, most_frequent=most).collect()} for most in (2000, 1 << 20))
+    assert len(shuffled) > 50 and all(joined[k] > joined[other] + 5 for k, other in shuffled.items())
+    assert all(abs(joined[k] - looked_up[k]) < 0.001 for k, _ in texts)
+
+
 def test_replies_follow_quotes(spark):
     # Made-up messages.
     messages = [
