@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchmart.functions import integer_value
+from benchmart.operators.layout import dealt
 from benchmart.operators.model import split_list
 from benchmart.tables import STAGING_COLUMNS
 
@@ -25,16 +26,19 @@ def current_results(staging: DataFrame) -> DataFrame:
     The newest submission has the greatest time, then the greatest file path.  Records of
     older submissions go, also where the newest lacks a metric.  Null names are names of their
     own.  Submissions are counted before their maximum is taken, so that the records are
-    hashed, and only one row per submission and test is sorted.
+    hashed, and only one row per submission and test is sorted.  Records are dealt out before
+    they are grouped, since nearly all differ and a task keeps each of its own in memory.
     """
-    submissions = staging.groupBy(*SUBJECT, *SUBMISSION).agg(F.count(F.lit(1)).alias("records"))
+    named = dealt(staging.select(*SUBJECT, *SUBMISSION), *SUBJECT, *SUBMISSION)
+    submissions = named.groupBy(*SUBJECT, *SUBMISSION).agg(F.count(F.lit(1)).alias("records"))
     submission = F.when(F.col("records") > 0, F.struct(*SUBMISSION))
     newest = submissions.groupBy(*SUBJECT).agg(F.max(submission).alias("newest"))
     newest = newest.select(
         *[F.col(k).alias(f"n_{k}") for k in SUBJECT], *[F.col(f"newest.{k}").alias(f"n_{k}") for k in SUBMISSION]
     )
     kept = staging.join(newest, _same(staging, newest, SUBJECT + SUBMISSION, "n_"), "left_semi")
-    return kept.select(*STAGING_COLUMNS, "submitted_at").distinct()
+    columns = [*STAGING_COLUMNS, "submitted_at"]
+    return dealt(kept.select(*columns), *columns).distinct()
 
 
 def version_changes(staging: DataFrame) -> DataFrame:

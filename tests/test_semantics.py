@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import pytest
 
+from benchmart import jobs
 from benchmart.functions import integer_value, long_label, magnitude_of, rounded_tens, short_label, surrogate_key
 from benchmart.operators import estimates, model, ranking, reports, reshape, workloads
 
+from tests.conftest import sample
+
 STAGING_SCHEMA = (
     "engine string, engine_version string, submitter string, file_source string, components string, "
     "tags string, theorem string, theorem_description string, proof string, proof_value string, proof_unit string"
@@ -211,3 +214,13 @@ def test_errors_passed_up_a_plan_are_told_from_their_origins(spark):
     schema = "node_id bigint, run_id bigint, depth int, engine string, engine_version string, theorem string, operation string, estimated_rows bigint, actual_rows bigint"
     found = estimates.misestimate_origins(spark.createDataFrame([*nodes, nodes[3]], schema)).collect()
     assert [tuple(row) for row in found] == [("e", "1", "Scan", 5, 2, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("job", [jobs.current_results])
+def test_records_are_dealt_out_before_they_are_grouped(spark, capsys, job):
+    job(spark, sample("sf0.001")).explain()
+    plan = capsys.readouterr().out.splitlines()
+    scans = [k for k, line in enumerate(plan) if "FileScan" in line]
+    for scan in scans:
+        assert "Exchange" in next(line for line in reversed(plan[:scan]) if "Aggregate" in line or "Exchange" in line)
+    assert scans and sum("REPARTITION_BY_NUM" in line for line in plan) == len(scans)
