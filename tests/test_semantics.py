@@ -216,7 +216,7 @@ def test_errors_passed_up_a_plan_are_told_from_their_origins(spark):
     assert [tuple(row) for row in found] == [("e", "1", "Scan", 5, 2, 1, 1, 0)]
 
 
-@pytest.mark.parametrize("job", [jobs.current_results])
+@pytest.mark.parametrize("job", [jobs.current_results, jobs.page_histograms])
 def test_records_are_dealt_out_before_they_are_grouped(spark, capsys, job):
     job(spark, sample("sf0.001")).explain()
     plan = capsys.readouterr().out.splitlines()
