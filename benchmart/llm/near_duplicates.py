@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchmart.llm.batches import Words, binary, map_slices, mix, windows
+from benchmart.llm.batches import Words, binary, map_slices, mix, slices, windows
 from benchmart.llm.components import smallest_reachable
 from benchmart.llm.storage import stored, stored_bytes
 
@@ -40,9 +40,9 @@ REGION = 8
 #: Signature values compared before whole sets are, and how many must agree; two sets of 80
 #: percent similarity miss this once in some ten thousand cases.
 SKETCH, AGREE = 64, 38
-#: Sets whose shingles are counted, and how many frequent shingles are kept.  The counts only
-#: decide which shingles pass for rare: any order finds the same pairs, a good one finds them fast.
-COUNTED_SETS, FREQUENT = 10_000, 1 << 18
+#: Counters for the shingles of all crowded sets, as a power of two; shingles can share one.  They
+#: only decide which shingles pass for rare: any order finds the same pairs, a good one finds them fast.
+COUNTERS = 1 << 20
 #: Tables of ids up to this size are broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 8 << 20
 
@@ -204,16 +204,24 @@ def candidates(sets: DataFrame) -> DataFrame:
     )
 
 
-def _frequent(texts: DataFrame, size: int) -> np.ndarray:
-    """Shingles that several of the texts hold, the most frequent first."""
+def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many of the texts the shingles of each counter are; a shingle's last bits name its counter."""
 
-    def run(part: pa.RecordBatch) -> dict:
-        found, times = np.unique(np.concatenate(shingle_sets(binary(part, "text"), size)), return_counts=True)
-        return {"shingle": found.view(np.int64), "times": times}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles = np.concatenate(shingle_sets(binary(part, "text"), size))
+                times += np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        counter = np.flatnonzero(times)
+        for k in range(0, len(counter), 1 << 16):
+            some = counter[k : k + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"counter": some, "times": times[some]})
 
-    counts = map_slices(texts.select("text"), run, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
-    most = counts.where("times > 1").orderBy(F.desc("times"), "shingle").limit(FREQUENT)
-    return most.select("shingle").toArrow().column("shingle").to_numpy().view(np.uint64)
+    found = texts.select("text").mapInArrow(run, "counter bigint, times bigint").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("times").to_numpy()
+    return counts
 
 
 def sharing_rare_shingles(crowded: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -224,20 +232,14 @@ def sharing_rare_shingles(crowded: DataFrame, documents: DataFrame, size: int, p
     """
     side = F.broadcast(crowded) if stored_bytes(crowded) <= BROADCAST_BYTES else crowded
     texts = documents.select("doc_id", "text").join(side, "doc_id")
-    step = max(1, -(-crowded.count() // COUNTED_SETS))
-    frequent = _frequent(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0), size)
-    by_value = np.argsort(frequent)
-    values, ranks = frequent[by_value], len(frequent) - by_value
+    counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
 
     def run(part: pa.RecordBatch) -> dict:
         row, place, total, rare = [], [], [], []
         for k, shingles in enumerate(shingle_sets(binary(part, "text"), size)):
-            rank = np.zeros(len(shingles), np.int64)
-            if len(values):
-                at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                rank = np.where(values[at] == shingles, ranks[at], 0)
+            times = counts.value[shingles & np.uint64(COUNTERS - 1)]
             # Two sets whose first common shingle comes later are too different.
-            first = np.lexsort((shingles, rank))[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+            first = np.lexsort((shingles, times))[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
             row.append(np.full(len(first), k))
             place.append(np.arange(len(first)))
             total.append(np.full(len(first), len(shingles)))

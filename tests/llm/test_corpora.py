@@ -27,6 +27,13 @@ def groups_by_hand(texts: dict[int, str | None], size: int) -> dict[int, int]:
     return group
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    # Made-up texts: one shingle in all of them, and one of its own in each.
+    texts = spark.range(25_000).selectExpr("concat('the same four words ', sha1(string(id))) text")
+    counts = near_duplicates.shingle_counts(texts, 4)
+    assert counts.max() >= 25_000 and counts.sum() == 50_000
+
+
 def test_near_duplicate_groups_equal_all_comparisons(spark):
     generator = random.Random(2)
     words = [f"w{k}" for k in range(500)]
