@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from benchmart.llm import components, language_model, near_duplicates, quotations
 
@@ -27,10 +28,11 @@ def groups_by_hand(texts: dict[int, str | None], size: int) -> dict[int, int]:
     return group
 
 
-def test_shingles_of_all_texts_are_counted(spark):
+@pytest.mark.parametrize("size", [4, near_duplicates.SHINGLE_WORDS])
+def test_shingles_of_all_texts_are_counted(spark, size):
     # Made-up texts: one shingle in all of them, and one of its own in each.
-    texts = spark.range(25_000).selectExpr("concat('the same four words ', sha1(string(id))) text")
-    counts = near_duplicates.shingle_counts(texts, 4)
+    texts = spark.range(25_000).selectExpr(f"concat('{'same ' * size}', sha1(string(id))) text")
+    counts = near_duplicates.shingle_counts(texts, size)
     assert counts.max() >= 25_000 and counts.sum() == 50_000
 
 
