@@ -1,47 +1,51 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-A word is predicted from the one before it.  Preceding words are hashed into classes, and each
-class has a restaurant whose customers are the words that follow in the training texts.  All of
-them share one parent: a table in a class's restaurant is a customer there.  Below the
-parent lies an even distribution over the known words and one place for an unknown word.
-
-A Gibbs sweep reseats all customers of a word at once, given the sizes of the restaurants
-after the sweep before.  A word's seating depends on nothing else, so all words are seated in
-parallel.  Random numbers follow from the word and the sweep: earlier sweeps are replayed
-where they are needed, not stored, and a repeated task seats its words alike.  Probabilities
-are averaged over the sweeps after the first one.
-
-Words are counted over all training texts.  A table of the most frequent ones, of bounded
-size, goes to every task; the other words of the texts meet their counts in a join.
+A word is predicted from the one before it.  Every word has a restaurant of its own, whose
+customers are the words that follow it in the training texts.  All restaurants share one
+parent: a table in a word's restaurant is a customer there.  Below the parent lies an even
+distribution over the known words and one place for an unknown word.
+
+A Gibbs sweep reseats all customers of a pair of neighbours at once, given the sizes of the
+restaurants after the sweep before.  A pair that occurs once always has one table, so only
+repeated pairs are seated, wherever Spark has put them.  Random numbers follow from the pair
+and the sweep, so a repeated task seats alike.  Probabilities come from the mean seating of the
+sweeps after the first one.
+
+Words are counted over all training texts.  Tables of the most frequent words and pairs, of
+bounded size, go to every task.  The other pairs of the texts meet their chances in a join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from benchmart.llm.batches import Words, binary, map_slices, mix, sums_by
-from benchmart.llm.storage import stored
+from benchmart.llm.storage import Scratch
 
 #: Documents of this remainder are held out; see ``scored``.
 FOLDS, HELD_OUT = 7, 2
 SWEEPS, UNUSED_SWEEPS = 4, 1
-#: Discount and strength of the classes' restaurants, and of their parent.
+#: Discount and strength of the words' restaurants, and of their parent.
 DISCOUNT, STRENGTH = 0.5, 10.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.5, 10.0
-#: Classes of preceding words, as a power of two.
-CONTEXT_BITS = 8
-CONTEXTS = 1 << CONTEXT_BITS
-#: Pairs of a word and a class in the table that every task gets: about 25 MB.
-FREQUENT_PAIRS = 1 << 21
+#: Pairs in the table that every task gets, and half as many words in another: about 25 MB.
+FREQUENT_PAIRS = 1 << 20
 #: Stands for the end of a text among the hashes of words, and for what comes before its first word.
 END_KEY = 0x5A17E2D3C4B5A697
 #: Customers seated one by one before whole waits for the next table are drawn.
 SINGLY = 64
+#: Texts are scored in so many lots, one after the other, so that less has to be on disk at once.
+LOTS = 4
+#: Why a pair's chance is needed although it may occur only once; see ``pair_counts``.
+IN_HELD_OUT, WITH_RARE = 1, 2
 
 
 def _uniform(keys: np.ndarray, sweep: int, draw: int) -> np.ndarray:
@@ -75,164 +79,183 @@ def seated(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.nda
     return tables
 
 
-@dataclass(frozen=True)
-class Sizes:
-    """Tables of each class's restaurant, and customers and tables of their parent, after a sweep."""
+def pairs_of(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for each word and the word before it."""
+    return mix(keys ^ mix(before + np.uint64(1)))
 
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
 
+def _hashes(column: pa.Array) -> np.ndarray:
+    return np.asarray(column).view(np.uint64)
 
-@dataclass(frozen=True)
-class Model:
-    """What all words have in common: how many there are, and the sizes after each sweep."""
 
-    tokens: int
-    distinct: int
-    customers: np.ndarray
-    sweeps: tuple[Sizes, ...]
-
-    def _parent(self, customers: np.ndarray | float, tables: np.ndarray | float, sizes: Sizes) -> np.ndarray:
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * sizes.parent_tables) / (self.distinct + 1)
-        return (customers - PARENT_DISCOUNT * tables + new) / (PARENT_STRENGTH + sizes.parent_customers)
-
-    def backing(self, sizes: Sizes) -> np.ndarray:
-        """The share of each class's restaurant that falls to its parent."""
-        return (STRENGTH + DISCOUNT * sizes.tables) / (STRENGTH + self.customers)
-
-    def seatings(self, keys: np.ndarray, first: np.ndarray, context: np.ndarray, n: np.ndarray):
-        """Replay the sweeps for some words, and run the next one.
-
-        ``context`` and ``n`` are the words' counts by class, those of word k from ``first[k]``
-        on.  Yields for each sweep the tables by class, the customers and tables at the
-        parent, and the parent's probability of each word if the sweep's sizes are known.
-        """
-        owner = np.repeat(np.arange(len(keys)), np.diff(first))
-        pair_keys = pairs_of(keys[owner], context)
-        parent = (sums_by(first, n) + 1) / (self.tokens + self.distinct + 1)
-        weight = STRENGTH + DISCOUNT * np.ones(CONTEXTS)
-        parent_weight = PARENT_STRENGTH
-        for sweep in range(len(self.sweeps) + 1):
-            tables = seated(n, weight[context] * parent[owner], DISCOUNT, pair_keys, sweep)
-            customers = sums_by(first, tables)
-            new = np.full(len(keys), parent_weight / (self.distinct + 1))
-            parent_tables = seated(customers, new, PARENT_DISCOUNT, keys, sweep)
-            if sweep == len(self.sweeps):
-                yield tables, customers, parent_tables, None
-                return
-            sizes = self.sweeps[sweep]
-            parent = self._parent(customers, parent_tables, sizes)
-            weight = STRENGTH + DISCOUNT * sizes.tables
-            parent_weight = PARENT_STRENGTH + PARENT_DISCOUNT * sizes.parent_tables
-            yield tables, customers, parent_tables, parent
-
-    def chances(self, keys: np.ndarray, first: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Averaged probabilities: of each word at the parent, and of each word and class with a count."""
-        owner = np.repeat(np.arange(len(keys)), np.diff(first))
-        at_parent, own = np.zeros(len(keys)), np.zeros(len(n))
-        used = self.sweeps[UNUSED_SWEEPS:]
-        for sweep, (tables, _, _, parent) in enumerate(self.seatings(keys, first, context, n)):
-            if parent is not None and sweep >= UNUSED_SWEEPS:
-                at_parent += parent / len(used)
-                backing = self.backing(self.sweeps[sweep])[context] * parent[owner]
-                own += ((n - DISCOUNT * tables) / (STRENGTH + self.customers[context]) + backing) / len(used)
-        return at_parent, own
-
-    def unknown(self) -> float:
-        """Averaged probability of an unknown word at the parent."""
-        return float(np.mean([self._parent(0.0, 0.0, s) for s in self.sweeps[UNUSED_SWEEPS:]]))
-
-    def mean_backing(self) -> np.ndarray:
-        return np.mean([self.backing(s) for s in self.sweeps[UNUSED_SWEEPS:]], axis=0)
-
-
-def pairs_of(keys: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """One hash for each word and class."""
-    return mix(keys ^ mix(context.astype(np.uint64) + np.uint64(1)))
+@F.arrow_udf(LongType())
+def pair_key(key: pa.Array, before: pa.Array) -> pa.Array:
+    return pa.array(pairs_of(_hashes(key), _hashes(before)).view(np.int64))
+
+
+def tables_of(customers: Column, new: Column, discount: float, key: Column, sweep: int) -> Column:
+    """``seated`` for columns."""
+
+    @F.arrow_udf(DoubleType())
+    def seat(customers: pa.Array, new: pa.Array, key: pa.Array) -> pa.Array:
+        return pa.array(seated(np.asarray(customers), np.asarray(new), discount, _hashes(key), sweep))
+
+    return seat(customers, new, key)
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all texts' words, with A to Z in lower case, and ends; each one's class; each text's first place."""
+    """Hashes of all texts' words, with A to Z in lower case, and ends; the one before each; each text's first place."""
     words = Words(texts, lower=True)
     hashes = np.insert(words.hash, words.first[1:], np.uint64(END_KEY))
     before = np.concatenate([[np.uint64(END_KEY)], hashes[:-1]])
-    return hashes, (mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64), words.first + np.arange(len(words.first))
+    return hashes, before, words.first + np.arange(len(words.first))
+
+
+def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted keys, and whether they are there."""
+    if not len(sorted_keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.searchsorted(sorted_keys, wanted)
+    at[at == len(sorted_keys)] = 0
+    return at, sorted_keys[at] == wanted
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
-    """The hash of every word and of the end of texts, with its counts by class of the word before."""
+    """The hash of every word and of the end of texts, with its count."""
 
     def run(part: pa.RecordBatch) -> dict:
-        hashes, context, _ = tokens(binary(part, "text"))
-        order = np.lexsort((context, hashes))
-        hashes, context = hashes[order], context[order]
-        new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (context[1:] != context[:-1])))
+        keys, n = np.unique(tokens(binary(part, "text"))[0], return_counts=True)
+        return {"key": keys.view(np.int64), "n": n}
+
+    return map_slices(rows.select("text"), run, "key bigint, n bigint", limit=4 << 20).groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def pair_counts(rows: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Training counts of the neighbours whose chance does not follow from the words alone.
+
+    A pair in a training text occurs there at least once, one in a held-out text perhaps never.
+    Left out are pairs of frequent words for which this minimum is right in every text.
+    """
+
+    def run(part: pa.RecordBatch) -> dict:
+        keys, before, first = tokens(binary(part, "text"))
+        held_out = np.repeat(np.asarray(part.column("held_out").to_pylist(), bool), np.diff(first))
+        _, at, which = np.unique(pairs_of(keys, before), return_index=True, return_inverse=True)
+        keys, before = keys[at], before[at]
+        needed = np.where(np.bincount(which, held_out, len(at)) > 0, IN_HELD_OUT, 0)
+        needed[~(find(frequent.value, keys)[1] & find(frequent.value, before)[1])] = WITH_RARE
+        n = np.bincount(which, ~held_out, len(at)).astype(np.int64)
+        # Equal neighbours in a column compress well on their way to the sums.
+        order = np.argsort(before)
         return {
-            "key": hashes[new].view(np.int64),
-            "context": context[new].astype(np.int32),
-            "n": np.diff(np.append(new, len(hashes))).astype(np.int64),
+            "before": before[order].view(np.int64),
+            "key": keys[order].view(np.int64),
+            "n": n[order],
+            "needed": needed[order].astype(np.int32),
         }
 
-    found = map_slices(rows.select("text"), run, "key bigint, context int, n bigint", limit=4 << 20)
-    # At most CONTEXTS entries for each word.
-    return (
-        found.groupBy("key", "context").agg(F.sum("n").alias("n"))
-        .groupBy("key").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("context", "n"))).alias("by_context"))
-        .select("key", "n", F.col("by_context.context").alias("contexts"), F.col("by_context.n").alias("counts"))
-    )
+    found = map_slices(rows.select("text", "held_out"), run, "before bigint, key bigint, n bigint, needed int")
+    counts = found.groupBy("before", "key").agg(F.sum("n").alias("n"), F.max("needed").alias("needed"))
+    return counts.where((F.col("n") > 1) | (F.col("needed") == WITH_RARE) | ((F.col("n") == 1) & (F.col("needed") == IN_HELD_OUT))).drop("needed")
+
+
+@dataclass(frozen=True)
+class Parent:
+    """Customers and tables of the parent after a sweep, and the number of known words."""
 
+    distinct: int
+    customers: float = 0.0
+    tables: float = 0.0
+
+    @property
+    def new(self) -> float:
+        """Weight of a new table with a given word."""
+        return (PARENT_STRENGTH + PARENT_DISCOUNT * self.tables) / (self.distinct + 1)
+
+    def chance(self, customers: Column | float, tables: Column | float) -> Column | float:
+        return (customers - PARENT_DISCOUNT * tables + self.new) / (PARENT_STRENGTH + self.customers)
 
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    lists = batch.column("contexts")
-    first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+
+def fit(words: DataFrame, pairs: DataFrame, total: int, distinct: int, scratch: Scratch) -> tuple[DataFrame, DataFrame, float]:
+    """Run the Gibbs sweeps over stored counts of words and pairs.
+
+    Returns for each word its count, its restaurant's share for the parent (``backing``) and
+    its chance there (``parent``); for each pair its count and tables; and the chance of an unknown word.
+    """
+    used = SWEEPS - UNUSED_SWEEPS
+    zero = F.lit(0.0)
+    # A word that occurs once has one table in its restaurant and one at the parent, always.
+    once, more = words.where("n = 1"), words.where("n > 1")
+    n_once = once.count()
+    state = more.select("key", "n", F.lit(1.0).alias("tables"), ((F.col("n") + 1) / float(total + distinct + 1)).alias("parent"), zero.alias("all_tables"), zero.alias("all_parent"))
+    seats = pairs.where("n > 1").withColumn("all_tables", zero)
+    parent, single, unknown = Parent(distinct), 0.0, 0.0
+    for sweep in range(SWEEPS):
+        counted = float(sweep >= UNUSED_SWEEPS) / used
+        new = (STRENGTH + DISCOUNT * F.col("tables")) * F.col("parent")
+        seats = scratch.stored(
+            seats.select("before", "key", "n", "all_tables")
+            .join(state.select(F.col("key").alias("before"), "tables").hint("shuffle_hash"), "before")
+            .join(state.select("key", "parent").hint("shuffle_hash"), "key")
+            .select("before", "key", "n", "all_tables", tables_of(F.col("n"), new, DISCOUNT, pair_key("key", "before"), sweep).alias("tables"))
+            .withColumn("all_tables", F.col("all_tables") + F.col("tables") * counted),
+            "seats",
+        )
+        # Customers who share a table: so many fewer tables in the restaurant, and customers at the parent.
+        shared = F.col("n") - F.col("tables")
+        sides = F.array(
+            F.struct(F.col("before").alias("key"), shared.alias("inside"), zero.alias("above")),
+            F.struct(F.col("key"), zero.alias("inside"), shared.alias("above")),
+        )
+        sums = (
+            state.select("key", "n", "all_tables", "all_parent", zero.alias("inside"), zero.alias("above"))
+            .unionByName(seats.select(F.inline(sides)), allowMissingColumns=True)
+            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "all_tables", "all_parent", "inside", "above")])
+            .withColumns({"tables": F.col("n") - F.col("inside"), "customers": F.col("n") - F.col("above")})
+        )
+        kept = scratch.stored(
+            sums.select("key", "n", "all_tables", "all_parent", "tables", "customers", tables_of(F.col("customers"), F.lit(parent.new), PARENT_DISCOUNT, F.col("key"), sweep).alias("parent_tables")),
+            "restaurants",
+        )
+        at_parent = kept.agg(F.sum("customers"), F.sum("parent_tables")).first()
+        parent = Parent(distinct, *[(n or 0.0) + n_once for n in at_parent])
+        single += counted * parent.chance(1.0, 1.0)
+        unknown += counted * parent.chance(0.0, 0.0)
+        state = kept.withColumn("parent", parent.chance(F.col("customers"), F.col("parent_tables"))).withColumns({
+            "all_tables": F.col("all_tables") + F.col("tables") * counted,
+            "all_parent": F.col("all_parent") + F.col("parent") * counted,
+        })
+        scratch.keep_newest("seats", "restaurants")
+    found = state.select("key", "n", "all_tables", "all_parent").union(once.select("key", "n", F.lit(1.0), F.lit(single)))
+    backing = (STRENGTH + DISCOUNT * F.col("all_tables")) / (STRENGTH + F.col("n"))
+    tables = pairs.where("n < 2").select("before", "key", "n", F.col("n").cast("double").alias("tables"))
     return (
-        np.asarray(batch.column("key")).view(np.uint64), first,
-        lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), batch.column("counts").flatten().to_numpy(zero_copy_only=False),
+        found.select("key", "n", backing.alias("backing"), F.col("all_parent").alias("parent")),
+        tables.union(seats.select("before", "key", "n", "all_tables")),
+        unknown,
     )
 
 
-def fit(counts: DataFrame) -> Model:
-    """Run the Gibbs sweeps over a stored table of word counts.  Only sums reach the driver."""
-    context = counts.sparkSession.sparkContext
-    sizes = counts.select(F.explode(F.arrays_zip("contexts", "counts")).alias("c")).groupBy("c.contexts").agg(F.sum("c.counts")).collect()
-    customers = np.zeros(CONTEXTS)
-    for place, n in sizes:
-        customers[place] = n
-    model = Model(int(customers.sum()), counts.count(), customers, ())
-    for _ in range(SWEEPS):
-        shared = context.broadcast(model)
-
-        def run(batches, shared=shared):
-            total = np.zeros(CONTEXTS + 2)
-            for batch in batches:
-                keys, first, contexts, n = _columns(batch)
-                *_, (tables, at_parent, parent_tables, _) = shared.value.seatings(keys, first, contexts, n)
-                sums = np.append(np.bincount(contexts, tables, CONTEXTS), [at_parent.sum(), parent_tables.sum()])
-                total += sums
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "n": total})
-
-        sums = np.zeros(CONTEXTS + 2)
-        for place, n in counts.mapInArrow(run, "place bigint, n double").groupBy("place").agg(F.sum("n")).collect():
-            sums[place] = n
-        new = Sizes(sums[:CONTEXTS], float(sums[-2]), float(sums[-1]))
-        model = Model(model.tokens, model.distinct, customers, (*model.sweeps, new))
-    return model
-
-
-def _least_frequent(words: DataFrame, most: int) -> int:
-    """The smallest count whose words, with all more frequent ones, have at most ``most`` counts by class."""
+def _least_frequent(counts: DataFrame, most: int) -> int:
+    """The smallest count ``n`` that at most ``most`` rows reach."""
     # Counts in steps of an eighth of a doubling: a few hundred rows at most.
-    steps = words.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.min("n").alias("least"), F.sum(F.size("contexts")).alias("pairs"))
+    steps = counts.where("n > 0").groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("rows"))
     least, held = 2**62, 0
     for row in steps.orderBy(F.desc("step")).collect():
-        held += row.pairs
+        held += row.rows
         if held > most:
             break
         least = row.least
     return least
 
 
+def _sorted(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table, by its first one, which holds hashes."""
+    keys, *others = (c.to_numpy() for c in table.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return [keys.view(np.uint64)[order], *[c[order] for c in others]]
+
+
 def scored(documents: DataFrame, most_frequent: int = FREQUENT_PAIRS) -> DataFrame:
     """Score every row with a model trained on six sevenths of the documents.
 
@@ -246,97 +269,92 @@ def scored(documents: DataFrame, most_frequent: int = FREQUENT_PAIRS) -> DataFra
         "text",
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(True)).alias("held_out"),
     )
-    counts = stored(word_counts(rows.where("not held_out")), "word-counts")
-    spark = documents.sparkSession
-    model = fit(counts)
-    shared = spark.sparkContext.broadcast(model)
-
-    def weigh(batches):
-        for batch in batches:
-            keys, first, contexts, n = _columns(batch)
-            at_parent, own = shared.value.chances(keys, first, contexts, n)
-            logs = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(np.log10(own)))
-            columns = {name: batch.column(name) for name in ("key", "n", "contexts")}
-            yield pa.RecordBatch.from_pydict(columns | {"parent": np.log10(at_parent), "logs": logs})
-
-    schema = "key bigint, n bigint, contexts array<int>, parent double, logs array<double>"
-    words = stored(counts.mapInArrow(weigh, schema), "word-chances")
-    least = _least_frequent(words, most_frequent)
-    frequent = words.where(F.col("n") >= least)
-    top = frequent.select("key", "n", "parent").toPandas()
-    order = np.argsort(top["key"].to_numpy().view(np.uint64))
-    keys, n, parent = (top[c].to_numpy()[order] for c in ("key", "n", "parent"))
-
-    def pair_logs(batches):
-        for batch in batches:
-            lists, hashes = batch.column("contexts"), np.asarray(batch.column("key")).view(np.uint64)
-            owner = np.repeat(hashes, lists.value_lengths().to_numpy(zero_copy_only=False))
-            pair = pairs_of(owner, lists.flatten().to_numpy(zero_copy_only=False))
-            logs = batch.column("logs").flatten().to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_pydict({"pair": pair.view(np.int64), "log": logs.astype(np.float32)})
-
-    pairs = frequent.select("key", "contexts", "logs").mapInArrow(pair_logs, "pair bigint, log float").toArrow()
-    pair = pairs.column("pair").to_numpy().view(np.uint64)
-    pair_order = np.argsort(pair)
-    table = spark.sparkContext.broadcast(
-        (keys.view(np.uint64), np.log10(n + 1.0), parent, pair[pair_order], pairs.column("log").to_numpy()[pair_order], np.log10(model.mean_backing()))
+    context, scratch = documents.sparkSession.sparkContext, Scratch(documents.sparkSession)
+    counts = scratch.stored(word_counts(rows.where("not held_out")), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = _least_frequent(counts, most_frequent // 2)
+    frequent = context.broadcast(_sorted(counts.where(F.col("n") >= least).select("key"))[0])
+    pairs = scratch.stored(pair_counts(rows, frequent), "pair-counts")
+    words, seats, unknown = fit(counts, pairs, total, distinct, scratch)
+    words = scratch.stored(words, "word-chances")
+
+    following = words.select("key", F.col("n").alias("n_word"), "parent")
+    preceding = words.select(F.col("key").alias("before"), F.col("n").alias("n_before"), "backing")
+    own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.coalesce("n_before", F.lit(0)))
+    chance = own + F.coalesce("backing", F.lit(1.0)) * F.coalesce("parent", F.lit(unknown))
+    n_word = F.coalesce("n_word", F.lit(0))
+    chances = scratch.stored(
+        seats.join(following, "key", "left").join(preceding, "before", "left").select(
+            pair_key("key", "before").alias("pair"), "n", F.log10(chance).cast("float").alias("log"), F.when(n_word < least, n_word).alias("n_rare")
+        ),
+        "pair-chances",
     )
-
-    def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(sorted_keys):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-        at = np.searchsorted(sorted_keys, wanted)
-        at[at == len(sorted_keys)] = 0
-        return at, sorted_keys[at] == wanted
+    scratch.drop("word-counts", "pair-counts", "seats", "restaurants")
+    top_pairs = chances.where(F.col("n") >= max(2, _least_frequent(chances.where("n > 1"), most_frequent)))
+    table = context.broadcast((
+        _sorted(words.where(F.col("n") >= least).select("key", "n", F.col("backing").cast("float"), F.col("parent").cast("float"))),
+        _sorted(top_pairs.select("pair", "log")),
+    ))
+    scratch.drop("word-chances")
 
     def look_up(part: pa.RecordBatch) -> dict:
-        keys, base, parent, pairs, logs, backing = table.value
-        hashes, context, first = tokens(binary(part, "text"))
+        (keys, n, backing, parent), (pairs, logs) = table.value
+        hashes, before, first = tokens(binary(part, "text"))
         distinct, which = np.unique(hashes, return_inverse=True)
-        at, seen = find(keys, distinct)
-        at, known = at[which], seen[which]
-        score, counts = np.zeros(len(hashes)), np.zeros(len(hashes))
-        counts[known] = base[at[known]]
-        in_pairs, own = find(pairs, pairs_of(hashes[known], context[known]))
-        score[known] = parent[at[known]] + backing[context[known]]
-        score[np.flatnonzero(known)[own]] = logs[in_pairs[own]]
-        other = np.flatnonzero(~known)
-        rest = pa.StructArray.from_arrays([pa.array(hashes[other].view(np.int64)), pa.array(context[other].astype(np.int16))], ["key", "context"])
+        at, known = (x[which] for x in find(keys, distinct))
+        # What comes before a text's first word is the end of another, and every text has one.
+        last = np.concatenate([[len(hashes) - 1], np.arange(len(hashes) - 1)])
+        plain = np.flatnonzero(known & known[last])
+        at_word, at_before = at[plain], at[last[plain]]
+        once = np.repeat(~np.asarray(part.column("held_out").to_pylist(), bool), np.diff(first))[plain] * (1 - DISCOUNT)
+        score, base = np.full(len(hashes), np.nan), np.zeros(len(hashes))
+        base[known] = np.log10(n[at[known]] + 1.0)
+        score[plain] = np.log10(once / (STRENGTH + n[at_before]) + backing[at_before].astype(np.float64) * parent[at_word])
+        own = pairs_of(hashes, before)
+        in_pairs, settled = find(pairs, own)
+        settled &= ~np.isnan(score)
+        score[settled] = logs[in_pairs[settled]]
+        other = np.flatnonzero(~settled)
+        rest = pa.StructArray.from_arrays(
+            [pa.array(own[other].view(np.int64)), pa.array(score[other].astype(np.float32), from_pandas=True)], ["pair", "otherwise"]
+        )
         return {
             "doc_id": part.column("doc_id"),
             "held_out": part.column("held_out"),
             "n_tokens": np.diff(first),
             "n_known": sums_by(first, known),
-            "base": sums_by(first, counts),
-            "log": sums_by(first, score),
+            "base": sums_by(first, base),
+            "log": sums_by(first, np.where(settled, score, 0.0)),
             "others": pa.ListArray.from_arrays(pa.array(np.searchsorted(other, first).astype(np.int32)), rest),
         }
 
-    found = map_slices(
-        rows, look_up,
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, log double, others array<struct<key: bigint, context: smallint>>",
-    )
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    backing = F.element_at(F.array(*[F.lit(float(x)) for x in np.log10(model.mean_backing())]), F.col("context").cast("int") + 1)
-    own = F.get("logs", (F.array_position("contexts", F.col("context").cast("int")) - 1).cast("int"))
-    rare = (
-        found.select("row", F.inline("others"))
-        .join(words.where(F.col("n") < least), "key", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-            F.sum(F.coalesce(own, F.coalesce("parent", F.lit(float(np.log10(model.unknown())))) + backing)).alias("rare_log"),
-        )
-    )
-    size = model.tokens + model.distinct + 1
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, log double, others array<struct<pair: bigint, otherwise: float>>"
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return found.drop("others").join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        add("n_known", "rare_known").alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (add("base", "rare_base") - F.col("n_tokens") * float(np.log10(size))).alias("base_score"),
-        add("log", "rare_log").alias("score"),
-    )
+    lots = []
+    for lot in range(LOTS):
+        some = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(LOTS)) == lot)
+        found = scratch.stored(map_slices(some, look_up, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+        # Neighbours without a row in the table of chances have the chance that follows from their words.
+        rest = (
+            found.select("row", F.inline("others"))
+            .join(chances.select("pair", "log", "n_rare"), "pair", "left")
+            .groupBy("row")
+            .agg(
+                F.count_if(F.col("n_rare") > 0).alias("rare_known"),
+                F.sum(F.log10(F.col("n_rare") + 1)).alias("rare_base"),
+                F.sum(F.coalesce("log", "otherwise").cast("double")).alias("rare_log"),
+            )
+        )
+        scores = found.drop("others").join(rest, "row", "left").select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            add("n_known", "rare_known").alias("n_known"),
+            F.lit(total).cast("bigint").alias("train_tokens"),
+            (add("base", "rare_base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+            add("log", "rare_log").alias("score"),
+        )
+        lots.append(scratch.stored(scores, "scores"))
+        scratch.drop("text-scores")
+    scratch.drop("pair-chances")
+    return reduce(DataFrame.union, lots)

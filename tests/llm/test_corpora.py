@@ -143,6 +143,17 @@ def test_language_model_prefers_texts_to_their_shuffled_words(spark):
     assert all(abs(joined[k] - looked_up[k]) < 0.001 for k, _ in texts)
 
 
+def test_language_model_keeps_every_preceding_word_apart(spark):
+    # Made-up texts of two words: each first word has one follower, and all are equally frequent.
+    pairs, copies = 1500, 20
+    documents = spark.range(pairs * copies).selectExpr("id doc_id", f"concat('a', id % {pairs}, ' b', id % {pairs}) text")
+    # Small and large tables of frequent words give the same scores.
+    by_size = [{r.doc_id: r.score for r in language_model.scored(documents, most_frequent=most).where("held_out").collect()} for most in (50, 1 << 20)]
+    assert len(by_size[0]) > 3000 and all(abs(score - by_size[1][k]) < 0.001 for k, score in by_size[0].items())
+    # The first word costs about log10(1500); its follower and the end are likely.
+    assert np.mean(list(by_size[0].values())) > -np.log10(pairs) - 0.8
+
+
 def test_replies_follow_quotes(spark):
     # Made-up messages.
     messages = [
