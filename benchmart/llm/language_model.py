@@ -42,8 +42,10 @@ FREQUENT_PAIRS = 1 << 20
 END_KEY = 0x5A17E2D3C4B5A697
 #: Customers seated one by one before whole waits for the next table are drawn.
 SINGLY = 64
-#: Texts are scored in so many lots, one after the other, so that less has to be on disk at once.
+#: Pairs are counted, and texts scored, in so many lots, one after the other, so that less has to be on disk at once.
 LOTS = 4
+#: Training tokens for each task that counts pairs, so that its table of pairs stays small.
+TOKENS_PER_TASK = 1 << 20
 #: Why a pair's chance is needed although it may occur only once; see ``pair_counts``.
 IN_HELD_OUT, WITH_RARE = 1, 2
 
@@ -127,20 +129,24 @@ def word_counts(rows: DataFrame) -> DataFrame:
         keys, n = np.unique(tokens(binary(part, "text"))[0], return_counts=True)
         return {"key": keys.view(np.int64), "n": n}
 
-    return map_slices(rows.select("text"), run, "key bigint, n bigint", limit=4 << 20).groupBy("key").agg(F.sum("n").alias("n"))
+    return map_slices(rows.select("text"), run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(rows: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Training counts of the neighbours whose chance does not follow from the words alone.
+def pair_counts(rows: DataFrame, frequent: Broadcast, total: int, lot: int = 0, lots: int = 1) -> DataFrame:
+    """Training counts of the neighbours whose chance does not follow from the words alone, for one lot of them.
 
     A pair in a training text occurs there at least once, one in a held-out text perhaps never.
     Left out are pairs of frequent words for which this minimum is right in every text.
+    ``total`` is the number of training tokens.
     """
 
     def run(part: pa.RecordBatch) -> dict:
         keys, before, first = tokens(binary(part, "text"))
         held_out = np.repeat(np.asarray(part.column("held_out").to_pylist(), bool), np.diff(first))
-        _, at, which = np.unique(pairs_of(keys, before), return_index=True, return_inverse=True)
+        pairs = pairs_of(keys, before)
+        own = np.flatnonzero(pairs % np.uint64(lots) == lot)
+        keys, before, held_out = keys[own], before[own], held_out[own]
+        _, at, which = np.unique(pairs[own], return_index=True, return_inverse=True)
         keys, before = keys[at], before[at]
         needed = np.where(np.bincount(which, held_out, len(at)) > 0, IN_HELD_OUT, 0)
         needed[~(find(frequent.value, keys)[1] & find(frequent.value, before)[1])] = WITH_RARE
@@ -155,7 +161,9 @@ def pair_counts(rows: DataFrame, frequent: Broadcast) -> DataFrame:
         }
 
     found = map_slices(rows.select("text", "held_out"), run, "before bigint, key bigint, n bigint, needed int")
-    counts = found.groupBy("before", "key").agg(F.sum("n").alias("n"), F.max("needed").alias("needed"))
+    # Few pairs occur in more than one slice of a task, so they are dealt out before they are summed.
+    dealt = found.repartition(total // (TOKENS_PER_TASK * lots) + 1, "before", "key")
+    counts = dealt.groupBy("before", "key").agg(F.sum("n").alias("n"), F.max("needed").alias("needed"))
     return counts.where((F.col("n") > 1) | (F.col("needed") == WITH_RARE) | ((F.col("n") == 1) & (F.col("needed") == IN_HELD_OUT))).drop("needed")
 
 
@@ -274,7 +282,7 @@ def scored(documents: DataFrame, most_frequent: int = FREQUENT_PAIRS) -> DataFra
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = _least_frequent(counts, most_frequent // 2)
     frequent = context.broadcast(_sorted(counts.where(F.col("n") >= least).select("key"))[0])
-    pairs = scratch.stored(pair_counts(rows, frequent), "pair-counts")
+    pairs = reduce(DataFrame.union, [scratch.stored(pair_counts(rows, frequent, total, lot, LOTS), "pair-counts") for lot in range(LOTS)])
     words, seats, unknown = fit(counts, pairs, total, distinct, scratch)
     words = scratch.stored(words, "word-chances")
 
@@ -283,12 +291,16 @@ def scored(documents: DataFrame, most_frequent: int = FREQUENT_PAIRS) -> DataFra
     own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.coalesce("n_before", F.lit(0)))
     chance = own + F.coalesce("backing", F.lit(1.0)) * F.coalesce("parent", F.lit(unknown))
     n_word = F.coalesce("n_word", F.lit(0))
-    chances = scratch.stored(
-        seats.join(following, "key", "left").join(preceding, "before", "left").select(
-            pair_key("key", "before").alias("pair"), "n", F.log10(chance).cast("float").alias("log"), F.when(n_word < least, n_word).alias("n_rare")
-        ),
-        "pair-chances",
-    )
+    lot_of = F.pmod(F.xxhash64("before", "key"), F.lit(LOTS))
+    chances = reduce(DataFrame.union, [
+        scratch.stored(
+            seats.where(lot_of == lot).join(following, "key", "left").join(preceding, "before", "left").select(
+                pair_key("key", "before").alias("pair"), "n", F.log10(chance).cast("float").alias("log"), F.when(n_word < least, n_word).alias("n_rare")
+            ),
+            "pair-chances",
+        )
+        for lot in range(LOTS)
+    ])
     scratch.drop("word-counts", "pair-counts", "seats", "restaurants")
     top_pairs = chances.where(F.col("n") >= max(2, _least_frequent(chances.where("n > 1"), most_frequent)))
     table = context.broadcast((

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from benchmart.llm import components, language_model, near_duplicates, quotations
 
@@ -154,6 +155,16 @@ def test_language_model_keeps_every_preceding_word_apart(spark):
     assert np.mean(list(by_size[0].values())) > -np.log10(pairs) - 0.8
 
 
+def test_pairs_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 1000, raising=False)
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(500)), False) for i in range(40)]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, held_out boolean")
+    none = spark.sparkContext.broadcast(np.zeros(0, np.uint64))
+    pairs = language_model.pair_counts(rows, none, 40 * 501)
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * 501 and max(sizes) < 2000
+
+
 def test_replies_follow_quotes(spark):
     # Made-up messages.
     messages = [
